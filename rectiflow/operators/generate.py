@@ -83,10 +83,10 @@ def draw_cells(requests: DataFrame, n_partitions: int, rectify: bool = False,
     """
     n_cells = F.col("n_rows") * F.col("n_cols")
     blocks = (requests
-              .select("request_id", "seed", "n_cols", *keep, n_cells.alias("n_cells"))
-              .select("*", F.explode(_blocks(F.col("n_cells"), F.lit(cells_per_block))).alias("block")))
+              .select("request_id", "seed", "n_cols", *keep, n_cells.alias("_total"))
+              .select("*", F.explode(_blocks(F.col("_total"), F.lit(cells_per_block))).alias("block")))
     first = F.col("block") * F.lit(cells_per_block)
-    last = F.least(F.col("n_cells"), first + F.lit(cells_per_block)) - 1
+    last = F.least(F.col("_total"), first + F.lit(cells_per_block)) - 1
     cells = (_spread(blocks, n_partitions)
              .select("request_id", "seed", "n_cols", *keep,
                      F.explode(F.sequence(first, last)).alias("cell")))

@@ -1,0 +1,79 @@
+"""Tables kept current by merging micro-batches, as a series of snapshots.
+
+Without a table format that offers MERGE, a merged table is kept as whole
+snapshots: each micro-batch writes the merged result to a new folder and
+then appends one row (batch id, folder) to a small commit log.  Readers take
+the newest logged snapshot.  The log makes the merge safe to repeat:
+
+* a batch already in the log was merged before a stop, so a replay skips it;
+* a snapshot written but not logged (stopped in between) is ignored, and the
+  replay writes a new one;
+* nothing is overwritten or deleted, so a reader never sees a half-written
+  table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+LOG_SCHEMA = "batch_id BIGINT, path STRING"
+
+
+class SnapshotLog:
+    """The commit log of a snapshot table rooted at ``base``."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.log_path = f"{self.base}/_commits"
+
+    def _entries(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def newest(self, before: int | None = None) -> tuple[int, str] | None:
+        """(batch id, folder) of the newest committed snapshot, optionally
+        only among batches before ``before``."""
+        entries = self._entries()
+        if entries is None:
+            return None
+        if before is not None:
+            entries = entries.where(F.col("batch_id") < before)
+        row = entries.orderBy(F.col("batch_id").desc()).select("batch_id", "path").first()
+        return (row[0], row[1]) if row else None
+
+    def has(self, batch_id: int) -> bool:
+        entries = self._entries()
+        return entries is not None and entries.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def new_folder(self, batch_id: int) -> str:
+        return f"{self.base}/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
+
+    def commit(self, batch_id: int, path: str) -> None:
+        row = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.log_path)
+
+
+def merge_batches(base: str, write_snapshot: Callable[[DataFrame, str | None, str], None]):
+    """A ``foreachBatch`` function that merges each batch into a snapshot.
+
+    ``write_snapshot(batch, previous_folder_or_None, new_folder)`` writes the
+    merged table of the previous snapshot and the batch to ``new_folder``.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        log = SnapshotLog(batch.sparkSession, base)
+        if log.has(batch_id):
+            return
+        previous = log.newest(before=batch_id)
+        folder = log.new_folder(batch_id)
+        write_snapshot(batch, previous[1] if previous else None, folder)
+        log.commit(batch_id, folder)
+
+    return on_batch
