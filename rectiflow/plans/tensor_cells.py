@@ -16,7 +16,7 @@ from rectiflow.operators.latest import keep_latest
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import cells_to_dense_rows
 from rectiflow.schemas import TENSOR_CELLS
-from rectiflow.session import run_dir
+from rectiflow.session import run_dir, ship_package
 from rectiflow.sources.outputs import read_written, write_table
 from rectiflow.sources.tables import read_table
 
@@ -157,6 +157,7 @@ def relu_cells_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     the per-row grouping both accept that partitioning, and each group is
     one matrix row, bounded by its declared width.
     """
+    ship_package(spark)
     cells = read_table(spark, folder, "tensor_cells")
     widths = read_table(spark, folder, "tensors").where(F.col("n_cols").isNotNull()) \
         .select("tensor_id", "n_cols")

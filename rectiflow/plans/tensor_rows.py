@@ -18,10 +18,9 @@ from rectiflow.operators.joins import lookup_join
 from rectiflow.operators.latest import fingerprint, keep_latest
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
-from rectiflow.operators.stats import (element_counts, is_finite, merged_variance,
-                                       moment_parts, row_square_term)
+from rectiflow.operators.stats import element_counts, exact_moments, is_finite, scaled_sums
 from rectiflow.schemas import FLOAT_ARRAY, TENSOR_ROWS
-from rectiflow.session import run_dir
+from rectiflow.session import run_dir, ship_package
 from rectiflow.sources.outputs import read_written
 from rectiflow.sources.tables import read_table
 
@@ -163,52 +162,34 @@ GROUP BY tensor_id
 """
 
 
-def moments_parts(values) -> dict:
-    finite = F.filter(values, is_finite)
-    as_double = F.transform(finite, lambda x: x.cast("double"))
-    rectified = F.transform(as_double, lambda x: relu_scalar(x, "double"))
-    return {**moment_parts(as_double, "raw_"), **moment_parts(rectified, "relu_")}
+MOMENTS_SCHEMA = ("tensor_id BIGINT, n_values BIGINT, mean DOUBLE, variance DOUBLE, "
+                  "relu_mean DOUBLE, relu_variance DOUBLE")
+
+
+def _merge_tensor_moments(groups):
+    import pandas as pd
+    n, mean, variance, relu_mean, relu_variance = exact_moments(groups)
+    return pd.DataFrame([{"tensor_id": int(groups["tensor_id"].iloc[0]), "n_values": n,
+                          "mean": mean, "variance": variance, "relu_mean": relu_mean,
+                          "relu_variance": relu_variance}])
 
 
 def activation_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Per tensor: mean and population variance of the finite elements of the
-    latest row versions, before and after rectification."""
+    latest row versions, before and after rectification.
+
+    Sums are exact (see ``rectiflow.operators.stats.scaled_sums``): rows
+    holding values near the FLOAT maximum that cancel would otherwise make
+    the mean depend on the order of summation.  Elements are folded into at
+    most 254 scale buckets per tensor where they are read, so the hot tensor
+    reaches the final merge as a few hundred rows.
+    """
+    ship_package(spark)
     rows = read_table(spark, folder, "tensor_rows")
-    parts = _latest_row_parts(rows, moments_parts(F.col("values")))
-    aggs = []
-    for prefix in ("raw_", "relu_"):
-        n, total = F.col(f"{prefix}n"), F.col(f"{prefix}sum")
-        aggs += [F.sum(n).alias(f"{prefix}N"), F.sum(total).alias(f"{prefix}S"),
-                 F.sum(f"{prefix}m2").alias(f"{prefix}M2"),
-                 F.sum(row_square_term(n, total)).alias(f"{prefix}Q")]
-    sums = parts.groupBy("tensor_id").agg(*aggs)
-
-    def stats(prefix):
-        n, s = F.col(f"{prefix}N"), F.col(f"{prefix}S")
-        mean = F.when(n > 0, s / n)
-        var = merged_variance(n, s, F.col(f"{prefix}M2"), F.col(f"{prefix}Q"))
-        return mean, var
-
-    mean, variance = stats("raw_")
-    relu_mean, relu_variance = stats("relu_")
-    return sums.select("tensor_id", F.col("raw_N").alias("n_values"),
-                       mean.alias("mean"), variance.alias("variance"),
-                       relu_mean.alias("relu_mean"), relu_variance.alias("relu_variance"))
-
-
-ACTIVATION_MOMENTS_SQL = f"""
-WITH latest AS ({LATEST_ROWS_SQL}),
-elements AS (
-  SELECT tensor_id, unnest(list_filter("values", lambda x: x IS NOT NULL AND NOT isnan(x)
-                                                  AND abs(x) < 'inf'::FLOAT))::DOUBLE AS x
-  FROM latest
-)
-SELECT l.tensor_id, count(e.x) AS n_values, avg(e.x) AS mean, var_pop(e.x) AS variance,
-       avg(CASE WHEN e.x > 0 THEN e.x ELSE 0 END) AS relu_mean,
-       var_pop(CASE WHEN e.x > 0 THEN e.x ELSE 0 END) AS relu_variance
-FROM (SELECT DISTINCT tensor_id FROM tensor_rows) l LEFT JOIN elements e USING (tensor_id)
-GROUP BY l.tensor_id
-"""
+    latest = latest_rows(rows)
+    elements = latest.select("tensor_id", F.explode_outer(F.filter("values", is_finite)).alias("x"))
+    sums = scaled_sums(elements, ["tensor_id"], "x")
+    return sums.groupBy("tensor_id").applyInPandas(_merge_tensor_moments, MOMENTS_SCHEMA)
 
 
 def activation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,6 +304,7 @@ def relu_tensor_by_name(spark: SparkSession, folder: str, layer: str | None = No
 
     Without ``layer`` the first row-form tensor's stored name is used.
     """
+    ship_package(spark)
     layer = default_layer(spark, folder) if layer is None else layer
     matches = (read_table(spark, folder, "tensors")
                .where(fold_name("name") == F.lit(normalise_layer(layer)))

@@ -83,3 +83,29 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     restarted stream resumes from its checkpoint instead of starting over.
     """
     return f"{work_root(spark)}/rectiflow/{job}/stream-{source_key(source)}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (Arrow-batched UDFs, grouped pandas
+    functions) refer to functions of this package by name.  Unless the
+    package is installed on every executor, it is zipped once per session
+    and added with ``addPyFile`` - what ``spark-submit --py-files`` does.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_rectiflow_shipped", False):
+        return
+    import os
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="rectiflow-code-"), "rectiflow.zip")
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zipped.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    context._rectiflow_shipped = True

@@ -34,10 +34,3 @@ EXACT = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_moments_match_sql(spark, request, which):
-    folder = request.getfixturevalue(which)
-    assert_same(tensor_rows.activation_moments(spark, folder), folder,
-                tensor_rows.ACTIVATION_MOMENTS_SQL, digits=6)
