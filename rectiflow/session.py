@@ -62,7 +62,6 @@ def work_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="rectiflow-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")
 
 
