@@ -32,6 +32,26 @@ def latest_distinct(df: DataFrame, keys: Sequence[str], version: str = "written_
     return keep_latest(df, keys, version).dropDuplicates()
 
 
+def latest_distinct_by(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
+                       version: str = "written_at") -> DataFrame:
+    """Latest rows per key, rows with equal ``identity`` columns kept once.
+
+    One window, ordered by version (newest first) and identity, does both
+    steps over a single sort: a row is kept when its version equals the
+    newest of its key and it differs from the row just before it.  Wide
+    columns ride along untouched, with no aggregation over them.
+    """
+    order = [F.col(version).desc(), *[F.col(c) for c in identity]]
+    window = Window.partitionBy(*keys).orderBy(*order)
+    marker = F.struct(F.col(version), *[F.col(c) for c in identity])
+    newest = F.first(version).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    previous = F.lag(marker).over(window)
+    keep = (F.col(version) == F.col("_newest")) & (F.col("_previous").isNull()
+                                                   | (F.col("_previous") != marker))
+    return (df.withColumn("_newest", newest).withColumn("_previous", previous)
+            .where(keep).drop("_newest", "_previous"))
+
+
 def fingerprint(*cols: Column | str) -> list[Column]:
     """Two independent 64-bit hashes of the given columns.
 
