@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rectiflow.functions.activation import relu_scalar
 from rectiflow.functions.draws import chosen_seed
 from rectiflow.operators.audit import first_problem
 from rectiflow.operators.generate import (draw_cells, draw_rows, new_salt, partitions_for,
                                           total_cells)
-from rectiflow.session import run_dir
+from rectiflow.operators.stats import exact_moments, scaled_sums
+from rectiflow.session import run_dir, ship_package
 from rectiflow.sources.outputs import read_written, write_table
 from rectiflow.sources.tables import read_table
 
@@ -147,19 +147,30 @@ def rectified_normal_cells(spark: SparkSession, folder: str) -> DataFrame:
     return _cells(spark, folder, True)
 
 
+DRAW_MOMENTS_SCHEMA = ("request_id BIGINT, n_cells BIGINT, mean DOUBLE, variance DOUBLE, "
+                       "relu_mean DOUBLE, relu_variance DOUBLE, zero_share DOUBLE")
+
+
+def _merge_request_moments(groups):
+    import pandas as pd
+    _, mean, variance, relu_mean, relu_variance, zero_share = exact_moments(groups)
+    return pd.DataFrame([{"request_id": int(groups["request_id"].iloc[0]),
+                          "n_cells": int(groups["n_cells"].iloc[0]), "mean": mean,
+                          "variance": variance, "relu_mean": relu_mean,
+                          "relu_variance": relu_variance, "zero_share": zero_share}])
+
+
 def draw_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid request with at least one cell: mean and population variance
     of its draws before and after ReLU, and the share at or below zero.
 
-    Cells are aggregated where they are drawn: each task folds its blocks
-    into partial moments, so even the largest request never meets in one
-    place before the final merge.
+    Sums are exact (``rectiflow.operators.stats.scaled_sums``), so two
+    requests with the same seed and shape give identical rows however their
+    cells were spread over tasks.  Cells are folded into per-scale sums where
+    they are drawn; only those (about 130 per request) meet in the final
+    merge, so the largest request never lands in one task.
     """
+    ship_package(spark)
     cells = _cells(spark, folder, False, keep=("n_cells",))
-    x = F.col("value").cast("double")
-    r = relu_scalar(x, "double")
-    return (cells.groupBy("request_id").agg(
-        F.first("n_cells").alias("n_cells"),
-        F.avg(x).alias("mean"), F.var_pop(x).alias("variance"),
-        F.avg(r).alias("relu_mean"), F.var_pop(r).alias("relu_variance"),
-        F.avg(F.when(x <= 0, 1.0).otherwise(0.0)).alias("zero_share")))
+    sums = scaled_sums(cells, ["request_id", "n_cells"], "value")
+    return sums.groupBy("request_id").applyInPandas(_merge_request_moments, DRAW_MOMENTS_SCHEMA)

@@ -165,7 +165,7 @@ MOMENTS_SCHEMA = ("tensor_id BIGINT, n_values BIGINT, mean DOUBLE, variance DOUB
 
 def _merge_tensor_moments(groups):
     import pandas as pd
-    n, mean, variance, relu_mean, relu_variance = exact_moments(groups)
+    n, mean, variance, relu_mean, relu_variance, _ = exact_moments(groups)
     return pd.DataFrame([{"tensor_id": int(groups["tensor_id"].iloc[0]), "n_values": n,
                           "mean": mean, "variance": variance, "relu_mean": relu_mean,
                           "relu_variance": relu_variance}])

@@ -142,3 +142,16 @@ def test_like_embeddings_shape(spark, sf0001):
     joined = cells.join(rect.withColumnRenamed("value", "r"), ["row_id", "pos"])
     bad = joined.where(F.col("r") != F.when(F.col("value") > 0, F.col("value")).otherwise(F.lit(0.0)))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_equal_requests_give_equal_moments(spark, request, which):
+    folder = request.getfixturevalue(which)
+    reqs = _requests(spark, folder)
+    by_shape = {}
+    for m in draws.draw_moments(spark, folder).collect():
+        r = reqs[m.request_id]
+        if r.seed is not None:
+            by_shape.setdefault((r.seed, r.n_rows, r.n_cols), []).append(tuple(m)[1:])
+    for rows in by_shape.values():
+        assert all(row == rows[0] for row in rows)
