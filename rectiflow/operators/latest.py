@@ -5,11 +5,9 @@ key with other values and a later ``written_at``.  The clean view keeps, per
 key, the rows with the greatest version, all of them when several different
 rows share it, and each distinct row once.
 
-The window is partitioned by the key, so Spark hash-partitions the input by
-the key once; the de-duplication that follows groups by all columns, a
-superset of the key, which that partitioning already satisfies - the plan has
-one shuffle.  Keys include the row id, so one hot matrix spreads over many
-partitions instead of landing in one task.
+Keys include the row id, so one hot matrix spreads over many partitions;
+keys that are hot on their own (a row rewritten or copied very often) are
+split off and handled without gathering them in one task.
 """
 
 from __future__ import annotations
@@ -19,19 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], version: str = "written_at") -> DataFrame:
-    """Rows whose ``version`` is the greatest among rows with the same keys."""
-    latest = F.max(version).over(Window.partitionBy(*keys))
-    return (df.withColumn("_latest_version", latest)
-            .where(F.col(version) == F.col("_latest_version"))
-            .drop("_latest_version"))
-
-
-def latest_distinct(df: DataFrame, keys: Sequence[str], version: str = "written_at") -> DataFrame:
-    """Latest rows per key with exact repeats removed."""
-    return keep_latest(df, keys, version).dropDuplicates()
-
-
 def latest_distinct_by(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
                        version: str = "written_at") -> DataFrame:
     """Latest rows per key, rows with equal ``identity`` columns kept once.
@@ -52,6 +37,48 @@ def latest_distinct_by(df: DataFrame, keys: Sequence[str], identity: Sequence[st
             .where(keep).drop("_newest", "_previous"))
 
 
+MIN_HOT_ROWS = 100_000
+HOT_SHARE = 1e-4
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS,
+             hot_share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``max(min_hot_rows, hot_share * rows)`` rows.
+
+    Reads only the key columns.  At most ``1 / hot_share`` keys can pass, so
+    the list is small enough to broadcast whatever the data size.
+    """
+    counts = df.groupBy(*keys).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    threshold = max(min_hot_rows, int(total * hot_share), 1)
+    return counts.where(F.col("count") >= threshold).drop("count").collect()
+
+
+def latest_distinct(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
+                    version: str = "written_at", min_hot_rows: int = MIN_HOT_ROWS,
+                    hot_share: float = HOT_SHARE) -> DataFrame:
+    """Latest rows per key, rows with equal ``identity`` kept once, safe when
+    one key (or one row copied many times) holds a large share of the data.
+
+    Ordinary keys take ``latest_distinct_by``: one shuffle on the key and one
+    ordered window.  Hot keys (see ``hot_keys``) never meet in one task:
+    their copies collapse map-side in a de-duplication shuffled on the key,
+    version and identity together, and the newest version per hot key - one
+    row each - is broadcast back to filter them.
+    """
+    keys, identity = list(keys), list(identity)
+    hot = hot_keys(df, keys, min_hot_rows, hot_share)
+    if not hot:
+        return latest_distinct_by(df, keys, identity, version)
+    hot_table = F.broadcast(df.sparkSession.createDataFrame(hot, schema=df.select(*keys).schema))
+    cold = latest_distinct_by(df.join(hot_table, keys, "left_anti"), keys, identity, version)
+    hot_rows = df.join(hot_table, keys, "left_semi").dropDuplicates([*keys, version, *identity])
+    newest = hot_rows.groupBy(*keys).agg(F.max(version).alias("_newest"))
+    hot_latest = (hot_rows.join(F.broadcast(newest), keys)
+                  .where(F.col(version) == F.col("_newest")).drop("_newest"))
+    return cold.unionByName(hot_latest.select(*df.columns))
+
+
 def fingerprint(*cols: Column | str) -> list[Column]:
     """Two independent 64-bit hashes of the given columns.
 

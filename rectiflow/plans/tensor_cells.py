@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.audit import FAILING, first_problem, read_outcome, write_split
 from rectiflow.operators.joins import lookup_join
-from rectiflow.operators.latest import keep_latest
+from rectiflow.operators.latest import latest_distinct
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import cells_to_dense_rows
 from rectiflow.schemas import TENSOR_CELLS
@@ -37,9 +37,8 @@ FROM tensor_cells
 
 def latest_cells(cells: DataFrame) -> DataFrame:
     """Each cell at its latest ``written_at`` (all cells sharing it), exact
-    repeats once.  Cells are narrow, so de-duplication groups by the columns
-    themselves; they include the window's key, so no second shuffle."""
-    return keep_latest(cells, CELL_KEY).dropDuplicates()
+    repeats once (``rectiflow.operators.latest.latest_distinct``)."""
+    return latest_distinct(cells, CELL_KEY, ["value"])
 
 
 LATEST_CELLS_SQL = """
@@ -153,9 +152,8 @@ def relu_cells_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     positions are 0.0.  Should different values share the latest time, the
     greatest rectified one is used, so reruns agree.
 
-    All steps shuffle once, on (tensor_id, row_id): the per-cell window and
-    the per-row grouping both accept that partitioning, and each group is
-    one matrix row, bounded by its declared width.
+    After the latest-version selection, each group is one matrix row,
+    bounded by its declared width.
     """
     ship_package(spark)
     cells = read_table(spark, folder, "tensor_cells")
@@ -163,8 +161,7 @@ def relu_cells_to_rows(spark: SparkSession, folder: str) -> DataFrame:
         .select("tensor_id", "n_cols")
     placed = lookup_join(cells, widths, ["tensor_id"], "inner") \
         .where((F.col("pos") >= 0) & (F.col("pos") < F.col("n_cols")))
-    by_row = placed.repartition("tensor_id", "row_id")
-    latest = keep_latest(by_row, CELL_KEY)
+    latest = latest_cells(placed.select(*CELL_COLUMNS, "n_cols"))
     per_pos = latest.groupBy("tensor_id", "row_id", "pos").agg(
         F.first("n_cols").alias("n_cols"),
         F.max(relu_scalar(F.col("value"))).alias("value"),

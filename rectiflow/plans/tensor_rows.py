@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from rectiflow.functions.activation import relu_expr, relu_scalar
 from rectiflow.operators.audit import first_problem, read_outcome, write_split, FAILING
 from rectiflow.operators.joins import lookup_join
-from rectiflow.operators.latest import fingerprint, latest_distinct_by
+from rectiflow.operators.latest import fingerprint, latest_distinct
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.operators.stats import element_counts, exact_moments, is_finite, scaled_sums
@@ -75,7 +75,7 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     key and version, so the de-duplication groups by small values only.
     """
     marked = rows.select("*", *fingerprint("values", "produced_at"))
-    return latest_distinct_by(marked, ROW_KEY, ["_fp1", "_fp2"]).drop("_fp1", "_fp2")
+    return latest_distinct(marked, ROW_KEY, ["_fp1", "_fp2"]).drop("_fp1", "_fp2")
 
 
 def relu_tensor_rows_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +114,7 @@ def _latest_row_parts(rows: DataFrame, parts: dict) -> DataFrame:
     """Per-row parts of the latest, distinct rows, reduced before the shuffle."""
     slim = rows.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
                        *[expr.alias(name) for name, expr in parts.items()])
-    return latest_distinct_by(slim, ROW_KEY, ["_fp1", "_fp2"])
+    return latest_distinct(slim, ROW_KEY, ["_fp1", "_fp2"])
 
 
 def sparsity_parts(values) -> dict:

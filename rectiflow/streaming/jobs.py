@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rectiflow.operators.generate import draw_rows
-from rectiflow.operators.latest import fingerprint, latest_distinct_by
+from rectiflow.operators.latest import fingerprint, latest_distinct
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.relu import relu
@@ -190,13 +190,13 @@ def _merge_sparsity(batch: DataFrame, previous: str | None, folder: str) -> None
     incoming = batch.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
                             *[expr.alias(name) for name, expr in parts.items()])
     if previous is None:
-        state = latest_distinct_by(incoming, ROW_KEY, ["_fp1", "_fp2"])
+        state = latest_distinct(incoming, ROW_KEY, ["_fp1", "_fp2"])
     else:
         stored = spark.read.schema(STATE_SCHEMA).parquet(f"{previous}/state")
         touched = incoming.select(*ROW_KEY).distinct()
         kept = stored.join(touched, ROW_KEY, "left_anti")
         contested = stored.join(touched, ROW_KEY, "left_semi").unionByName(incoming)
-        state = kept.unionByName(latest_distinct_by(contested, ROW_KEY, ["_fp1", "_fp2"]))
+        state = kept.unionByName(latest_distinct(contested, ROW_KEY, ["_fp1", "_fp2"]))
     state.write.mode("errorifexists").parquet(f"{folder}/state")
     written = spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/state")
     sparsity_by_tensor(written).write.mode("errorifexists").parquet(f"{folder}/tensors")
