@@ -45,12 +45,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROW
              hot_share: float = HOT_SHARE) -> list:
     """Keys holding at least ``max(min_hot_rows, hot_share * rows)`` rows.
 
-    Reads only the key columns.  At most ``1 / hot_share`` keys can pass, so
-    the list is small enough to broadcast whatever the data size.
+    Reads only the key columns, and nothing beyond a row count when the
+    table is smaller than the threshold.  At most ``1 / hot_share`` keys can
+    pass, so the list is small enough to broadcast whatever the data size.
     """
-    counts = df.groupBy(*keys).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
+    total = df.count()
     threshold = max(min_hot_rows, int(total * hot_share), 1)
+    if total < threshold:
+        return []
+    counts = df.groupBy(*keys).count()
     return counts.where(F.col("count") >= threshold).drop("count").collect()
 
 
