@@ -25,6 +25,7 @@ from rectiflow.sources.outputs import read_written
 from rectiflow.sources.tables import read_table
 
 ROW_KEY = ["tensor_id", "row_id"]
+MAX_PUSHED_IDS = 1000
 
 
 # -- rectify -----------------------------------------------------------------
@@ -307,5 +308,13 @@ def relu_tensor_by_name(spark: SparkSession, folder: str, layer: str | None = No
                .where(fold_name("name") == F.lit(normalise_layer(layer)))
                .select("tensor_id", "name"))
     rows = read_table(spark, folder, "tensor_rows")
-    picked = lookup_join(rows, matches, ["tensor_id"], "inner")
+    few = matches.limit(MAX_PUSHED_IDS + 1).collect()
+    if len(few) <= MAX_PUSHED_IDS:
+        # A short id list goes into the scan as a filter, so Parquet skips
+        # row groups holding none of the matched tensors.
+        ids = [r.tensor_id for r in few]
+        names = spark.createDataFrame(few, matches.schema)
+        picked = rows.where(F.col("tensor_id").isin(ids)).join(F.broadcast(names), ["tensor_id"])
+    else:
+        picked = lookup_join(rows, matches, ["tensor_id"], "inner")
     return rectify_rows(picked).select("name", "tensor_id", "row_id", "values", "written_at")
