@@ -155,3 +155,24 @@ def test_equal_requests_give_equal_moments(spark, request, which):
             by_shape.setdefault((r.seed, r.n_rows, r.n_cols), []).append(tuple(m)[1:])
     for rows in by_shape.values():
         assert all(row == rows[0] for row in rows)
+
+
+def test_rectified_cells_are_relu_of_cells(spark, sf001):
+    from rectiflow.plans.draws import seeded_requests
+    seeds = seeded_requests(read_table(spark, sf001, "draw_requests"), 11)
+    raw = draw_cells(seeds, 4).withColumnRenamed("value", "raw")
+    rect = draw_cells(seeds, 3, rectify=True)
+    joined = raw.join(rect, ["request_id", "row_id", "pos"])
+    assert joined.count() == raw.count() == rect.count()
+    wrong = joined.where(F.col("value") != F.when(F.col("raw") > 0, F.col("raw")).otherwise(F.lit(0.0)))
+    assert wrong.count() == 0
+    rows = draw_rows(seeds, 2, rectify=True).select("request_id", "row_id", F.posexplode("values"))
+    assert rows.count() == rect.count()
+
+
+def test_job_registry_runs_from_command_line(spark, sf0001, capsys):
+    from rectiflow.__main__ import main
+    from rectiflow.jobs import JOBS
+    assert len(JOBS) == 38
+    main(["relu_account_balance", sf0001])
+    assert "c_custkey" in capsys.readouterr().out
