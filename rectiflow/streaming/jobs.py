@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,11 +47,8 @@ def _finish(query: StreamingQuery) -> None:
         raise error
 
 
-def append_to_folder(df: DataFrame, path: str, checkpoint: str,
-                     partitions: int | None = None) -> None:
+def append_to_folder(df: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to a Parquet folder until the input is caught up."""
-    if partitions:
-        df = df.repartition(partitions)
     query = (df.writeStream.format("parquet").outputMode("append")
              .option("path", path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -65,7 +63,11 @@ def merge_into_snapshots(df: DataFrame, base: str, checkpoint: str, write_snapsh
 
 
 def _read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """The sink folder as a table; empty if no input file has arrived yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 # -- rectify as files arrive -------------------------------------------------

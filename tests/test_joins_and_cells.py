@@ -1,6 +1,7 @@
 """Size-checked joins, cell-to-row conversion, name matching and audits."""
 
 import math
+from pathlib import Path
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -86,3 +87,27 @@ def test_audits_split_every_row(spark, odd):
         failing = job(spark, odd)
         assert failing.where(F.col("problem").isNull()).count() == 0
         assert failing.count() <= read_table(spark, odd, table).count()
+
+
+def test_audit_outputs_hold_every_row(spark, odd):
+    from rectiflow.session import work_root
+    failing = tensor_rows.tensor_shape_audit(spark, odd)
+    root = f"{work_root(spark)}/rectiflow/tensor_shape_audit"
+    newest = max(Path(root.replace("file:", "")).iterdir(), key=lambda p: p.stat().st_mtime)
+    written = spark.read.parquet(str(newest))
+    total = read_table(spark, odd, "tensor_rows").count()
+    assert written.count() == total
+    passing = written.where(F.col("outcome") == "passing")
+    assert passing.count() + failing.count() == total
+    assert passing.where(F.array_size("values") != F.col("n_cols")).count() == 0
+
+
+def test_set_aside_cells(spark, odd):
+    from rectiflow.session import work_root
+    clean = tensor_cells.relu_tensor_cells_latest(spark, odd)
+    root = f"{work_root(spark)}/rectiflow/relu_tensor_cells_latest"
+    newest = max(Path(root.replace("file:", "")).iterdir(), key=lambda p: p.stat().st_mtime)
+    aside = spark.read.parquet(str(newest / "set_aside"))
+    assert aside.where((F.col("pos") >= 0) & (F.col("n_cols").isNull() | (F.col("pos") < F.col("n_cols")))).count() == 0
+    assert clean.where(F.col("pos") < 0).count() == 0
+    assert clean.count() == clean.distinct().count()

@@ -67,3 +67,10 @@ def test_request_stream(spark, odd, tmp_path):
     assert result.count() == batch.count()
     rect, _, _ = _arrive_in_runs(odd, tmp_path / "r", "draw_requests", jobs.rectified_normal_stream, spark)
     assert rect.count() == batch.count()
+
+
+def test_stream_before_any_file_is_empty(spark, tmp_path):
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    assert jobs.relu_tensor_stream(spark, str(folder)).count() == 0
+    assert jobs.relu_tensor_rows_upsert(spark, str(folder)).count() == 0
