@@ -111,3 +111,18 @@ def test_set_aside_cells(spark, odd):
     assert aside.where((F.col("pos") >= 0) & (F.col("n_cols").isNull() | (F.col("pos") < F.col("n_cols")))).count() == 0
     assert clean.where(F.col("pos") < 0).count() == 0
     assert clean.count() == clean.distinct().count()
+
+
+def test_dense_rows_in_small_chunks(spark):
+    import pyarrow as pa
+    from rectiflow.operators.reshape import _dense_batches
+    # made-up grouped cells: three rows of widths 4, 3 and 5
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 1, 2]), pa.array([4, 3, 5], pa.int64()),
+         pa.array([[0, 3], [], [4]], pa.list_(pa.int32())),
+         pa.array([[-1.0, None], [], [2.5]], pa.list_(pa.float32()))],
+        names=["tensor_id", "_width", "_pos", "_val"])
+    out = list(_dense_batches([batch], ["tensor_id"], chunk_elements=4))
+    assert [b.num_rows for b in out] == [1, 1, 1]
+    rows = [r for b in out for r in b.column("values").to_pylist()]
+    assert rows == [[-1.0, 0.0, 0.0, None], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0, 0.0, 2.5]]
