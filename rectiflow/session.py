@@ -78,13 +78,18 @@ def source_key(source: str) -> str:
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
 
 
+# Bumped whenever a streaming job's output or state layout changes, so a new
+# version starts from fresh state instead of resuming an incompatible one.
+STREAM_LAYOUT = 1
+
+
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """The stable folder of a streaming job over ``source``.
 
     The same job over the same source always gets the same folder, so a
     restarted stream resumes from its checkpoint instead of starting over.
     """
-    return f"{work_root(spark)}/rectiflow/{job}/stream-{source_key(source)}"
+    return f"{work_root(spark)}/rectiflow/{job}/stream-v{STREAM_LAYOUT}-{source_key(source)}"
 
 
 def ship_package(spark: SparkSession) -> None:
