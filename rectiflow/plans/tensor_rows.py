@@ -18,7 +18,7 @@ from rectiflow.operators.joins import lookup_join
 from rectiflow.operators.latest import fingerprint, latest_distinct
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
-from rectiflow.operators.stats import element_counts, exact_moments, is_finite, scaled_sums
+from rectiflow.operators.stats import batch_scaled_sums, element_counts, exact_moments, is_finite
 from rectiflow.schemas import FLOAT_ARRAY, TENSOR_ROWS
 from rectiflow.session import run_dir, ship_package
 from rectiflow.sources.outputs import read_written
@@ -179,14 +179,15 @@ def activation_moments(spark: SparkSession, folder: str) -> DataFrame:
     Sums are exact (see ``rectiflow.operators.stats.scaled_sums``): rows
     holding values near the FLOAT maximum that cancel would otherwise make
     the mean depend on the order of summation.  Elements are folded into at
-    most 254 scale buckets per tensor where they are read, so the hot tensor
-    reaches the final merge as a few hundred rows.
+    most a few hundred scale buckets per tensor where they are read, so the
+    hot tensor reaches the final merge as a few hundred rows.  Each Arrow batch of
+    latest rows is folded in numpy (``batch_scaled_sums``), so elements never
+    become Spark rows.
     """
     ship_package(spark)
     rows = read_table(spark, folder, "tensor_rows")
     latest = latest_rows(rows)
-    elements = latest.select("tensor_id", F.explode_outer(F.filter("values", is_finite)).alias("x"))
-    sums = scaled_sums(elements, ["tensor_id"], "x")
+    sums = batch_scaled_sums(latest, "tensor_id", "values")
     return sums.groupBy("tensor_id").applyInPandas(_merge_tensor_moments, MOMENTS_SCHEMA)
 
 

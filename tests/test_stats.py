@@ -65,3 +65,23 @@ def test_no_negative_or_signed_zero(spark, odd):
         for x in row["values"] or []:
             if x is not None and not math.isnan(x):
                 assert x > 0 or (x == 0 and math.copysign(1.0, x) == 1.0)
+
+
+def test_batch_folding_is_exact_on_extremes(spark):
+    from rectiflow.operators.stats import batch_scaled_sums, exact_moments
+    # made-up arrays with values near the FLOAT limits, subnormals and specials
+    rows = [(1, [3.4e38, -3.4e38, 1.5, None, float("nan"), float("inf"), 1e-45, -0.0]),
+            (1, [2.0, -7.25]), (2, None), (2, [None]), (3, [])]
+    df = spark.createDataFrame(rows, "k long, v array<float>")
+    merged = {}
+    for row in batch_scaled_sums(df, "k", "v").collect():
+        merged.setdefault(row.k, []).append(row.asDict())
+    import pandas as pd
+    got = {k: exact_moments(pd.DataFrame(v)) for k, v in merged.items()}
+    xs = [Fraction(float(x)) for x in [3.4e38, -3.4e38, 1.5, 1e-45, -0.0, 2.0, -7.25]]
+    import numpy as np
+    xs = [Fraction(float(np.float32(float(x)))) for x in xs]
+    mean = sum(xs) / len(xs)
+    assert got[1][0] == 7 and got[1][1] == float(mean)
+    assert got[1][2] == float(sum((x - mean) ** 2 for x in xs) / len(xs))
+    assert got[2] == (0, None, None, None, None, None) and got[3] == (0, None, None, None, None, None)
