@@ -11,7 +11,7 @@ from rectiflow.plans import draws, shared
 from rectiflow.sources.tables import read_table
 
 
-def test_reference_case_values(spark):
+def test_two_by_three_seed_42_values(spark):
     rows = {r.row_id: r.values for r in random_normal(spark, 2, 3, seed=42).collect()}
     assert [round(v, 6) for v in rows[0]] == [-0.272040, 0.218838, 1.762882]
     assert [round(v, 6) for v in rows[1]] == [-0.385646, 1.478839, -1.841559]

@@ -72,3 +72,33 @@ def test_stream_equals_batch(spark, sf0001, tmp_path):
     streamed = spark.read.parquet(str(tmp_path / "out"))
     batch = relu(read_table(spark, sf0001, "embeddings"), "embedding")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_properties_on_generated_arrays(spark):
+    from hypothesis import HealthCheck, given, settings, strategies as st
+
+    element = st.one_of(st.none(), st.floats(width=32, allow_nan=True, allow_infinity=True))
+    arrays = st.lists(st.one_of(st.none(), st.lists(element, max_size=6)), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(arrays)
+    def check(batch):
+        df = spark.createDataFrame([(i, a) for i, a in enumerate(batch)], "i int, a array<float>")
+        out = {r.i: r.a for r in relu(df, "a").collect()}
+        for i, a in enumerate(batch):
+            got = out[i]
+            if a is None:
+                assert got is None
+                continue
+            assert len(got) == len(a)
+            for x, y in zip(a, got):
+                if x is None:
+                    assert y is None
+                elif math.isnan(x):
+                    assert math.isnan(y)
+                elif x > 0:
+                    assert y == x
+                else:
+                    assert y == 0.0 and math.copysign(1.0, y) == 1.0
+
+    check()
