@@ -115,7 +115,7 @@ def dead_channels(spark: SparkSession, folder: str) -> DataFrame:
     flat = _flat(F.col("data"))
     observed = F.filter(flat, lambda x: x.isNotNull() & ~F.isnan(x))
     per_slice = slices.select("tensor_id", "channel", "sample",
-                              F.size(observed).alias("n_obs"),
+                              F.array_size(observed).alias("n_obs"),
                               F.array_max(observed).alias("top"))
     per_sample = (per_slice.where(F.col("n_obs") > 0)
                   .groupBy("tensor_id", "channel", "sample").agg(F.max("top").alias("top")))
@@ -146,12 +146,12 @@ def tensor_slice_audit(spark: SparkSession, folder: str) -> DataFrame:
         "tensor_id", F.col("n_cols").alias("w"), F.lit(True).alias("_known"))
     joined = lookup_join(slices, catalog, ["tensor_id"], "left")
     data = F.col("data")
-    lengths = F.transform(F.filter(data, lambda r: r.isNotNull()), lambda r: F.size(r))
+    lengths = F.transform(F.filter(data, lambda r: r.isNotNull()), lambda r: F.array_size(r))
     problem = first_problem([
         (data.isNull(), "null_data"),
         (F.col("_known").isNull(), "unknown_tensor"),
         (F.exists(data, lambda r: r.isNull()), "null_inner"),
-        (F.exists(data, lambda r: F.size(r) == 0), "empty_inner"),
+        (F.exists(data, lambda r: F.array_size(r) == 0), "empty_inner"),
         (F.array_min(lengths) != F.array_max(lengths), "ragged"),
         (F.col("w").isNotNull() & (F.array_max(lengths) != F.col("w")), "wrong_width"),
     ])

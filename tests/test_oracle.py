@@ -34,3 +34,16 @@ EXACT = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_counts_without_ansi_mode(spark, odd):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for job, sql in ((tensor_rows.activation_sparsity, tensor_rows.ACTIVATION_SPARSITY_SQL),
+                         (tensor_slices.slice_sparsity, tensor_slices.SLICE_SPARSITY_SQL),
+                         (tensor_slices.dead_channels, tensor_slices.DEAD_CHANNELS_SQL),
+                         (tensor_slices.tensor_slice_audit, tensor_slices.TENSOR_SLICE_AUDIT_SQL),
+                         (tensor_rows.tensor_shape_audit, tensor_rows.TENSOR_SHAPE_AUDIT_SQL)):
+            assert_same(job(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
