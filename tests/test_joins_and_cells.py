@@ -126,3 +126,18 @@ def test_dense_rows_in_small_chunks(spark):
     assert [b.num_rows for b in out] == [1, 1, 1]
     rows = [r for b in out for r in b.column("values").to_pylist()]
     assert rows == [[-1.0, 0.0, 0.0, None], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0, 0.0, 2.5]]
+
+
+def test_rows_to_cells_round_trip(spark, odd):
+    from rectiflow.operators.reshape import cells_to_dense_rows, rows_to_cells
+    rows = (read_table(spark, odd, "tensor_rows")
+            .where(F.array_size("values") > 0)
+            .withColumn("rid", F.monotonically_increasing_id())
+            .withColumn("n_cols", F.array_size("values"))
+            .select("rid", "n_cols", "values")).cache()
+    cells = rows_to_cells(rows, "values", ["rid", "n_cols"])
+    back = cells_to_dense_rows(cells, ["rid"])
+    original = rows.select("rid", "values")
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    rows.unpersist()
