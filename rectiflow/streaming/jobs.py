@@ -11,8 +11,8 @@ input file is handled exactly once however often the job is stopped.
   the sink's own commit log makes each row appear exactly once, and batch
   readers of the folder see only committed files.
 * Jobs that maintain a merged table (latest version per key, per-tensor
-  sparsity) merge each micro-batch into a new snapshot (see
-  ``rectiflow.streaming.snapshots``).
+  sparsity) merge each micro-batch into the hash buckets its keys fall in
+  (see ``rectiflow.streaming.snapshots``).
 
 Each function returns the job's current result read back as a batch table.
 """
@@ -36,7 +36,8 @@ from rectiflow.plans.tensor_rows import (ROW_KEY, latest_rows, rectify_rows,
 from rectiflow.schemas import TENSOR_CELLS, TENSOR_ROWS, TENSOR_SLICES
 from rectiflow.session import stream_dir
 from rectiflow.sources.tables import stream_table
-from rectiflow.streaming.snapshots import SnapshotLog, merge_batches
+from rectiflow.streaming.snapshots import (DEFAULT_BUCKETS, BucketLog, bucket_of, merge_batches,
+                                          write_buckets)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -143,36 +144,38 @@ def rectified_normal_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- merged tables -----------------------------------------------------------
 
-def _merge_latest(batch: DataFrame, previous: str | None, folder: str) -> None:
-    """Merge rectified rows into the latest-version table by (tensor_id, row_id).
+def _touched_buckets(incoming: DataFrame) -> list[int]:
+    """Buckets holding keys of the batch (at most ``DEFAULT_BUCKETS``)."""
+    return [r._bucket for r in incoming.select("_bucket").distinct().collect()]
+
+
+def _contest(stored: DataFrame, incoming: DataFrame, select_latest) -> DataFrame:
+    """Stored rows of keys the batch does not touch, plus the latest of stored
+    and incoming rows for keys it does (older versions never win)."""
+    touched = incoming.select(*ROW_KEY).distinct()
+    kept = stored.join(touched, ROW_KEY, "left_anti")
+    contested = stored.join(touched, ROW_KEY, "left_semi").unionByName(incoming)
+    return kept.unionByName(select_latest(contested))
 
-    Only keys present in the batch are re-decided: stored rows of those keys
-    compete with the batch's rows (older versions never win), and all other
-    stored rows are carried over unchanged.
-    """
-    spark = batch.sparkSession
-    incoming = rectify_rows(batch).select(*TENSOR_ROWS.fieldNames())
-    if previous is None:
-        merged = latest_rows(incoming)
-    else:
-        stored = spark.read.schema(TENSOR_ROWS).parquet(previous)
-        touched = incoming.select(*ROW_KEY).distinct()
-        kept = stored.join(touched, ROW_KEY, "left_anti")
-        contested = stored.join(touched, ROW_KEY, "left_semi").unionByName(incoming)
-        merged = kept.unionByName(latest_rows(contested))
-    merged.write.mode("errorifexists").parquet(folder)
+
+def _merge_latest(batch: DataFrame, log: BucketLog, batch_id: int, folder: str) -> dict[int, str]:
+    """Merge rectified rows into the latest-version table by (tensor_id, row_id)."""
+    bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
+    incoming = rectify_rows(batch).select(*TENSOR_ROWS.fieldNames()).withColumn("_bucket", bucket)
+    touched = _touched_buckets(incoming)
+    stored = log.read(TENSOR_ROWS, touched, before=batch_id).withColumn("_bucket", bucket)
+    merged = _contest(stored, incoming, latest_rows)
+    return write_buckets(merged, folder, touched)
 
 
 def relu_tensor_rows_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a rectified latest-version table of row-form tensors current by
-    merging each new batch of tensor_rows files into it by (tensor_id, row_id)."""
+    merging each new batch of tensor_rows files into it by (tensor_id, row_id);
+    a batch rewrites only the hash buckets its keys fall in."""
     base = stream_dir(spark, "relu_tensor_rows_upsert", folder)
     rows = stream_table(spark, folder, "tensor_rows")
     merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_latest)
-    newest = SnapshotLog(spark, f"{base}/table").newest()
-    if newest is None:
-        return spark.createDataFrame([], TENSOR_ROWS)
-    return spark.read.schema(TENSOR_ROWS).parquet(newest[1])
+    return BucketLog(spark, f"{base}/table").read(TENSOR_ROWS)
 
 
 STATE_SCHEMA = ("tensor_id BIGINT, row_id BIGINT, written_at TIMESTAMP, _fp1 BIGINT, _fp2 BIGINT, "
@@ -180,38 +183,48 @@ STATE_SCHEMA = ("tensor_id BIGINT, row_id BIGINT, written_at TIMESTAMP, _fp1 BIG
                 "zero_cells BIGINT")
 SPARSITY_SCHEMA = ("tensor_id BIGINT, n_rows BIGINT, null_rows BIGINT, n_cells BIGINT, "
                    "null_cells BIGINT, nan_cells BIGINT, zero_cells BIGINT, zero_share DOUBLE")
+COUNT_COLUMNS = ["n_rows", "null_rows", "n_cells", "null_cells", "nan_cells", "zero_cells"]
+TENSORS_BUCKET = -1
+
+
+def _signed_sums(state: DataFrame, sign: int) -> DataFrame:
+    sums = sparsity_by_tensor(state)
+    return sums.select("tensor_id", *[(F.col(c) * sign).alias(c) for c in COUNT_COLUMNS])
 
 
-def _merge_sparsity(batch: DataFrame, previous: str | None, folder: str) -> None:
+def _merge_sparsity(batch: DataFrame, log: BucketLog, batch_id: int, folder: str) -> dict[int, str]:
     """Merge per-row sparsity counts of a batch into the per-row state (the
-    counted rows: latest versions, repeats once) and rewrite the per-tensor
-    table from it.  The state holds a few numbers per matrix row, never the
-    arrays, so rewriting it is cheap next to reading the data."""
+    counted rows: latest versions, repeats once) and update the per-tensor
+    table by the change in the rewritten buckets.  The state holds a few
+    numbers per matrix row, never the arrays."""
     spark = batch.sparkSession
+    bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
     parts = sparsity_parts(F.col("values"))
     incoming = batch.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
-                            *[expr.alias(name) for name, expr in parts.items()])
-    if previous is None:
-        state = latest_distinct(incoming, ROW_KEY, ["_fp1", "_fp2"])
-    else:
-        stored = spark.read.schema(STATE_SCHEMA).parquet(f"{previous}/state")
-        touched = incoming.select(*ROW_KEY).distinct()
-        kept = stored.join(touched, ROW_KEY, "left_anti")
-        contested = stored.join(touched, ROW_KEY, "left_semi").unionByName(incoming)
-        state = kept.unionByName(latest_distinct(contested, ROW_KEY, ["_fp1", "_fp2"]))
-    state.write.mode("errorifexists").parquet(f"{folder}/state")
-    written = spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/state")
-    sparsity_by_tensor(written).write.mode("errorifexists").parquet(f"{folder}/tensors")
+                            *[expr.alias(name) for name, expr in parts.items()]) \
+        .withColumn("_bucket", bucket)
+    touched = _touched_buckets(incoming)
+    stored = log.read(STATE_SCHEMA, touched, before=batch_id).withColumn("_bucket", bucket)
+    state = _contest(stored, incoming, lambda d: latest_distinct(d, ROW_KEY, ["_fp1", "_fp2"]))
+    written = write_buckets(state, f"{folder}/state", touched)
+    new_state = spark.read.schema(STATE_SCHEMA).parquet(*written.values())
+    previous = log.newest(before=batch_id).get(TENSORS_BUCKET)
+    old_tensors = (spark.read.schema(SPARSITY_SCHEMA).parquet(previous).select("tensor_id", *COUNT_COLUMNS)
+                   if previous else spark.createDataFrame([], SPARSITY_SCHEMA).select("tensor_id", *COUNT_COLUMNS))
+    change = old_tensors.unionByName(_signed_sums(new_state, 1)).unionByName(_signed_sums(stored, -1))
+    totals = change.groupBy("tensor_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    share = F.when(F.col("n_cells") > 0, F.col("zero_cells") / F.col("n_cells")).cast("double")
+    tensors = totals.where(F.col("n_rows") > 0).select("tensor_id", *COUNT_COLUMNS, share.alias("zero_share"))
+    tensors.write.mode("errorifexists").parquet(f"{folder}/tensors")
+    return {**written, TENSORS_BUCKET: f"{folder}/tensors"}
 
 
 def activation_sparsity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-tensor activation sparsity kept current while tensor_rows arrives:
     late rows count, and a rewrite replaces the counts of the version it
-    supersedes."""
+    supersedes.  A batch rewrites the per-row state of the hash buckets its
+    keys fall in and adjusts the per-tensor counts by their change."""
     base = stream_dir(spark, "activation_sparsity_stream", folder)
     rows = stream_table(spark, folder, "tensor_rows")
     merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_sparsity)
-    newest = SnapshotLog(spark, f"{base}/table").newest()
-    if newest is None:
-        return spark.createDataFrame([], SPARSITY_SCHEMA)
-    return spark.read.schema(SPARSITY_SCHEMA).parquet(f"{newest[1]}/tensors")
+    return BucketLog(spark, f"{base}/table").read(SPARSITY_SCHEMA, [TENSORS_BUCKET])

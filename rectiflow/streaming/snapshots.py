@@ -1,15 +1,21 @@
-"""Tables kept current by merging micro-batches, as a series of snapshots.
+"""Tables kept current by merging micro-batches into hash buckets.
 
-Without a table format that offers MERGE, a merged table is kept as whole
-snapshots: each micro-batch writes the merged result to a new folder and
-then appends one row (batch id, folder) to a small commit log.  Readers take
-the newest logged snapshot.  The log makes the merge safe to repeat:
+Without a table format that offers MERGE, a merged table is kept as folders
+of Parquet files, one per hash bucket of the table's key.  Each micro-batch
+rewrites only the buckets its keys fall in - reading their newest version,
+merging, and writing a new version - and then appends one row per rewritten
+bucket (batch id, bucket, folder) to a small commit log, in one write.
+Readers take, per bucket, the newest logged folder.  The log makes merging
+safe to repeat:
 
 * a batch already in the log was merged before a stop, so a replay skips it;
-* a snapshot written but not logged (stopped in between) is ignored, and the
-  replay writes a new one;
+* folders written but not logged (stopped in between) are ignored, and the
+  replay writes new ones;
 * nothing is overwritten or deleted, so a reader never sees a half-written
   table.
+
+A batch touching few keys rewrites few buckets; one touching keys in every
+bucket rewrites the table once, which its size calls for anyway.
 """
 
 from __future__ import annotations
@@ -18,13 +24,19 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+LOG_SCHEMA = "batch_id BIGINT, bucket INT, path STRING"
+DEFAULT_BUCKETS = 16
 
-LOG_SCHEMA = "batch_id BIGINT, path STRING"
 
+def bucket_of(keys: list[str], n_buckets: int) -> Column:
+    """The hash bucket of a key, in ``[0, n_buckets)``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
-class SnapshotLog:
-    """The commit log of a snapshot table rooted at ``base``."""
+
+class BucketLog:
+    """The commit log of a bucketed table rooted at ``base``."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -37,43 +49,55 @@ class SnapshotLog:
         except AnalysisException:
             return None
 
-    def newest(self, before: int | None = None) -> tuple[int, str] | None:
-        """(batch id, folder) of the newest committed snapshot, optionally
-        only among batches before ``before``."""
+    def has(self, batch_id: int) -> bool:
+        entries = self._entries()
+        return entries is not None and entries.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def newest(self, before: int | None = None) -> dict[int, str]:
+        """bucket -> folder of its newest committed version (the log holds at
+        most one row per bucket and batch, so this is small)."""
         entries = self._entries()
         if entries is None:
-            return None
+            return {}
         if before is not None:
             entries = entries.where(F.col("batch_id") < before)
-        row = entries.orderBy(F.col("batch_id").desc()).select("batch_id", "path").first()
-        return (row[0], row[1]) if row else None
+        latest = entries.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
+        return {row.bucket: row.path for row in latest.collect()}
 
-    def has(self, batch_id: int) -> bool:
-        entries = self._entries()
-        return entries is not None and entries.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def read(self, schema, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """The table (or some buckets of it) as of the newest commit."""
+        folders = self.newest(before)
+        paths = [p for b, p in folders.items() if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def new_folder(self, batch_id: int) -> str:
-        return f"{self.base}/snapshot-{batch_id:012d}-{uuid.uuid4().hex}"
+        return f"{self.base}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
 
-    def commit(self, batch_id: int, path: str) -> None:
-        row = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+    def commit(self, batch_id: int, folders: dict[int, str]) -> None:
+        rows = [(batch_id, bucket, path) for bucket, path in sorted(folders.items())]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
 
-def merge_batches(base: str, write_snapshot: Callable[[DataFrame, str | None, str], None]):
-    """A ``foreachBatch`` function that merges each batch into a snapshot.
+def merge_batches(base: str, write_merge: Callable[[DataFrame, BucketLog, int, str], dict[int, str]]):
+    """A ``foreachBatch`` function merging each batch into a bucketed table.
 
-    ``write_snapshot(batch, previous_folder_or_None, new_folder)`` writes the
-    merged table of the previous snapshot and the batch to ``new_folder``.
+    ``write_merge(batch, log, batch_id, folder)`` writes the merged versions
+    of the buckets it touches under ``folder`` and returns bucket -> folder.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log = SnapshotLog(batch.sparkSession, base)
+        log = BucketLog(batch.sparkSession, base)
         if log.has(batch_id):
             return
-        previous = log.newest(before=batch_id)
-        folder = log.new_folder(batch_id)
-        write_snapshot(batch, previous[1] if previous else None, folder)
-        log.commit(batch_id, folder)
+        written = write_merge(batch, log, batch_id, log.new_folder(batch_id))
+        log.commit(batch_id, written)
 
     return on_batch
+
+
+def write_buckets(df: DataFrame, folder: str, buckets: list[int]) -> dict[int, str]:
+    """Write ``df`` (with a ``_bucket`` column) partitioned by bucket."""
+    df.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+    return {b: f"{folder}/_bucket={b}" for b in buckets}
