@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from rectiflow.functions.activation import relu_expr, relu_scalar
+from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.audit import first_problem, read_outcome, write_split, FAILING
 from rectiflow.operators.joins import lookup_join
 from rectiflow.operators.latest import fingerprint, latest_distinct
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
-from rectiflow.operators.stats import batch_scaled_sums, element_counts, exact_moments, is_finite
-from rectiflow.schemas import FLOAT_ARRAY, TENSOR_ROWS
+from rectiflow.operators.stats import batch_scaled_sums, element_counts, exact_moments
+from rectiflow.schemas import TENSOR_ROWS
 from rectiflow.session import run_dir, ship_package
 from rectiflow.sources.outputs import read_written
 from rectiflow.sources.tables import read_table

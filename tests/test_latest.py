@@ -1,7 +1,6 @@
 """Latest-version selection: the hot-key path agrees with the window path."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rectiflow.operators.latest import fingerprint, hot_keys, latest_distinct, latest_distinct_by
 from rectiflow.sources.tables import read_table
