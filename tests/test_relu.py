@@ -102,3 +102,10 @@ def test_properties_on_generated_arrays(spark):
                     assert y == 0.0 and math.copysign(1.0, y) == 1.0
 
     check()
+
+
+def test_embedding_cells_and_zero_count(spark, sf0001):
+    from rectiflow.plans.shared import relu_embeddings
+    cells = relu_embeddings(spark, sf0001)
+    counts = cells.agg(F.count(F.lit(1)), F.count(F.when(F.col("value") == 0, 1))).first()
+    assert tuple(counts) == (32000, 16229)
