@@ -25,7 +25,7 @@ from rectiflow.functions.draws import normal_draw, normal_row
 from rectiflow.schemas import FLOAT_ARRAY
 
 CELLS_PER_BLOCK = 1 << 16
-CELLS_PER_PARTITION = 1 << 22
+CELLS_PER_PARTITION = 1 << 24
 
 
 def new_salt() -> int:
