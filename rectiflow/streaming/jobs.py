@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rectiflow.operators.generate import draw_rows
+from rectiflow.operators.generate import draw_rows, partitions_for
 from rectiflow.operators.latest import fingerprint, latest_distinct
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.functions.activation import relu_scalar
@@ -123,7 +123,9 @@ def _serve_requests(spark: SparkSession, folder: str, job: str, rectify: bool) -
     requests = stream_table(spark, folder, "draw_requests")
     append_to_folder(rejected_requests(requests), f"{base}/rejected", f"{base}/_checkpoint/rejected")
     append_to_folder(seeded_requests(requests, salt), f"{base}/seeds", f"{base}/_checkpoint/seeds")
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # A stream cannot size each micro-batch ahead, so blocks are spread over
+    # the cluster's cores.
+    n_partitions = partitions_for(spark, 0)
     matrices = draw_rows(seeded_requests(requests, salt), n_partitions, rectify=rectify)
     append_to_folder(matrices, f"{base}/matrices", f"{base}/_checkpoint/matrices")
     return _read_folder(spark, f"{base}/matrices",
