@@ -37,7 +37,7 @@ from rectiflow.schemas import TENSOR_CELLS, TENSOR_ROWS, TENSOR_SLICES
 from rectiflow.session import stream_dir
 from rectiflow.sources.tables import stream_table
 from rectiflow.streaming.snapshots import (DEFAULT_BUCKETS, BucketLog, bucket_of, merge_batches,
-                                          write_buckets)
+                                          read_buckets, write_buckets)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -160,12 +160,13 @@ def _contest(stored: DataFrame, incoming: DataFrame, select_latest) -> DataFrame
     return kept.unionByName(select_latest(contested))
 
 
-def _merge_latest(batch: DataFrame, log: BucketLog, batch_id: int, folder: str) -> dict[int, str]:
+def _merge_latest(batch: DataFrame, previous: dict[int, str], batch_id: int,
+                  folder: str) -> dict[int, str]:
     """Merge rectified rows into the latest-version table by (tensor_id, row_id)."""
     bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
     incoming = rectify_rows(batch).select(*TENSOR_ROWS.fieldNames()).withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
-    stored = log.read(TENSOR_ROWS, touched, before=batch_id).withColumn("_bucket", bucket)
+    stored = read_buckets(batch.sparkSession, previous, TENSOR_ROWS, touched).withColumn("_bucket", bucket)
     merged = _contest(stored, incoming, latest_rows)
     return write_buckets(merged, folder, touched)
 
@@ -194,7 +195,8 @@ def _signed_sums(state: DataFrame, sign: int) -> DataFrame:
     return sums.select("tensor_id", *[(F.col(c) * sign).alias(c) for c in COUNT_COLUMNS])
 
 
-def _merge_sparsity(batch: DataFrame, log: BucketLog, batch_id: int, folder: str) -> dict[int, str]:
+def _merge_sparsity(batch: DataFrame, previous: dict[int, str], batch_id: int,
+                    folder: str) -> dict[int, str]:
     """Merge per-row sparsity counts of a batch into the per-row state (the
     counted rows: latest versions, repeats once) and update the per-tensor
     table by the change in the rewritten buckets.  The state holds a few
@@ -206,13 +208,12 @@ def _merge_sparsity(batch: DataFrame, log: BucketLog, batch_id: int, folder: str
                             *[expr.alias(name) for name, expr in parts.items()]) \
         .withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
-    stored = log.read(STATE_SCHEMA, touched, before=batch_id).withColumn("_bucket", bucket)
+    stored = read_buckets(spark, previous, STATE_SCHEMA, touched).withColumn("_bucket", bucket)
     state = _contest(stored, incoming, lambda d: latest_distinct(d, ROW_KEY, ["_fp1", "_fp2"]))
     written = write_buckets(state, f"{folder}/state", touched)
     new_state = spark.read.schema(STATE_SCHEMA).parquet(*written.values())
-    previous = log.newest(before=batch_id).get(TENSORS_BUCKET)
-    old_tensors = (spark.read.schema(SPARSITY_SCHEMA).parquet(previous).select("tensor_id", *COUNT_COLUMNS)
-                   if previous else spark.createDataFrame([], SPARSITY_SCHEMA).select("tensor_id", *COUNT_COLUMNS))
+    old_tensors = read_buckets(spark, previous, SPARSITY_SCHEMA, [TENSORS_BUCKET]) \
+        .select("tensor_id", *COUNT_COLUMNS)
     change = old_tensors.unionByName(_signed_sums(new_state, 1)).unionByName(_signed_sums(stored, -1))
     totals = change.groupBy("tensor_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
     share = F.when(F.col("n_cells") > 0, F.col("zero_cells") / F.col("n_cells")).cast("double")

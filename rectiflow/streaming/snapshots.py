@@ -2,15 +2,17 @@
 
 Without a table format that offers MERGE, a merged table is kept as folders
 of Parquet files, one per hash bucket of the table's key.  Each micro-batch
-rewrites only the buckets its keys fall in - reading their newest version,
-merging, and writing a new version - and then appends one row per rewritten
-bucket (batch id, bucket, folder) to a small commit log, in one write.
-Readers take, per bucket, the newest logged folder.  The log makes merging
-safe to repeat:
-
-* a batch already in the log was merged before a stop, so a replay skips it;
-* folders written but not logged (stopped in between) are ignored, and the
-  replay writes new ones;
+rewrites only the buckets its keys fall in - reading their current version,
+merging, and writing a new version - and then writes a manifest naming the
+current folder of every bucket.  Micro-batch ids are consecutive and a batch
+only starts once the one before it has finished, so batch N reads the
+manifest of batch N - 1 and nothing older: the cost of a merge does not grow
+with the stream's history.  Manifests make merging safe to repeat:
+
+* a batch whose manifest exists was merged before a stop, so a replay skips
+  it;
+* folders written without a manifest (stopped in between) are ignored, and
+  the replay writes new ones;
 * nothing is overwritten or deleted, so a reader never sees a half-written
   table.
 
@@ -26,7 +28,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-LOG_SCHEMA = "batch_id BIGINT, bucket INT, path STRING"
+MANIFEST_SCHEMA = "bucket INT, path STRING"
 DEFAULT_BUCKETS = 16
 
 
@@ -36,37 +38,53 @@ def bucket_of(keys: list[str], n_buckets: int) -> Column:
 
 
 class BucketLog:
-    """The commit log of a bucketed table rooted at ``base``."""
+    """The manifests of a bucketed table rooted at ``base``."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.log_path = f"{self.base}/_commits"
-
-    def _entries(self) -> DataFrame | None:
+        self.manifests = f"{self.base}/_manifests"
+
+    def _manifest(self, batch_id: int) -> str:
+        return f"{self.manifests}/batch={batch_id}"
+
+    def folders(self, batch_id: int | None = None) -> dict[int, str] | None:
+        """bucket -> folder as of ``batch_id`` (default: the newest batch);
+        None if that batch has no manifest."""
+        if batch_id is None:
+            batch_id = self.newest_batch()
+            if batch_id is None:
+                return None
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest(batch_id)).collect()
         except AnalysisException:
             return None
+        return {row.bucket: row.path for row in rows}
 
-    def has(self, batch_id: int) -> bool:
-        entries = self._entries()
-        return entries is not None and entries.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def newest(self, before: int | None = None) -> dict[int, str]:
-        """bucket -> folder of its newest committed version (the log holds at
-        most one row per bucket and batch, so this is small)."""
-        entries = self._entries()
-        if entries is None:
-            return {}
+    def newest_batch(self, before: int | None = None) -> int | None:
+        """The newest batch with a manifest (optionally, before ``before``)."""
+        try:
+            listed = self.spark.read.parquet(self.manifests)
+        except AnalysisException:
+            return None
         if before is not None:
-            entries = entries.where(F.col("batch_id") < before)
-        latest = entries.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
-        return {row.bucket: row.path for row in latest.collect()}
+            listed = listed.where(F.col("batch") < before)
+        return listed.agg(F.max("batch")).first()[0]
 
-    def read(self, schema, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
-        """The table (or some buckets of it) as of the newest commit."""
-        folders = self.newest(before)
+    def before(self, batch_id: int) -> dict[int, str]:
+        """The bucket -> folder map a batch starts from: the previous batch's
+        manifest, or, should that batch have left none, the newest older one."""
+        if batch_id <= 0:
+            return {}
+        previous = self.folders(batch_id - 1)
+        if previous is None:
+            older = self.newest_batch(before=batch_id)
+            previous = self.folders(older) if older is not None else None
+        return previous or {}
+
+    def read(self, schema, buckets: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
+        """The table (or some buckets of it) as of ``batch_id`` (default: now)."""
+        folders = self.folders(batch_id) or {}
         paths = [p for b, p in folders.items() if buckets is None or b in buckets]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -76,23 +94,27 @@ class BucketLog:
         return f"{self.base}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
 
     def commit(self, batch_id: int, folders: dict[int, str]) -> None:
-        rows = [(batch_id, bucket, path) for bucket, path in sorted(folders.items())]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        rows = sorted(folders.items())
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
+            .write.mode("errorifexists").parquet(self._manifest(batch_id))
 
 
-def merge_batches(base: str, write_merge: Callable[[DataFrame, BucketLog, int, str], dict[int, str]]):
+def merge_batches(base: str,
+                  write_merge: Callable[[DataFrame, dict[int, str], int, str], dict[int, str]]):
     """A ``foreachBatch`` function merging each batch into a bucketed table.
 
-    ``write_merge(batch, log, batch_id, folder)`` writes the merged versions
-    of the buckets it touches under ``folder`` and returns bucket -> folder.
+    ``write_merge(batch, previous, batch_id, folder)`` gets the current
+    bucket -> folder map, writes the merged versions of the buckets it
+    touches under ``folder`` and returns their bucket -> folder map.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         log = BucketLog(batch.sparkSession, base)
-        if log.has(batch_id):
+        if log.folders(batch_id) is not None:
             return
-        written = write_merge(batch, log, batch_id, log.new_folder(batch_id))
-        log.commit(batch_id, written)
+        previous = log.before(batch_id)
+        written = write_merge(batch, previous, batch_id, log.new_folder(batch_id))
+        log.commit(batch_id, {**previous, **written})
 
     return on_batch
 
@@ -101,3 +123,12 @@ def write_buckets(df: DataFrame, folder: str, buckets: list[int]) -> dict[int, s
     """Write ``df`` (with a ``_bucket`` column) partitioned by bucket."""
     df.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
     return {b: f"{folder}/_bucket={b}" for b in buckets}
+
+
+def read_buckets(spark: SparkSession, folders: dict[int, str], schema,
+                 buckets: list[int] | None = None) -> DataFrame:
+    """Some buckets of a table given its bucket -> folder map."""
+    paths = [p for b, p in folders.items() if buckets is None or b in buckets]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
