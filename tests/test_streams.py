@@ -74,3 +74,28 @@ def test_stream_before_any_file_is_empty(spark, tmp_path):
     folder.mkdir()
     assert jobs.relu_tensor_stream(spark, str(folder)).count() == 0
     assert jobs.relu_tensor_rows_upsert(spark, str(folder)).count() == 0
+
+
+def test_merge_replays_are_skipped_and_orphans_ignored(spark, odd, tmp_path):
+    from rectiflow.streaming.snapshots import BucketLog, merge_batches
+    from rectiflow.sources.tables import read_table
+
+    base = str(tmp_path / "table")
+    rows = read_table(spark, odd, "tensor_rows")
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    first, second = first.cache(), second.cache()
+    merge = merge_batches(base, jobs._merge_latest)
+    log = BucketLog(spark, base)
+    # a crash after writing batch 0's folders but before its manifest
+    orphan = log.new_folder(0)
+    jobs._merge_latest(first, {}, 0, orphan)
+    merge(first, 0)
+    assert not any(path.startswith(orphan) for path in log.folders(0).values())
+    merge(first, 0)
+    merge(second, 1)
+    merge(second, 1)
+    result = log.read(jobs.TENSOR_ROWS)
+    expected = tensor_rows.relu_tensor_rows_latest(spark, odd)
+    assert _same(result, expected)
+    first.unpersist()
+    second.unpersist()
