@@ -21,12 +21,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+MAX_FILES_KEY = "rectiflow.stream.maxFilesPerTrigger"
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """File stream of a table: every Parquet file named ``name*.parquet``
-    that appears in ``folder``, each processed once."""
+    that appears in ``folder``, each processed once.
+
+    ``max_files_per_trigger`` (default: the session setting
+    ``rectiflow.stream.maxFilesPerTrigger``, if any) bounds the files one
+    micro-batch takes, so a large backlog is worked off in steps.
+    """
     reader = (spark.readStream.schema(TABLES[name])
               .option("pathGlobFilter", f"{name}*.parquet"))
+    if max_files_per_trigger is None:
+        configured = spark.conf.get(MAX_FILES_KEY, None)
+        max_files_per_trigger = int(configured) if configured else None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder.rstrip("/"))

@@ -99,3 +99,19 @@ def test_merge_replays_are_skipped_and_orphans_ignored(spark, odd, tmp_path):
     assert _same(result, expected)
     first.unpersist()
     second.unpersist()
+
+
+@pytest.mark.parametrize("stream, batch", [(jobs.relu_tensor_rows_upsert, tensor_rows.relu_tensor_rows_latest),
+                                           (jobs.activation_sparsity_stream, tensor_rows.activation_sparsity)],
+                         ids=["upsert", "sparsity"])
+def test_backlog_in_one_file_batches(spark, odd, tmp_path, stream, batch):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for path, chunk in _split(odd, str(folder), "tensor_rows", 3, reverse=True):
+        pq.write_table(chunk, path)
+    spark.conf.set("rectiflow.stream.maxFilesPerTrigger", "1")
+    try:
+        result = stream(spark, str(folder))
+    finally:
+        spark.conf.unset("rectiflow.stream.maxFilesPerTrigger")
+    assert _same(result, batch(spark, odd))
