@@ -22,7 +22,7 @@ JOBS = {
                   "rectified_normal_like_embeddings"]),
         (streams, ["relu_tensor_stream", "relu_tensor_cells_stream", "relu_tensor_slices_stream",
                    "relu_embeddings_stream", "random_normal_stream", "rectified_normal_stream",
-                   "relu_tensor_rows_upsert", "activation_sparsity_stream"]),
+                   "relu_tensor_rows_upsert", "activation_sparsity_stream", "dead_units_stream"]),
     ]
     for name in names
 }

@@ -231,3 +231,51 @@ def activation_sparsity_stream(spark: SparkSession, folder: str) -> DataFrame:
     rows = stream_table(spark, folder, "tensor_rows")
     merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_sparsity)
     return BucketLog(spark, f"{base}/table").read(SPARSITY_SCHEMA, [TENSORS_BUCKET])
+
+
+UNITS_SCHEMA = "tensor_id BIGINT, pos INT, n_rows BIGINT, n_positive BIGINT"
+UNITS_BUCKET = -1
+
+
+def _unit_counts(rows: DataFrame, sign: int) -> DataFrame:
+    """Per (tensor_id, pos): rows observing the position (element neither
+    NULL nor NaN) and how many of those elements are above 0, times ``sign``."""
+    cells = rows_to_cells(rows, "values", ["tensor_id"])
+    observed = cells.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return observed.groupBy("tensor_id", "pos").agg(
+        (F.count(F.lit(1)) * sign).alias("n_rows"),
+        (F.count(F.when(F.col("value") > 0, 1)) * sign).alias("n_positive"))
+
+
+def _merge_dead_units(batch: DataFrame, previous: dict[int, str], batch_id: int,
+                      folder: str) -> dict[int, str]:
+    """Merge raw rows into the latest-version rows by (tensor_id, row_id) and
+    adjust the per-position counts by the change in the rewritten buckets."""
+    spark = batch.sparkSession
+    bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
+    incoming = batch.select(*TENSOR_ROWS.fieldNames()).withColumn("_bucket", bucket)
+    touched = _touched_buckets(incoming)
+    stored = read_buckets(spark, previous, TENSOR_ROWS, touched).withColumn("_bucket", bucket)
+    merged = _contest(stored, incoming, latest_rows)
+    written = write_buckets(merged, f"{folder}/rows", touched)
+    new_rows = spark.read.schema(TENSOR_ROWS).parquet(*written.values())
+    old_units = read_buckets(spark, previous, UNITS_SCHEMA, [UNITS_BUCKET])
+    change = old_units.unionByName(_unit_counts(new_rows, 1)).unionByName(_unit_counts(stored, -1))
+    units = (change.groupBy("tensor_id", "pos")
+             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
+             .where(F.col("n_rows") > 0))
+    units.write.mode("errorifexists").parquet(f"{folder}/units")
+    return {**written, UNITS_BUCKET: f"{folder}/units"}
+
+
+def dead_units_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions of row-form tensors whose rectified output is 0 in every
+    counted row, kept current while tensor_rows arrives: rows count at their
+    latest version, repeats once, and a rewrite replaces the counts of the
+    version it supersedes.  Per-position counts are additive, so a batch
+    only adjusts them by the change in the buckets it rewrites."""
+    base = stream_dir(spark, "dead_units_stream", folder)
+    rows = stream_table(spark, folder, "tensor_rows")
+    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_dead_units)
+    units = BucketLog(spark, f"{base}/table").read(UNITS_SCHEMA, [UNITS_BUCKET])
+    return units.where(F.col("n_positive") == 0).select("tensor_id", "pos", "n_rows")

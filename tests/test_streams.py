@@ -45,13 +45,15 @@ STREAMS = [
     (jobs.relu_embeddings_stream, shared.relu_embeddings, "embeddings"),
     (jobs.relu_tensor_rows_upsert, tensor_rows.relu_tensor_rows_latest, "tensor_rows"),
     (jobs.activation_sparsity_stream, tensor_rows.activation_sparsity, "tensor_rows"),
+    (jobs.dead_units_stream, tensor_rows.dead_units, "tensor_rows"),
 ]
 
 
 @pytest.mark.parametrize("stream, batch, name", STREAMS, ids=[s.__name__ for s, _, _ in STREAMS])
 def test_stream_in_runs_equals_batch(spark, odd, tmp_path, stream, batch, name):
     result, rerun, folder = _arrive_in_runs(odd, tmp_path, name, stream, spark,
-                                            reverse=stream is jobs.relu_tensor_rows_upsert)
+                                            reverse=stream in (jobs.relu_tensor_rows_upsert,
+                                                               jobs.dead_units_stream))
     expected = batch(spark, odd)
     assert _same(result, expected)
     assert _same(rerun, expected)
@@ -102,8 +104,9 @@ def test_merge_replays_are_skipped_and_orphans_ignored(spark, odd, tmp_path):
 
 
 @pytest.mark.parametrize("stream, batch", [(jobs.relu_tensor_rows_upsert, tensor_rows.relu_tensor_rows_latest),
-                                           (jobs.activation_sparsity_stream, tensor_rows.activation_sparsity)],
-                         ids=["upsert", "sparsity"])
+                                           (jobs.activation_sparsity_stream, tensor_rows.activation_sparsity),
+                                           (jobs.dead_units_stream, tensor_rows.dead_units)],
+                         ids=["upsert", "sparsity", "dead_units"])
 def test_backlog_in_one_file_batches(spark, odd, tmp_path, stream, batch):
     folder = tmp_path / "in"
     folder.mkdir()
