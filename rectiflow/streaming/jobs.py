@@ -235,32 +235,42 @@ def activation_sparsity_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 UNITS_SCHEMA = "tensor_id BIGINT, pos INT, n_rows BIGINT, n_positive BIGINT"
 UNITS_BUCKET = -1
+FLAG_STATE_SCHEMA = ("tensor_id BIGINT, row_id BIGINT, written_at TIMESTAMP, _fp1 BIGINT, _fp2 BIGINT, "
+                     "flags ARRAY<TINYINT>")
 
 
-def _unit_counts(rows: DataFrame, sign: int) -> DataFrame:
-    """Per (tensor_id, pos): rows observing the position (element neither
-    NULL nor NaN) and how many of those elements are above 0, times ``sign``."""
-    cells = rows_to_cells(rows, "values", ["tensor_id"])
-    observed = cells.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return observed.groupBy("tensor_id", "pos").agg(
+def unit_flags(values) -> F.Column:
+    """One byte per element: 0 unobserved (NULL or NaN), 1 at or below 0,
+    2 above 0 - all a dead-unit count needs, at a quarter of the size."""
+    return F.transform(values, lambda x: F.when(x.isNull() | F.isnan(x), 0)
+                       .when(x > F.lit(0).cast("float"), 2).otherwise(1).cast("tinyint"))
+
+
+def _unit_counts(state: DataFrame, sign: int) -> DataFrame:
+    """Per (tensor_id, pos): counted rows observing the position and how many
+    of those elements are above 0, times ``sign``."""
+    cells = rows_to_cells(state, "flags", ["tensor_id"], value="flag").where(F.col("flag") > 0)
+    return cells.groupBy("tensor_id", "pos").agg(
         (F.count(F.lit(1)) * sign).alias("n_rows"),
-        (F.count(F.when(F.col("value") > 0, 1)) * sign).alias("n_positive"))
+        (F.count(F.when(F.col("flag") == 2, 1)) * sign).alias("n_positive"))
 
 
 def _merge_dead_units(batch: DataFrame, previous: dict[int, str], batch_id: int,
                       folder: str) -> dict[int, str]:
-    """Merge raw rows into the latest-version rows by (tensor_id, row_id) and
-    adjust the per-position counts by the change in the rewritten buckets."""
+    """Merge per-row element flags into the state of counted rows (latest
+    versions, repeats once) and adjust the per-position counts by the change
+    in the rewritten buckets."""
     spark = batch.sparkSession
     bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
-    incoming = batch.select(*TENSOR_ROWS.fieldNames()).withColumn("_bucket", bucket)
+    incoming = batch.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
+                            unit_flags(F.col("values")).alias("flags")).withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
-    stored = read_buckets(spark, previous, TENSOR_ROWS, touched).withColumn("_bucket", bucket)
-    merged = _contest(stored, incoming, latest_rows)
-    written = write_buckets(merged, f"{folder}/rows", touched)
-    new_rows = spark.read.schema(TENSOR_ROWS).parquet(*written.values())
+    stored = read_buckets(spark, previous, FLAG_STATE_SCHEMA, touched).withColumn("_bucket", bucket)
+    state = _contest(stored, incoming, lambda d: latest_distinct(d, ROW_KEY, ["_fp1", "_fp2"]))
+    written = write_buckets(state, f"{folder}/state", touched)
+    new_state = spark.read.schema(FLAG_STATE_SCHEMA).parquet(*written.values())
     old_units = read_buckets(spark, previous, UNITS_SCHEMA, [UNITS_BUCKET])
-    change = old_units.unionByName(_unit_counts(new_rows, 1)).unionByName(_unit_counts(stored, -1))
+    change = old_units.unionByName(_unit_counts(new_state, 1)).unionByName(_unit_counts(stored, -1))
     units = (change.groupBy("tensor_id", "pos")
              .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
              .where(F.col("n_rows") > 0))
