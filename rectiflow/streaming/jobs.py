@@ -56,8 +56,27 @@ def append_to_folder(df: DataFrame, path: str, checkpoint: str) -> None:
     _finish(query)
 
 
-def merge_into_snapshots(df: DataFrame, base: str, checkpoint: str, write_snapshot) -> None:
-    query = (df.writeStream.foreachBatch(merge_batches(base, write_snapshot))
+MERGE_BUCKETS_KEY = "rectiflow.stream.mergeBuckets"
+
+
+def merge_folder(spark: SparkSession, job: str, source: str) -> tuple[str, int]:
+    """The state folder of a merging stream and its bucket count.
+
+    The count (session setting ``rectiflow.stream.mergeBuckets``, default
+    16) is part of the folder name: keys are placed by it, so another count
+    starts another state instead of misplacing keys.  Larger tables want
+    more buckets, so that a batch rewrites a smaller share of them.
+    """
+    n_buckets = int(spark.conf.get(MERGE_BUCKETS_KEY, None) or DEFAULT_BUCKETS)
+    return f"{stream_dir(spark, job, source)}/buckets-{n_buckets}", n_buckets
+
+
+def merge_into_snapshots(df: DataFrame, base: str, checkpoint: str, write_snapshot,
+                         n_buckets: int = DEFAULT_BUCKETS) -> None:
+    def write(batch, previous, batch_id, folder):
+        return write_snapshot(batch, previous, batch_id, folder, n_buckets)
+
+    query = (df.writeStream.foreachBatch(merge_batches(base, write))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _finish(query)
@@ -147,7 +166,7 @@ def rectified_normal_stream(spark: SparkSession, folder: str) -> DataFrame:
 # -- merged tables -----------------------------------------------------------
 
 def _touched_buckets(incoming: DataFrame) -> list[int]:
-    """Buckets holding keys of the batch (at most ``DEFAULT_BUCKETS``)."""
+    """Buckets holding keys of the batch (at most the bucket count)."""
     return [r._bucket for r in incoming.select("_bucket").distinct().collect()]
 
 
@@ -161,9 +180,9 @@ def _contest(stored: DataFrame, incoming: DataFrame, select_latest) -> DataFrame
 
 
 def _merge_latest(batch: DataFrame, previous: dict[int, str], batch_id: int,
-                  folder: str) -> dict[int, str]:
+                  folder: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[int, str]:
     """Merge rectified rows into the latest-version table by (tensor_id, row_id)."""
-    bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
+    bucket = bucket_of(ROW_KEY, n_buckets)
     incoming = rectify_rows(batch).select(*TENSOR_ROWS.fieldNames()).withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
     stored = read_buckets(batch.sparkSession, previous, TENSOR_ROWS, touched).withColumn("_bucket", bucket)
@@ -175,9 +194,9 @@ def relu_tensor_rows_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a rectified latest-version table of row-form tensors current by
     merging each new batch of tensor_rows files into it by (tensor_id, row_id);
     a batch rewrites only the hash buckets its keys fall in."""
-    base = stream_dir(spark, "relu_tensor_rows_upsert", folder)
+    base, n_buckets = merge_folder(spark, "relu_tensor_rows_upsert", folder)
     rows = stream_table(spark, folder, "tensor_rows")
-    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_latest)
+    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_latest, n_buckets)
     return BucketLog(spark, f"{base}/table").read(TENSOR_ROWS)
 
 
@@ -196,13 +215,13 @@ def _signed_sums(state: DataFrame, sign: int) -> DataFrame:
 
 
 def _merge_sparsity(batch: DataFrame, previous: dict[int, str], batch_id: int,
-                    folder: str) -> dict[int, str]:
+                    folder: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[int, str]:
     """Merge per-row sparsity counts of a batch into the per-row state (the
     counted rows: latest versions, repeats once) and update the per-tensor
     table by the change in the rewritten buckets.  The state holds a few
     numbers per matrix row, never the arrays."""
     spark = batch.sparkSession
-    bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
+    bucket = bucket_of(ROW_KEY, n_buckets)
     parts = sparsity_parts(F.col("values"))
     incoming = batch.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
                             *[expr.alias(name) for name, expr in parts.items()]) \
@@ -227,9 +246,9 @@ def activation_sparsity_stream(spark: SparkSession, folder: str) -> DataFrame:
     late rows count, and a rewrite replaces the counts of the version it
     supersedes.  A batch rewrites the per-row state of the hash buckets its
     keys fall in and adjusts the per-tensor counts by their change."""
-    base = stream_dir(spark, "activation_sparsity_stream", folder)
+    base, n_buckets = merge_folder(spark, "activation_sparsity_stream", folder)
     rows = stream_table(spark, folder, "tensor_rows")
-    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_sparsity)
+    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_sparsity, n_buckets)
     return BucketLog(spark, f"{base}/table").read(SPARSITY_SCHEMA, [TENSORS_BUCKET])
 
 
@@ -256,12 +275,12 @@ def _unit_counts(state: DataFrame, sign: int) -> DataFrame:
 
 
 def _merge_dead_units(batch: DataFrame, previous: dict[int, str], batch_id: int,
-                      folder: str) -> dict[int, str]:
+                      folder: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[int, str]:
     """Merge per-row element flags into the state of counted rows (latest
     versions, repeats once) and adjust the per-position counts by the change
     in the rewritten buckets."""
     spark = batch.sparkSession
-    bucket = bucket_of(ROW_KEY, DEFAULT_BUCKETS)
+    bucket = bucket_of(ROW_KEY, n_buckets)
     incoming = batch.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
                             unit_flags(F.col("values")).alias("flags")).withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
@@ -284,8 +303,8 @@ def dead_units_stream(spark: SparkSession, folder: str) -> DataFrame:
     latest version, repeats once, and a rewrite replaces the counts of the
     version it supersedes.  Per-position counts are additive, so a batch
     only adjusts them by the change in the buckets it rewrites."""
-    base = stream_dir(spark, "dead_units_stream", folder)
+    base, n_buckets = merge_folder(spark, "dead_units_stream", folder)
     rows = stream_table(spark, folder, "tensor_rows")
-    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_dead_units)
+    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_dead_units, n_buckets)
     units = BucketLog(spark, f"{base}/table").read(UNITS_SCHEMA, [UNITS_BUCKET])
     return units.where(F.col("n_positive") == 0).select("tensor_id", "pos", "n_rows")

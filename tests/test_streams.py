@@ -118,3 +118,14 @@ def test_backlog_in_one_file_batches(spark, odd, tmp_path, stream, batch):
     finally:
         spark.conf.unset("rectiflow.stream.maxFilesPerTrigger")
     assert _same(result, batch(spark, odd))
+
+
+def test_merge_with_other_bucket_count(spark, odd, tmp_path):
+    spark.conf.set("rectiflow.stream.mergeBuckets", "3")
+    try:
+        result, rerun, _ = _arrive_in_runs(odd, tmp_path, "tensor_rows", jobs.relu_tensor_rows_upsert,
+                                           spark, reverse=True)
+    finally:
+        spark.conf.unset("rectiflow.stream.mergeBuckets")
+    expected = tensor_rows.relu_tensor_rows_latest(spark, odd)
+    assert _same(result, expected) and _same(rerun, expected)
