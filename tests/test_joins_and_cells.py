@@ -141,3 +141,15 @@ def test_rows_to_cells_round_trip(spark, odd):
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
     rows.unpersist()
+
+
+def test_heat_split_semi_and_anti_joins(spark, sf001):
+    rows = read_table(spark, sf001, "tensor_rows").select("tensor_id", "row_id")
+    # made-up rows with a NULL key and a key missing from the catalog
+    extra = spark.createDataFrame([(None, 1), (12345, 2)], "tensor_id long, row_id long")
+    big = rows.unionByName(extra)
+    catalog = read_table(spark, sf001, "tensors").where(F.col("kind") == "rows").select("tensor_id")
+    for how in ("left_semi", "left_anti"):
+        split = lookup_join(big, catalog, ["tensor_id"], how, max_broadcast_bytes=0, hot_share=0.05)
+        plain = big.join(catalog, ["tensor_id"], how)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
