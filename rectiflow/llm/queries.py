@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rectiflow.llm import decontaminate, langid, licenses, mixing, neardup, search, tokens
+from rectiflow.llm import decontaminate, langid, licenses, mixing, neardup, pages, pii, repeats, search, tokens
 from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
 from rectiflow.sources.tables import table_path
@@ -59,3 +59,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license whose notice stands in a document, a row for each."""
     return licenses.find_licenses(read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_text(read(spark, folder, "pages"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in every document."""
+    return pii.personal_data_report(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of at least 50 words that stands in several documents."""
+    return repeats.repeated_passages(read(spark, folder, "documents"))
