@@ -91,3 +91,21 @@ def fingerprint(*cols: Column | str) -> list[Column]:
     """
     return [F.xxhash64(F.lit(1), *cols).alias("_fp1"),
             F.xxhash64(F.lit(2), *cols).alias("_fp2")]
+
+
+def vector_fingerprint(vector: str, *others: str) -> list[Column]:
+    """Fingerprint of an array column and scalar columns.
+
+    A hash of values alone passes over NULLs, so the array's size and the places
+    of its NULLs, and whether a scalar is NULL, are hashed too.
+    """
+    return fingerprint(vector, F.array_size(vector), F.transform(vector, lambda x: x.isNull()),
+                       *others, *[F.col(c).isNull() for c in others])
+
+
+def nested_fingerprint(nested: str) -> list[Column]:
+    """Fingerprint of an array of arrays: its values, its shape (-1 for a NULL
+    inner array) and the places of its NULLs."""
+    return fingerprint(nested, F.array_size(nested),
+                       F.transform(nested, lambda row: F.coalesce(F.array_size(row), F.lit(-1))),
+                       F.transform(nested, lambda row: F.transform(row, lambda x: x.isNull())))

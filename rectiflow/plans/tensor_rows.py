@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.audit import first_problem, read_outcome, write_split, FAILING
 from rectiflow.operators.joins import lookup_join
-from rectiflow.operators.latest import fingerprint, latest_distinct
+from rectiflow.operators.latest import latest_distinct, vector_fingerprint
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.operators.stats import batch_scaled_sums, element_counts, exact_moments
@@ -75,7 +75,7 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     Identity is checked on a 128-bit fingerprint of the columns outside the
     key and version, so the de-duplication groups by small values only.
     """
-    marked = rows.select("*", *fingerprint("values", "produced_at"))
+    marked = rows.select("*", *vector_fingerprint("values", "produced_at"))
     return latest_distinct(marked, ROW_KEY, ["_fp1", "_fp2"]).drop("_fp1", "_fp2")
 
 
@@ -113,7 +113,7 @@ FROM ({LATEST_ROWS_SQL})
 
 def _latest_row_parts(rows: DataFrame, parts: dict) -> DataFrame:
     """Per-row parts of the latest, distinct rows, reduced before the shuffle."""
-    slim = rows.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
+    slim = rows.select(*ROW_KEY, "written_at", *vector_fingerprint("values", "produced_at"),
                        *[expr.alias(name) for name, expr in parts.items()])
     return latest_distinct(slim, ROW_KEY, ["_fp1", "_fp2"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rectiflow.operators.audit import FAILING, first_problem, read_outcome, write_split
 from rectiflow.operators.joins import lookup_join
-from rectiflow.operators.latest import fingerprint
+from rectiflow.operators.latest import nested_fingerprint
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import slices_to_cells
 from rectiflow.operators.stats import count_where
@@ -66,7 +66,7 @@ def distinct_slices(slices: DataFrame, parts: dict) -> DataFrame:
     """One row per distinct (tensor_id, sample, channel, data), carrying
     per-slice ``parts`` computed before the shuffle; identity of ``data`` is
     a 128-bit fingerprint, so the arrays themselves are not shuffled."""
-    slim = slices.select("tensor_id", "sample", "channel", *fingerprint("data"),
+    slim = slices.select("tensor_id", "sample", "channel", *nested_fingerprint("data"),
                          *[expr.alias(name) for name, expr in parts.items()])
     return slim.dropDuplicates(SLICE_IDENTITY)
 

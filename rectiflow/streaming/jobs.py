@@ -21,12 +21,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rectiflow.operators.generate import draw_rows, partitions_for
-from rectiflow.operators.latest import fingerprint, latest_distinct
+from rectiflow.operators.latest import latest_distinct, vector_fingerprint
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.relu import relu
@@ -35,6 +34,7 @@ from rectiflow.plans.tensor_rows import (ROW_KEY, latest_rows, rectify_rows,
                                          sparsity_by_tensor, sparsity_parts)
 from rectiflow.schemas import TENSOR_CELLS, TENSOR_ROWS, TENSOR_SLICES
 from rectiflow.session import stream_dir
+from rectiflow.sources.outputs import read_if_written
 from rectiflow.sources.tables import stream_table
 from rectiflow.streaming.snapshots import (DEFAULT_BUCKETS, BucketLog, bucket_of, merge_batches,
                                           read_buckets, write_buckets)
@@ -84,10 +84,8 @@ def merge_into_snapshots(df: DataFrame, base: str, checkpoint: str, write_snapsh
 
 def _read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """The sink folder as a table; empty if no input file has arrived yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    written = read_if_written(spark, schema, path)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 # -- rectify as files arrive -------------------------------------------------
@@ -223,7 +221,7 @@ def _merge_sparsity(batch: DataFrame, previous: dict[int, str], batch_id: int,
     spark = batch.sparkSession
     bucket = bucket_of(ROW_KEY, n_buckets)
     parts = sparsity_parts(F.col("values"))
-    incoming = batch.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
+    incoming = batch.select(*ROW_KEY, "written_at", *vector_fingerprint("values", "produced_at"),
                             *[expr.alias(name) for name, expr in parts.items()]) \
         .withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
@@ -281,7 +279,7 @@ def _merge_dead_units(batch: DataFrame, previous: dict[int, str], batch_id: int,
     in the rewritten buckets."""
     spark = batch.sparkSession
     bucket = bucket_of(ROW_KEY, n_buckets)
-    incoming = batch.select(*ROW_KEY, "written_at", *fingerprint("values", "produced_at"),
+    incoming = batch.select(*ROW_KEY, "written_at", *vector_fingerprint("values", "produced_at"),
                             unit_flags(F.col("values")).alias("flags")).withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
     stored = read_buckets(spark, previous, FLAG_STATE_SCHEMA, touched).withColumn("_bucket", bucket)

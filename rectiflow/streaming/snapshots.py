@@ -9,8 +9,9 @@ only starts once the one before it has finished, so batch N reads the
 manifest of batch N - 1 and nothing older: the cost of a merge does not grow
 with the stream's history.  Manifests make merging safe to repeat:
 
-* a batch whose manifest exists was merged before a stop, so a replay skips
-  it;
+* a batch whose manifest is complete was merged before a stop, so a replay
+  skips it; one that a stop left unfinished doesn't count, and the replay
+  writes it again;
 * folders written without a manifest (stopped in between) are ignored, and
   the replay writes new ones;
 * nothing is overwritten or deleted, so a reader never sees a half-written
@@ -25,11 +26,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from rectiflow.sources.outputs import read_if_written
+
 MANIFEST_SCHEMA = "bucket INT, path STRING"
 DEFAULT_BUCKETS = 16
+# Row of every manifest: its one file appears whole, so a manifest without this
+# row was never finished.
+COMPLETE = -2
 
 
 def bucket_of(keys: list[str], n_buckets: int) -> Column:
@@ -50,37 +55,34 @@ class BucketLog:
 
     def folders(self, batch_id: int | None = None) -> dict[int, str] | None:
         """bucket -> folder as of ``batch_id`` (default: the newest batch);
-        None if that batch has no manifest."""
+        None if that batch has no complete manifest."""
         if batch_id is None:
             batch_id = self.newest_batch()
             if batch_id is None:
                 return None
-        try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest(batch_id)).collect()
-        except AnalysisException:
+        manifest = read_if_written(self.spark, MANIFEST_SCHEMA, self._manifest(batch_id))
+        rows = {row.bucket: row.path for row in manifest.collect()} if manifest is not None else {}
+        if COMPLETE not in rows:
             return None
-        return {row.bucket: row.path for row in rows}
+        del rows[COMPLETE]
+        return rows
 
-    def newest_batch(self, before: int | None = None) -> int | None:
-        """The newest batch with a manifest (optionally, before ``before``)."""
-        try:
-            listed = self.spark.read.parquet(self.manifests)
-        except AnalysisException:
+    def newest_batch(self) -> int | None:
+        """The newest batch with a complete manifest."""
+        listed = read_if_written(self.spark, f"{MANIFEST_SCHEMA}, batch INT", self.manifests)
+        if listed is None:
             return None
-        if before is not None:
-            listed = listed.where(F.col("batch") < before)
-        return listed.agg(F.max("batch")).first()[0]
+        return listed.where(F.col("bucket") == COMPLETE).agg(F.max("batch")).first()[0]
 
     def before(self, batch_id: int) -> dict[int, str]:
-        """The bucket -> folder map a batch starts from: the previous batch's
-        manifest, or, should that batch have left none, the newest older one."""
+        """The bucket -> folder map a batch starts from: the manifest of the
+        batch before it, without which the table's rows would be lost."""
         if batch_id <= 0:
             return {}
         previous = self.folders(batch_id - 1)
         if previous is None:
-            older = self.newest_batch(before=batch_id)
-            previous = self.folders(older) if older is not None else None
-        return previous or {}
+            raise RuntimeError(f"batch {batch_id - 1} left no complete manifest in {self.manifests}")
+        return previous
 
     def read(self, schema, buckets: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
         """The table (or some buckets of it) as of ``batch_id`` (default: now)."""
@@ -94,9 +96,10 @@ class BucketLog:
         return f"{self.base}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
 
     def commit(self, batch_id: int, folders: dict[int, str]) -> None:
-        rows = sorted(folders.items())
+        # Appending takes the place of a manifest that a stop left without rows.
+        rows = sorted([*folders.items(), (COMPLETE, "")])
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
-            .write.mode("errorifexists").parquet(self._manifest(batch_id))
+            .write.mode("append").parquet(self._manifest(batch_id))
 
 
 def merge_batches(base: str,
@@ -120,8 +123,9 @@ def merge_batches(base: str,
 
 
 def write_buckets(df: DataFrame, folder: str, buckets: list[int]) -> dict[int, str]:
-    """Write ``df`` (with a ``_bucket`` column) partitioned by bucket."""
-    df.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+    """Write ``df`` (with a ``_bucket`` column) partitioned by bucket, each
+    bucket from few tasks and so in few files."""
+    df.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
     return {b: f"{folder}/_bucket={b}" for b in buckets}
 
 

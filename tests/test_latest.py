@@ -2,7 +2,8 @@
 
 import pytest
 
-from rectiflow.operators.latest import fingerprint, hot_keys, latest_distinct, latest_distinct_by
+from rectiflow.operators.latest import (hot_keys, latest_distinct, latest_distinct_by, nested_fingerprint,
+                                        vector_fingerprint)
 from rectiflow.sources.tables import read_table
 
 
@@ -13,7 +14,7 @@ def _same(a, b):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_hot_path_equals_window_path_for_rows(spark, request, which):
     folder = request.getfixturevalue(which)
-    rows = read_table(spark, folder, "tensor_rows").select("*", *fingerprint("values", "produced_at"))
+    rows = read_table(spark, folder, "tensor_rows").select("*", *vector_fingerprint("values", "produced_at"))
     keys, identity = ["tensor_id", "row_id"], ["_fp1", "_fp2"]
     assert len(hot_keys(rows, keys, min_hot_rows=2, hot_share=0.0)) > 0
     window = latest_distinct_by(rows, keys, identity)
@@ -32,3 +33,13 @@ def test_hot_copies_and_versions(spark):
     rows = sorted((r.tensor_id, r.value if r.value is not None else -99.0, r.v) for r in got.collect())
     assert rows == [(1, -99.0, 20), (1, 2.0, 20), (1, 3.0, 20), (2, -1.0, 7)]
     assert _same(got, latest_distinct_by(df, keys, ["value"], "v"))
+
+
+def test_fingerprints_tell_nulls_and_shapes_apart(spark):
+    vectors = [[1.0, None], [1.0], [None, 1.0], None, [], [None]]
+    rows = spark.createDataFrame([(v, None) for v in vectors] + [([1.0], 5)], "v ARRAY<FLOAT>, at INT")
+    assert rows.select(*vector_fingerprint("v", "at")).distinct().count() == len(vectors) + 1
+    nested = [[[1.0, 2.0], [3.0]], [[1.0], [2.0, 3.0]], [[1.0, 2.0, 3.0]], [[1.0, 2.0], [3.0], None],
+              [[1.0, 2.0], [3.0], []], None, []]
+    rows = spark.createDataFrame([(v,) for v in nested], "v ARRAY<ARRAY<FLOAT>>")
+    assert rows.select(*nested_fingerprint("v")).distinct().count() == len(nested)

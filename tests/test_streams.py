@@ -68,6 +68,8 @@ def test_request_stream(spark, odd, tmp_path):
     assert _same(result.where(result.request_id.isin(given)), batch.where(batch.request_id.isin(given)))
     assert result.count() == batch.count()
     rect, _, _ = _arrive_in_runs(odd, tmp_path / "r", "draw_requests", jobs.rectified_normal_stream, spark)
+    rectified = draws.rectified_normal_matrix(spark, odd)
+    assert _same(rect.where(rect.request_id.isin(given)), rectified.where(rectified.request_id.isin(given)))
     assert rect.count() == batch.count()
 
 
@@ -129,3 +131,46 @@ def test_merge_with_other_bucket_count(spark, odd, tmp_path):
         spark.conf.unset("rectiflow.stream.mergeBuckets")
     expected = tensor_rows.relu_tensor_rows_latest(spark, odd)
     assert _same(result, expected) and _same(rerun, expected)
+
+
+@pytest.mark.parametrize("stream, batch", [(jobs.relu_tensor_stream, tensor_rows.relu_tensor_rows),
+                                           (jobs.relu_tensor_rows_upsert, tensor_rows.relu_tensor_rows_latest)],
+                         ids=["append", "upsert"])
+def test_streams_and_batch_jobs_read_the_same_files(spark, odd, tmp_path, stream, batch):
+    """A table stored as a folder of part files, and a file added to it later."""
+    rows = pq.read_table(f"{odd}/tensor_rows.parquet")
+    folder = tmp_path / "in"
+    (folder / "tensor_rows.parquet").mkdir(parents=True)
+    third = len(rows) // 3
+    pq.write_table(rows.slice(0, third), folder / "tensor_rows.parquet" / "part-0.parquet")
+    pq.write_table(rows.slice(third, third), folder / "tensor_rows.parquet" / "part-1.parquet")
+    first = stream(spark, str(folder))
+    assert first.count() > 0 and _same(first, batch(spark, str(folder)))
+    pq.write_table(rows.slice(2 * third), folder / "tensor_rows-1.parquet")
+    assert _same(stream(spark, str(folder)), batch(spark, odd))
+    assert _same(batch(spark, str(folder)), batch(spark, odd))
+
+
+@pytest.mark.parametrize("merge_job, schema, buckets", [
+    (jobs._merge_latest, jobs.TENSOR_ROWS, None),
+    (jobs._merge_sparsity, jobs.SPARSITY_SCHEMA, [jobs.TENSORS_BUCKET]),
+    (jobs._merge_dead_units, jobs.UNITS_SCHEMA, [jobs.UNITS_BUCKET])], ids=["upsert", "sparsity", "dead_units"])
+def test_stop_while_a_manifest_is_written(spark, odd, tmp_path, merge_job, schema, buckets):
+    """The half-written manifest is made up: what a stopped writer leaves."""
+    from rectiflow.streaming.snapshots import BucketLog, merge_batches
+    from rectiflow.sources.tables import read_table
+
+    rows = read_table(spark, odd, "tensor_rows")
+    parts = [rows.where(rows.row_id % 2 == i) for i in (0, 1)]
+    results = []
+    for stopped in (False, True):
+        base = str(tmp_path / f"table-{stopped}")
+        merge = merge_batches(base, merge_job)
+        merge(parts[0], 0)
+        if stopped:
+            (tmp_path / f"table-{stopped}" / "_manifests" / "batch=1" / "_temporary" / "0").mkdir(parents=True)
+            with pytest.raises(RuntimeError):
+                merge(parts[1], 2)
+        merge(parts[1], 1)
+        results.append(BucketLog(spark, base).read(schema, buckets))
+    assert results[0].count() > 0 and _same(*results)
