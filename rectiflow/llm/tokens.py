@@ -33,9 +33,12 @@ INDEX_SCHEMA = "doc_id BIGINT, part INT, part_start BIGINT, n_tokens BIGINT, ids
 HIT_SCHEMA = "doc_id BIGINT, token INT, position BIGINT"
 
 # Words kept with their ids by each Python worker; beyond it, it starts afresh.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
+# Marks where a text is cut; texts that have it are cut at single spaces only.
+CUT = "\x1f"
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-ADJACENT_BLANKS = re.compile(r"\s\s")
+# Where a line end, full stop or comma may share a piece with what is before it.
+UNSAFE = re.compile(r"\s\s|[\W_][.,]|^[.,]|\x1f")
 
 
 def default_tokenizer() -> str:
@@ -45,9 +48,10 @@ def default_tokenizer() -> str:
 class CachedEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, word by word.
 
-    Such a tokenizer never joins a character with a space after it, so a text
-    can be cut before every single space between two other characters; each
-    piece is encoded once and looked up afterwards.
+    Such a tokenizer never joins a character with a space after it, nor a letter
+    or digit with punctuation, so a text can be cut before single blanks, and
+    before full stops and commas that follow a letter or digit.  Each piece is
+    encoded once and looked up afterwards.
     """
 
     def __init__(self, path: str):
@@ -64,18 +68,24 @@ class CachedEncoder(dict):
     def _ids(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = self[word] = self._ids(" " + word)
+        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
         if not text:
             return b""
-        words = SINGLE_SPACE.split(text) if ADJACENT_BLANKS.search(text) else text.split(" ")
-        return self._ids(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+        if UNSAFE.search(text):
+            first, *others = SINGLE_SPACE.split(text)
+            pieces = [first, *[" " + word for word in others]]
+        else:
+            for mark in " \n.,":
+                text = text.replace(mark, CUT + mark)
+            pieces = text.split(CUT)
+        return b"".join(map(self.__getitem__, pieces))
 
 
 _encoders: dict[str, CachedEncoder] = {}
