@@ -217,7 +217,10 @@ def joined(spans: Column) -> Column:
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: base spans by kind, a digest of them, and all spans."""
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("bigint").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
+
+    counts = [count(kind) for kind in range(len(KINDS))]
     return personal_data(docs).select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
                                       joined(F.col("spans")).alias("spans"))

@@ -6,8 +6,11 @@
 2. Suffixes whose first ``LEAD`` words occur in another document go on, with the
    words around them.
 3. These are sorted by what follows, across tasks, and neighbours are compared:
-   their match is extended right, then left, and counts from ``MIN_WORDS`` on.
+   their match is extended right and left, and counts from ``MIN_WORDS`` on.
    The rows at the edges of tasks are compared in a second, small pass.
+   The longest match to the right is always with the next suffix; a longer one to
+   the left can be further off, so several neighbours are compared.  Where more
+   texts than that share a lead, a few words at a passage's ends can be missed.
 4. Overlapping matches of a document make up one passage.
 
 ``LEAD`` and ``GAP`` add up so that the first suffix kept in any repeat of
@@ -21,6 +24,7 @@ one document, and rows without an id take no part.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +40,8 @@ MIN_WORDS = 50
 GAP = 24
 LEAD = MIN_WORDS - GAP + 1
 CHOICE_WORDS = 4
+# A suffix is compared with so many before it in sorted order.
+NEIGHBOURS = 16
 ANCHOR_SCHEMA = "doc_id BIGINT, positions ARRAY<INT>, leads ARRAY<BIGINT>"
 SUFFIX_SCHEMA = "lead BIGINT, following BINARY, preceding BINARY, doc_id BIGINT, position INT"
 MATCH_SCHEMA = f"{SUFFIX_SCHEMA}, start INT, end INT"
@@ -96,26 +102,39 @@ def common_words(one: bytes, other: bytes) -> int:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches between neighbouring suffixes.  The first and the last suffix
-    also leave as they are, without a match, to be compared across tasks."""
+    """Matches between suffixes that stand near each other.  The first and the
+    last ones also leave as they are, to be compared across tasks."""
     names = ["lead", "following", "preceding", "doc_id", "position", "start", "end"]
     kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    last = None
+    # Suffixes, each with whether a match took in all the words it came with.
+    near: deque[list] = deque(maxlen=NEIGHBOURS)
+    count = 0
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds, strict=True)], names)
+
     for batch in slices(batches, 4_096):
         found = []
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if last is None:
+            count += 1
+            if count <= NEIGHBOURS:
                 found.append((*row, None, None))
-            elif last[0] == row[0] and last[3] != row[3]:
-                right, left = common_words(last[1], row[1]), common_words(last[2], row[2])
+            own = [row, False]
+            for other in reversed(near):
+                (lead, following, preceding, doc_id, at), whole = other
+                if lead != row[0]:
+                    break
+                if doc_id == row[3] or whole and own[1]:
+                    continue
+                right, left = common_words(following, row[1]), common_words(preceding, row[2])
                 if left + LEAD + right >= MIN_WORDS:
-                    found += [(None, None, None, doc_id, at, at - left, at + LEAD + right)
-                              for *_, doc_id, at in (last, row)]
-            last = row
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 7, kinds, strict=True)], names)
-    if last is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip((*last, None, None), kinds, strict=True)], names)
+                    found += [(None, None, None, i, p, p - left, p + LEAD + right) for i, p in ((doc_id, at), row[3:])]
+                    for each in (own, other):
+                        each[1] |= 2 * right == len(each[0][1]) and 2 * left == len(each[0][2])
+            near.append(own)
+        yield table(found)
+    yield table([(*row, None, None) for row, _ in list(near)[-max(0, count - NEIGHBOURS):] if count > NEIGHBOURS])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -135,7 +154,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order = ["lead", "following", "preceding", "doc_id", "position"]
     compared = read_written(spark, map_arrow(suffixes.repartitionByRange(*order).sortWithinPartitions(*order),
                                              _neighbours, MATCH_SCHEMA), f"{folder}/matches")
-    # Two rows per task that compared neighbours.
+    # A few rows per task that compared neighbours.
     edges = compared.where(F.col("end").isNull()).select(*order).coalesce(1).sortWithinPartitions(*order)
     matches = (compared.unionByName(map_arrow(edges, _neighbours, MATCH_SCHEMA)).where(F.col("end").isNotNull())
                .select("doc_id", "start", "end").distinct())

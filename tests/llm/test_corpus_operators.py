@@ -126,7 +126,8 @@ def test_mix_meets_targets(spark):
     assert sorted(mixed.collect(), key=str) == sorted(mixing.mix(docs, shard_docs=256).collect(), key=str)
 
 
-def test_pipeline_stages_take_effect(spark, folder):
+def test_pipeline_stages_take_effect(spark, sf0001):
+    folder = sf0001
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, kept = docs.columns, docs
     for name, stage in corpus_pipeline.STAGES[:3]:
