@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 PASSING = "passing"
 FAILING = "failing"
@@ -29,6 +29,6 @@ def write_split(df: DataFrame, problem: str, path: str) -> None:
 
 def read_outcome(spark: SparkSession, path: str, outcome: str, schema) -> DataFrame:
     """One side of a split written by ``write_split`` (empty if no row went there)."""
-    full = schema.add("outcome", "string")
+    full = T.StructType([*schema.fields, T.StructField("outcome", T.StringType())])
     return (spark.read.schema(full).option("basePath", path).parquet(path)
             .where(F.col("outcome") == outcome).drop("outcome"))
