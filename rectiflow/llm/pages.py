@@ -51,8 +51,8 @@ ASIDE_NAMES = {
 # Of these, the ones that an article element itself can have.
 ASIDE_ARTICLES = {"ad", "advert", "advertisement", "comment", "comments", "promo", "related", "sponsored"}
 HOST = re.compile(r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)")
-PAGE_SCHEMA = ("page_id BIGINT, url STRING, host STRING, article BIGINT, "
-               "blocks ARRAY<STRUCT<text: STRING, main: BOOLEAN, kept: BOOLEAN, subtree: BIGINT>>")
+PAGE_SCHEMA = ("page_id BIGINT, url STRING, host STRING, article BIGINT, subtrees ARRAY<BIGINT>, text STRING, "
+               "blocks ARRAY<STRUCT<text: STRING, subtree: BIGINT>>")
 
 
 def long_hash(text: str) -> int:
@@ -125,47 +125,53 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Blocks of every page, with hashes of the subtrees outside its article and
-    one of its longest block, which stands for the article."""
+    """Hashes of every page's subtrees outside its article and one of its longest
+    block, which stands for the article, with the page's text or, where the
+    site's template decides on it, the blocks that may belong to it."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_()), ("kept", pa.bool_()),
-                                   ("subtree", pa.int64())]))
+        kind = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64())]))
         for batch in slices(batches, 64):
-            hosts, articles, rows = [], [], []
+            hosts, articles, subtrees, texts, rows = [], [], [], [], []
             for url, html in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 found = HOST.match(url or "")
                 hosts.append(found[1].lower() if found else "")
                 blocks = page_blocks(html)
                 articles.append(long_hash(max((b[0] for b in blocks), key=len, default="")))
-                rows.append([{"text": text, "main": main and kept, "kept": kept,
-                              "subtree": None if main else long_hash(f"{tag}>{text}")}
-                             for text, main, kept, tag in blocks])
+                hashed = [None if main else long_hash(f"{tag}>{text}") for text, main, _, tag in blocks]
+                subtrees.append([subtree for subtree in hashed if subtree is not None])
+                article = [text for text, main, kept, _ in blocks if main and kept]
+                texts.append("\n".join(article) if article else None)
+                rows.append([] if article else [{"text": block[0], "subtree": subtree}
+                                                for block, subtree in zip(blocks, hashed, strict=True) if block[2]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(hosts), pa.array(articles, pa.int64()), pa.array(rows, kind)],
-                ["page_id", "url", "host", "article", "blocks"])
+                [batch.column(0), batch.column(1), pa.array(hosts), pa.array(articles, pa.int64()),
+                 pa.array(subtrees, pa.list_(pa.int64())), pa.array(texts, pa.string()), pa.array(rows, kind)],
+                ["page_id", "url", "host", "article", "subtrees", "text", "blocks"])
 
     return map_arrow(pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html"), work, PAGE_SCHEMA)
 
 
 def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``page_id``, ``url``, ``text`` (blocks joined by line ends) and ``n_chars``
-    of each row of ``pages`` (``page_id``, ``url``, ``html``)."""
+    of each row of ``pages`` (``page_id``, ``url``, ``html``).
+
+    Only pages without an article element are joined with their site's template.
+    """
     folder = run_dir(pages.sparkSession, "main_text")
     stored = read_written(pages.sparkSession, parsed(pages).withColumn("row", F.monotonically_increasing_id()), folder)
+    whole, open_pages = stored.where(F.col("text").isNotNull()), stored.where(F.col("text").isNull())
 
-    subtrees = (stored.select("row", "host", "article", F.explode("blocks.subtree").alias("subtree"))
-                .where(F.col("subtree").isNotNull()))
-    templates = (subtrees.groupBy("host", "subtree", "article").agg(F.count("*").alias("seen"))
+    templates = (stored.select("host", "article", F.explode("subtrees").alias("subtree"))
+                 .groupBy("host", "subtree", "article").agg(F.count("*").alias("seen"))
                  .groupBy("host", "subtree").agg(F.count("*").alias("articles"))
                  .where(F.col("articles") >= template_pages).drop("articles"))
     # A page's list is never longer than the page.
-    removed = (subtrees.join(templates, ["host", "subtree"]).groupBy("row")
-               .agg(F.collect_set("subtree").alias("removed")))
-
-    has_main = F.exists("blocks", lambda b: b["main"])
-    kept = F.filter("blocks", lambda b: b["main"] | (
-        ~F.col("has_main") & b["kept"] & ~F.coalesce(F.array_contains("removed", b["subtree"]), F.lit(False))))
-    return (stored.withColumn("has_main", has_main).join(removed, "row", "left")
-            .withColumn("text", F.array_join(F.transform(kept, lambda b: b["text"]), "\n"))
-            .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")))
+    removed = (open_pages.select("row", "host", F.explode("blocks.subtree").alias("subtree"))
+               .join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed")))
+
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["subtree"]), F.lit(False)))
+    cleaned = (open_pages.select("row", "page_id", "url", "blocks").join(removed, "row", "left")
+               .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")))
+    return (whole.select("page_id", "url", "text").unionByName(cleaned)
+            .withColumn("n_chars", F.length("text").cast("bigint")))
