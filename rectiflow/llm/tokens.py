@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -39,6 +40,11 @@ CUT = "\x1f"
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Where a line end, full stop or comma may share a piece with what is before it.
 UNSAFE = re.compile(r"\s\s|[\W_][.,]|^[.,]|\x1f")
+# Latin letters, with at most one space before them, are one word to the tokenizer.
+LATIN_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+# Byte-level vocabularies write printable Latin-1 bytes as themselves and all others, in order, from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(0x100)) - PRINTABLE))}
 
 
 def default_tokenizer() -> str:
@@ -51,7 +57,8 @@ class CachedEncoder(dict):
     Such a tokenizer never joins a character with a space after it, nor a letter
     or digit with punctuation, so a text can be cut before single blanks, and
     before full stops and commas that follow a letter or digit.  Each piece is
-    encoded once and looked up afterwards.
+    encoded once and looked up afterwards.  Words of Latin letters go straight to
+    the tokenizer's BPE model, which takes a fourth of the time.
     """
 
     def __init__(self, path: str):
@@ -62,16 +69,19 @@ class CachedEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         # The strings of special tokens are ordinary text inside a document.
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.depth = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.dtype = np.dtype("<u2" if self.depth <= 16 else "<u4")
 
-    def _ids(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
-
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        if LATIN_WORD.fullmatch(piece):
+            word = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            found = [token.id for token in self.model.tokenize(word)]
+        else:
+            found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = self[piece] = struct.pack(f"<{len(found)}{self.dtype.char}", *found)
         return ids
 
     def encode(self, text: str | None) -> bytes:
