@@ -39,12 +39,13 @@ CACHE_WORDS = 1_000_000
 CUT = "\x1f"
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Where a line end, full stop or comma may share a piece with what is before it.
-UNSAFE = re.compile(r"\s\s|[\W_][.,]|^[.,]|\x1f")
+UNSAFE = re.compile(r"[\s.,\x1f](?:(?<=\s)(?=\s)|(?<=[.,])(?<![^\W_].)|(?<=\x1f))")
 # Latin letters, with at most one space before them, are one word to the tokenizer.
 LATIN_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and all others, in order, from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_CHARACTERS = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(0x100)) - PRINTABLE))}
+OTHER = sorted(set(range(0x100)) - PRINTABLE)
+BYTE_CHARACTERS = "".join(chr(b if b in PRINTABLE else 0x100 + OTHER.index(b)) for b in range(0x100))
 
 
 def default_tokenizer() -> str:
@@ -55,10 +56,10 @@ class CachedEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, word by word.
 
     Such a tokenizer never joins a character with a space after it, nor a letter
-    or digit with punctuation, so a text can be cut before single blanks, and
-    before full stops and commas that follow a letter or digit.  Each piece is
-    encoded once and looked up afterwards.  Words of Latin letters go straight to
-    the tokenizer's BPE model, which takes a fourth of the time.
+    or digit with punctuation, so a text can be cut before single blanks, around
+    single line ends, and before full stops and commas that follow a letter or
+    digit.  Each piece is encoded once and looked up afterwards.  Words of Latin
+    letters go straight to the tokenizer's BPE model, which is much faster.
     """
 
     def __init__(self, path: str):
@@ -92,9 +93,9 @@ class CachedEncoder(dict):
             first, *others = SINGLE_SPACE.split(text)
             pieces = [first, *[" " + word for word in others]]
         else:
-            for mark in " \n.,":
+            for mark in " .,":
                 text = text.replace(mark, CUT + mark)
-            pieces = text.split(CUT)
+            pieces = text.replace("\n", CUT + "\n" + CUT).split(CUT)
         return b"".join(map(self.__getitem__, pieces))
 
 

@@ -1,5 +1,6 @@
 """Operators that compare documents: brute force over small made-up tables."""
 
+import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,16 @@ def test_pipeline_stages_take_effect(spark, sf0001):
         assert kept.columns == columns and 0 < kept.count() <= before, name
     assert kept.count() < docs.count()
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_cached_encoding_equals_the_tokenizer():
+    """Random strings made up for the test, full of blanks, marks and letters
+    that the tokenizer treats differently."""
+    parts = ["a", "b", "É", " ", "\n", ".", ",", "1", "'s", "'", "_", "-", "\t", "  ", "中", "\x1f", " ", " word",
+             "\r\n", "ª", "é", "<|endoftext|>"]
+    draw = random.Random(5)
+    encode = tokens.CachedEncoder(tokens.default_tokenizer())
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        expected = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == expected, repr(text)
