@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rectiflow.plans import draws, shared, tensor_cells, tensor_rows, tensor_slices
+from rectiflow.plans import draws, shared, tensor_cells, tensor_rows, tensor_slices, tensor_store
 from rectiflow.streaming import jobs as streams
 
 JOBS = {
@@ -10,11 +10,13 @@ JOBS = {
     for module, names in [
         (tensor_rows, ["relu_tensor_rows", "relu_row_cells", "relu_tensor_rows_latest",
                        "activation_sparsity", "activation_moments", "activation_quantiles",
-                       "dead_units", "tensor_shape_audit", "relu_tensor_by_name"]),
+                       "dead_units", "unit_last_activation",
+                       "activation_histogram", "tensor_shape_audit", "relu_tensor_by_name"]),
         (tensor_cells, ["relu_tensor_cells", "cell_sparsity", "relu_tensor_cells_latest",
                         "tensor_cell_audit", "relu_cells_to_rows"]),
         (tensor_slices, ["relu_tensor_slices", "relu_slice_cells", "slice_sparsity",
                          "dead_channels", "tensor_slice_audit"]),
+        (tensor_store, ["tensor_kind_audit", "relu_tensor_store"]),
         (draws, ["draw_request_validation", "random_normal_matrix", "rectified_normal_matrix",
                  "draw_request_seeds", "random_normal_cells", "rectified_normal_cells",
                  "draw_moments"]),

@@ -15,6 +15,7 @@ single partition before they are expanded.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import secrets
 
@@ -33,6 +34,12 @@ def new_salt() -> int:
     return secrets.randbits(63)
 
 
+def fixed_salt(place: str) -> int:
+    """The salt that belongs to a folder: whoever serves its requests again
+    chooses the same seeds for them."""
+    return int(hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:15], 16)
+
+
 def partitions_for(spark: SparkSession, total_cells: int,
                    cells_per_partition: int = CELLS_PER_PARTITION) -> int:
     by_size = math.ceil(max(total_cells, 0) / cells_per_partition)

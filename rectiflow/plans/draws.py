@@ -2,8 +2,8 @@
 
 A request asks for an ``n_rows`` x ``n_cols`` matrix drawn from ``seed``.  It
 is valid when both sizes are non-NULL and at least 0; others are set aside
-with a reason.  A NULL seed is replaced by one derived from a salt picked
-once per run and the request id.  The matrix job writes three tables side by
+with a reason.  A NULL seed is replaced by one derived from the requests'
+folder and the request id, so every job and every rerun chooses the same.  The matrix job writes three tables side by
 side: rejected requests, the seed used per request (so any matrix can be
 drawn again), and the matrices - drawn from the written seed table, so the
 recorded seeds are exactly the ones used.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rectiflow.functions.draws import chosen_seed
 from rectiflow.operators.audit import first_problem
-from rectiflow.operators.generate import (draw_cells, draw_rows, new_salt, partitions_for,
+from rectiflow.operators.generate import (draw_cells, draw_rows, fixed_salt, partitions_for,
                                           total_cells)
 from rectiflow.operators.stats import exact_moments, scaled_sums
 from rectiflow.session import run_dir, ship_package
@@ -82,8 +82,7 @@ class DrawOutputs:
     matrices: str
 
 
-def draw_matrices(spark: SparkSession, requests: DataFrame, out: str, rectify: bool,
-                  salt: int | None = None) -> DrawOutputs:
+def draw_matrices(spark: SparkSession, requests: DataFrame, out: str, rectify: bool, salt: int) -> DrawOutputs:
     """Set aside invalid requests, record seeds, write the matrices.
 
     Matrices come from the written seed table: a retried or recomputed task
@@ -91,8 +90,7 @@ def draw_matrices(spark: SparkSession, requests: DataFrame, out: str, rectify: b
     """
     outputs = DrawOutputs(f"{out}/rejected", f"{out}/seeds", f"{out}/matrices")
     write_table(rejected_requests(requests), outputs.rejected)
-    seeds = read_written(spark, seeded_requests(requests, new_salt() if salt is None else salt),
-                         outputs.seeds)
+    seeds = read_written(spark, seeded_requests(requests, salt), outputs.seeds)
     n_partitions = partitions_for(spark, total_cells(seeds))
     write_table(draw_rows(seeds, n_partitions, rectify=rectify), outputs.matrices)
     return outputs
@@ -100,7 +98,7 @@ def draw_matrices(spark: SparkSession, requests: DataFrame, out: str, rectify: b
 
 def _matrix_job(spark: SparkSession, folder: str, job: str, rectify: bool) -> DrawOutputs:
     requests = read_table(spark, folder, "draw_requests")
-    return draw_matrices(spark, requests, run_dir(spark, job), rectify)
+    return draw_matrices(spark, requests, run_dir(spark, job), rectify, fixed_salt(folder))
 
 
 def _read_matrices(spark: SparkSession, outputs: DrawOutputs) -> DataFrame:
@@ -131,7 +129,7 @@ def draw_request_seeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cells(spark: SparkSession, folder: str, rectify: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     requests = read_table(spark, folder, "draw_requests")
-    seeds = seeded_requests(requests, new_salt())
+    seeds = seeded_requests(requests, fixed_salt(folder))
     n_partitions = partitions_for(spark, total_cells(seeds))
     return draw_cells(seeds, n_partitions, rectify=rectify, keep=keep)
 

@@ -18,7 +18,7 @@ from rectiflow.operators.joins import lookup_join
 from rectiflow.operators.latest import latest_distinct, vector_fingerprint
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
-from rectiflow.operators.stats import batch_scaled_sums, element_counts, exact_moments
+from rectiflow.operators.stats import batch_scaled_sums, element_counts, exact_moments, is_finite, unit_flags
 from rectiflow.schemas import TENSOR_ROWS
 from rectiflow.session import run_dir, ship_package
 from rectiflow.sources.outputs import read_written
@@ -212,13 +212,15 @@ def activation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_units(spark: SparkSession, folder: str) -> DataFrame:
     """Positions of row-form tensors whose rectified output is 0 in every
-    latest row that observes them (element present and not NaN)."""
-    rows = read_table(spark, folder, "tensor_rows")
-    cells = rows_to_cells(latest_rows(rows), "values", ["tensor_id"])
-    observed = cells.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    latest row that observes them (element present and not NaN).
+
+    Rows are reduced to a byte per element before they are shuffled.
+    """
+    rows = _latest_row_parts(read_table(spark, folder, "tensor_rows"), {"flags": unit_flags(F.col("values"))})
+    observed = rows_to_cells(rows, "flags", ["tensor_id"], value="flag").where(F.col("flag") > 0)
     return (observed.groupBy("tensor_id", "pos")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("value").alias("_top"))
-            .where(F.col("_top") <= F.lit(0).cast("float"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("flag").alias("_top"))
+            .where(F.col("_top") == 1)
             .select("tensor_id", "pos", "n_rows"))
 
 
@@ -234,6 +236,74 @@ HAVING max(x) <= 0
 """
 
 
+def unit_last_activation(spark: SparkSession, folder: str) -> DataFrame:
+    """For every position of a row-form tensor that was ever above 0 in a latest
+    row: when it last was, and how many matrix rows have observed it since.
+
+    Rows tied at the latest time count as one matrix row.  The per-position
+    times are written once, then read to find the last activation and again to
+    count what came after it.
+    """
+    rows = (read_table(spark, folder, "tensor_rows")
+            .select(*ROW_KEY, "written_at", "produced_at", unit_flags(F.col("values")).alias("flags"),
+                    *vector_fingerprint("values", "produced_at")))
+    latest = latest_distinct(rows, ROW_KEY, ["_fp1", "_fp2"])
+    cells = rows_to_cells(latest, "flags", [*ROW_KEY, "produced_at"], value="flag").where(F.col("flag") > 0)
+    observed = cells.groupBy(*ROW_KEY, "pos").agg(
+        F.max("produced_at").alias("observed_at"),
+        F.max(F.when(F.col("flag") == 2, F.col("produced_at"))).alias("active_at"))
+    observed = read_written(spark, observed, run_dir(spark, "unit_last_activation"))
+    units = (observed.groupBy("tensor_id", "pos")
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("active_at").alias("active_rows"),
+                  F.max("active_at").alias("last_active_at"))
+             .where(F.col("active_rows") > 0))
+    silent = (lookup_join(observed.select("tensor_id", "pos", "observed_at"),
+                          units.select("tensor_id", "pos", "last_active_at"), ["tensor_id", "pos"], "inner")
+              .where(F.col("observed_at") > F.col("last_active_at"))
+              .groupBy("tensor_id", "pos").agg(F.count(F.lit(1)).alias("silent_rows")))
+    return (units.join(silent, ["tensor_id", "pos"], "left")
+            .select("tensor_id", "pos", "n_rows", "active_rows", "last_active_at",
+                    F.coalesce("silent_rows", F.lit(0)).cast("bigint").alias("silent_rows")))
+
+
+UNIT_LAST_ACTIVATION_SQL = f"""
+WITH cells AS (
+  SELECT tensor_id, row_id, produced_at, (generate_subscripts("values", 1) - 1)::INT AS pos, unnest("values") AS x
+  FROM ({LATEST_ROWS_SQL})
+), observed AS (
+  SELECT *, max(produced_at) FILTER (WHERE x > 0) OVER (PARTITION BY tensor_id, pos) AS last_active_at
+  FROM cells WHERE x IS NOT NULL AND NOT isnan(x)
+)
+SELECT tensor_id, pos, count(DISTINCT row_id) AS n_rows, count(DISTINCT row_id) FILTER (WHERE x > 0) AS active_rows,
+       last_active_at, count(DISTINCT row_id) FILTER (WHERE produced_at > last_active_at) AS silent_rows
+FROM observed WHERE last_active_at IS NOT NULL
+GROUP BY tensor_id, pos, last_active_at
+"""
+
+
+BIN_WIDTH = 0.25
+# From here on every FLOAT is a multiple of the bin width.
+WHOLE_BINS_FROM = 2.0 ** 22
+
+
+def activation_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row-form tensor: how many finite elements of its latest rows, as
+    stored, fall into each bin of width 0.25; empty bins are absent."""
+    latest = latest_rows(read_table(spark, folder, "tensor_rows"))
+    values = rows_to_cells(latest, "values", ["tensor_id"]).where(is_finite(F.col("value")))
+    x = F.col("value").cast("double")
+    start = F.when(F.abs(x) >= WHOLE_BINS_FROM, x).otherwise(F.floor(x / BIN_WIDTH) * F.lit(BIN_WIDTH))
+    return (values.groupBy("tensor_id", start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_values")))
+
+
+ACTIVATION_HISTOGRAM_SQL = f"""
+SELECT tensor_id, floor(x::DOUBLE * 4) / 4 + 0.0 AS bin_start, count(*) AS n_values
+FROM (SELECT tensor_id, unnest("values") AS x FROM ({LATEST_ROWS_SQL}))
+WHERE isfinite(x)
+GROUP BY ALL
+"""
+
+
 # -- catalog checks ----------------------------------------------------------
 
 def catalog_widths(spark: SparkSession, folder: str) -> DataFrame:

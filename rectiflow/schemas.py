@@ -52,6 +52,14 @@ DRAW_REQUESTS = T.StructType([
     T.StructField("requested_by", T.StringType()),
 ])
 
+TENSOR_DECLARATIONS = T.StructType([
+    T.StructField("declaration_id", T.LongType()),
+    T.StructField("tensor_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("declared_at", T.TimestampType()),
+    T.StructField("declared_by", T.StringType()),
+])
+
 EMBEDDINGS = T.StructType([
     T.StructField("vec_id", T.LongType()),
     T.StructField("embedding", FLOAT_ARRAY),
@@ -72,6 +80,7 @@ TABLES = {
     "tensor_slices": TENSOR_SLICES,
     "tensor_cells": TENSOR_CELLS,
     "draw_requests": DRAW_REQUESTS,
+    "tensor_declarations": TENSOR_DECLARATIONS,
     "embeddings": EMBEDDINGS,
     "customer": CUSTOMER,
 }

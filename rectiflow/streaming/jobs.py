@@ -19,16 +19,15 @@ Each function returns the job's current result read back as a batch table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rectiflow.operators.generate import draw_rows, partitions_for
+from rectiflow.operators.generate import draw_rows, fixed_salt, partitions_for
 from rectiflow.operators.latest import latest_distinct, vector_fingerprint
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.relu import relu
+from rectiflow.operators.stats import unit_flags
 from rectiflow.plans.draws import rejected_requests, seeded_requests
 from rectiflow.plans.tensor_rows import (ROW_KEY, latest_rows, rectify_rows,
                                          sparsity_by_tensor, sparsity_parts)
@@ -128,15 +127,9 @@ def relu_embeddings_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- generation requests -----------------------------------------------------
 
-def stream_salt(base: str) -> int:
-    """The salt for NULL seeds of one stream: fixed by the stream's folder,
-    so a restart chooses the same seed for a request as before."""
-    return int(hashlib.sha1(base.encode()).hexdigest()[:15], 16)
-
-
 def _serve_requests(spark: SparkSession, folder: str, job: str, rectify: bool) -> DataFrame:
     base = stream_dir(spark, job, folder)
-    salt = stream_salt(base)
+    salt = fixed_salt(base)
     requests = stream_table(spark, folder, "draw_requests")
     append_to_folder(rejected_requests(requests), f"{base}/rejected", f"{base}/_checkpoint/rejected")
     append_to_folder(seeded_requests(requests, salt), f"{base}/seeds", f"{base}/_checkpoint/seeds")
@@ -256,13 +249,6 @@ FLAG_STATE_SCHEMA = ("tensor_id BIGINT, row_id BIGINT, written_at TIMESTAMP, _fp
                      "flags ARRAY<TINYINT>")
 
 
-def unit_flags(values) -> F.Column:
-    """One byte per element: 0 unobserved (NULL or NaN), 1 at or below 0,
-    2 above 0 - all a dead-unit count needs, at a quarter of the size."""
-    return F.transform(values, lambda x: F.when(x.isNull() | F.isnan(x), 0)
-                       .when(x > F.lit(0).cast("float"), 2).otherwise(1).cast("tinyint"))
-
-
 def _unit_counts(state: DataFrame, sign: int) -> DataFrame:
     """Per (tensor_id, pos): counted rows observing the position and how many
     of those elements are above 0, times ``sign``."""

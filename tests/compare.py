@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import duckdb
 import numpy as np
 
-TABLES = ["tensors", "tensor_rows", "tensor_slices", "tensor_cells", "draw_requests",
+TABLES = ["tensors", "tensor_rows", "tensor_slices", "tensor_cells", "draw_requests", "tensor_declarations",
           "embeddings", "customer"]
 
 

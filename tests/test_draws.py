@@ -105,10 +105,12 @@ def test_seed_table_reproduces_matrix(spark, sf001):
         if r.seed is not None:
             assert s.seed == r.seed
         assert s.n_cells == r.n_rows * r.n_cols
-    chosen = [s for s in seeds if not s.seed_given][0]
+    assert {tuple(s) for s in draws.draw_request_seeds(spark, sf001).collect()} == {tuple(s) for s in seeds}
+    chosen = [s for s in seeds if not s.seed_given and s.n_cells][0]
     r = reqs[chosen.request_id]
     again = random_normal(spark, r.n_rows, r.n_cols, seed=chosen.seed).collect()
-    assert len(again) == r.n_rows
+    drawn = draws.random_normal_matrix(spark, sf001).where(F.col("request_id") == chosen.request_id).collect()
+    assert {a.row_id: a["values"] for a in again} == {d.row_id: d["values"] for d in drawn}
 
 
 def test_cells_equal_matrix_for_given_seeds(spark, sf001):
@@ -132,6 +134,9 @@ def test_validation_and_moments(spark, odd):
         if n >= 1000:
             assert abs(m.mean) <= 6 / math.sqrt(n) and abs(m.variance - 1) <= 6 * math.sqrt(2 / n)
             assert abs(m.zero_share - 0.5) <= 3 / math.sqrt(n)
+            # A rectified standard normal has mean 1/sqrt(2 pi) and variance 1/2 - 1/(2 pi).
+            assert abs(m.relu_mean - 1 / math.sqrt(2 * math.pi)) <= 6 / math.sqrt(n)
+            assert abs(m.relu_variance - 0.5 + 1 / (2 * math.pi)) <= 8 / math.sqrt(n)
 
 
 def test_like_embeddings_shape(spark, sf0001):
@@ -173,6 +178,6 @@ def test_rectified_cells_are_relu_of_cells(spark, sf001):
 def test_job_registry_runs_from_command_line(spark, sf0001, capsys):
     from rectiflow.__main__ import main
     from rectiflow.jobs import JOBS
-    assert len(JOBS) == 39
+    assert len(JOBS) == 43
     main(["relu_account_balance", sf0001])
     assert "c_custkey" in capsys.readouterr().out

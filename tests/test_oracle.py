@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from rectiflow.plans import draws, shared, tensor_cells, tensor_rows, tensor_slices
+from rectiflow.plans import draws, shared, tensor_cells, tensor_rows, tensor_slices, tensor_store
 
 EXACT = [
     (tensor_rows.relu_tensor_rows, tensor_rows.RELU_TENSOR_ROWS_SQL),
@@ -11,6 +11,10 @@ EXACT = [
     (tensor_rows.relu_tensor_rows_latest, tensor_rows.RELU_TENSOR_ROWS_LATEST_SQL),
     (tensor_rows.activation_sparsity, tensor_rows.ACTIVATION_SPARSITY_SQL),
     (tensor_rows.dead_units, tensor_rows.DEAD_UNITS_SQL),
+    (tensor_rows.unit_last_activation, tensor_rows.UNIT_LAST_ACTIVATION_SQL),
+    (tensor_rows.activation_histogram, tensor_rows.ACTIVATION_HISTOGRAM_SQL),
+    (tensor_store.tensor_kind_audit, tensor_store.TENSOR_KIND_AUDIT_SQL),
+    (tensor_store.relu_tensor_store, tensor_store.RELU_TENSOR_STORE_SQL),
     (tensor_rows.tensor_shape_audit, tensor_rows.TENSOR_SHAPE_AUDIT_SQL),
     (tensor_cells.relu_tensor_cells, tensor_cells.RELU_TENSOR_CELLS_SQL),
     (tensor_cells.cell_sparsity, tensor_cells.CELL_SPARSITY_SQL),
