@@ -1,12 +1,13 @@
 """Operators that compare documents: brute force over small made-up tables."""
 
 import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rectiflow.llm import mixing, neardup, repeats, search, sketch
+from rectiflow.llm import mixing, neardup, repeats, search, sketch, tokens
 
 WORDS = [f"w{i}" for i in range(3_000)]
 
