@@ -23,9 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates."""
-    kept = neardup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the least id of every group of near-duplicates.
+
+    Documents without an id stay, and so do all rows of an id that is kept.
+    """
+    found = neardup.near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return docs.join(found.where(~F.col("kept")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
-    A document comes as often as the mix takes its words, rounded.
+    A document comes as often as the mix takes its words, rounded.  Documents
+    without a word or an id have no place in the mix.
     """
     size = mixing.word_count(F.col("text"))
     sized = read_written(spark, docs.select("doc_id", "source", size.alias("size")), run_dir(spark, "mix_sources"))
