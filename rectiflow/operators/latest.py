@@ -16,6 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from rectiflow.operators.joins import broadcast_limit, measured_bytes
+
 
 def latest_distinct_by(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
                        version: str = "written_at") -> DataFrame:
@@ -37,29 +39,32 @@ def latest_distinct_by(df: DataFrame, keys: Sequence[str], identity: Sequence[st
             .where(keep).drop("_newest", "_previous"))
 
 
-MIN_HOT_ROWS = 100_000
-HOT_SHARE = 1e-4
+HOT_ROWS = 100_000
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS,
-             hot_share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``max(min_hot_rows, hot_share * rows)`` rows.
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> list:
+    """Keys holding at least ``hot_rows`` rows: at most one in ``hot_rows``
+    of the table's rows.
 
-    Reads only the key columns, and nothing beyond a row count when the
-    table is smaller than the threshold.  At most ``1 / hot_share`` keys can
-    pass, so the list is small enough to broadcast whatever the data size.
+    Rows are counted by hash bucket first, with enough buckets that one holds a
+    quarter of ``hot_rows`` on average.  Each task adds up its own rows, so few
+    numbers are shuffled, and only keys in buckets that reach ``hot_rows`` are
+    counted one by one.  Tables below ``hot_rows`` take no more than a row count.
     """
     total = df.count()
-    threshold = max(min_hot_rows, int(total * hot_share), 1)
-    if total < threshold:
+    if total < hot_rows:
+        return []
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(4 * total // hot_rows))
+    counts = df.groupBy(bucket.alias("bucket")).count().where(F.col("count") >= hot_rows)
+    full = [row.bucket for row in counts.collect()]
+    if not full:
         return []
-    counts = df.groupBy(*keys).count()
-    return counts.where(F.col("count") >= threshold).drop("count").collect()
+    return (df.where(bucket.isin(full)).groupBy(*keys).count()
+            .where(F.col("count") >= hot_rows).drop("count").collect())
 
 
 def latest_distinct(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
-                    version: str = "written_at", min_hot_rows: int = MIN_HOT_ROWS,
-                    hot_share: float = HOT_SHARE) -> DataFrame:
+                    version: str = "written_at", hot_rows: int = HOT_ROWS) -> DataFrame:
     """Latest rows per key, rows with equal ``identity`` kept once, safe when
     one key (or one row copied many times) holds a large share of the data.
 
@@ -67,17 +72,24 @@ def latest_distinct(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
     ordered window.  Hot keys (see ``hot_keys``) never meet in one task:
     their copies collapse map-side in a de-duplication shuffled on the key,
     version and identity together, and the newest version per hot key - one
-    row each - is broadcast back to filter them.
+    row each - filters them.  The list of hot keys is broadcast if it is within
+    the session's limit; beyond it, Spark's skew join splits the hot keys.
     """
     keys, identity = list(keys), list(identity)
-    hot = hot_keys(df, keys, min_hot_rows, hot_share)
+    hot = hot_keys(df, keys, hot_rows)
     if not hot:
         return latest_distinct_by(df, keys, identity, version)
-    hot_table = F.broadcast(df.sparkSession.createDataFrame(hot, schema=df.select(*keys).schema))
-    cold = latest_distinct_by(df.join(hot_table, keys, "left_anti"), keys, identity, version)
-    hot_rows = df.join(hot_table, keys, "left_semi").dropDuplicates([*keys, version, *identity])
-    newest = hot_rows.groupBy(*keys).agg(F.max(version).alias("_newest"))
-    hot_latest = (hot_rows.join(F.broadcast(newest), keys)
+    hot_table = df.sparkSession.createDataFrame(hot, schema=df.select(*keys).schema)
+    # The newest versions take a row for each hot key too, one column wider.
+    small = 2 * measured_bytes(hot_table) <= broadcast_limit(df)
+
+    def sized(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if small else table
+
+    cold = latest_distinct_by(df.join(sized(hot_table), keys, "left_anti"), keys, identity, version)
+    hot_rows_once = df.join(sized(hot_table), keys, "left_semi").dropDuplicates([*keys, version, *identity])
+    newest = hot_rows_once.groupBy(*keys).agg(F.max(version).alias("_newest"))
+    hot_latest = (hot_rows_once.join(sized(newest), keys)
                   .where(F.col(version) == F.col("_newest")).drop("_newest"))
     return cold.unionByName(hot_latest.select(*df.columns))
 

@@ -161,15 +161,6 @@ def _touched_buckets(incoming: DataFrame) -> list[int]:
     return [r._bucket for r in incoming.select("_bucket").distinct().collect()]
 
 
-def _contest(stored: DataFrame, incoming: DataFrame, select_latest) -> DataFrame:
-    """Stored rows of keys the batch does not touch, plus the latest of stored
-    and incoming rows for keys it does (older versions never win)."""
-    touched = incoming.select(*ROW_KEY).distinct()
-    kept = stored.join(touched, ROW_KEY, "left_anti")
-    contested = stored.join(touched, ROW_KEY, "left_semi").unionByName(incoming)
-    return kept.unionByName(select_latest(contested))
-
-
 def _merge_latest(batch: DataFrame, previous: dict[int, str], batch_id: int,
                   folder: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[int, str]:
     """Merge rectified rows into the latest-version table by (tensor_id, row_id)."""
@@ -177,7 +168,7 @@ def _merge_latest(batch: DataFrame, previous: dict[int, str], batch_id: int,
     incoming = rectify_rows(batch).select(*TENSOR_ROWS.fieldNames()).withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
     stored = read_buckets(batch.sparkSession, previous, TENSOR_ROWS, touched).withColumn("_bucket", bucket)
-    merged = _contest(stored, incoming, latest_rows)
+    merged = latest_rows(stored.unionByName(incoming))
     return write_buckets(merged, folder, touched)
 
 
@@ -219,7 +210,7 @@ def _merge_sparsity(batch: DataFrame, previous: dict[int, str], batch_id: int,
         .withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
     stored = read_buckets(spark, previous, STATE_SCHEMA, touched).withColumn("_bucket", bucket)
-    state = _contest(stored, incoming, lambda d: latest_distinct(d, ROW_KEY, ["_fp1", "_fp2"]))
+    state = latest_distinct(stored.unionByName(incoming), ROW_KEY, ["_fp1", "_fp2"])
     written = write_buckets(state, f"{folder}/state", touched)
     new_state = spark.read.schema(STATE_SCHEMA).parquet(*written.values())
     old_tensors = read_buckets(spark, previous, SPARSITY_SCHEMA, [TENSORS_BUCKET]) \
@@ -269,7 +260,7 @@ def _merge_dead_units(batch: DataFrame, previous: dict[int, str], batch_id: int,
                             unit_flags(F.col("values")).alias("flags")).withColumn("_bucket", bucket)
     touched = _touched_buckets(incoming)
     stored = read_buckets(spark, previous, FLAG_STATE_SCHEMA, touched).withColumn("_bucket", bucket)
-    state = _contest(stored, incoming, lambda d: latest_distinct(d, ROW_KEY, ["_fp1", "_fp2"]))
+    state = latest_distinct(stored.unionByName(incoming), ROW_KEY, ["_fp1", "_fp2"])
     written = write_buckets(state, f"{folder}/state", touched)
     new_state = spark.read.schema(FLAG_STATE_SCHEMA).parquet(*written.values())
     old_units = read_buckets(spark, previous, UNITS_SCHEMA, [UNITS_BUCKET])

@@ -16,9 +16,9 @@ def test_hot_path_equals_window_path_for_rows(spark, request, which):
     folder = request.getfixturevalue(which)
     rows = read_table(spark, folder, "tensor_rows").select("*", *vector_fingerprint("values", "produced_at"))
     keys, identity = ["tensor_id", "row_id"], ["_fp1", "_fp2"]
-    assert len(hot_keys(rows, keys, min_hot_rows=2, hot_share=0.0)) > 0
+    assert len(hot_keys(rows, keys, hot_rows=2)) > 0
     window = latest_distinct_by(rows, keys, identity)
-    split = latest_distinct(rows, keys, identity, min_hot_rows=2, hot_share=0.0)
+    split = latest_distinct(rows, keys, identity, hot_rows=2)
     assert _same(window, split)
 
 
@@ -29,12 +29,32 @@ def test_hot_copies_and_versions(spark):
     cold = [(2, 0, 1, -1.0, 7), (2, 0, 1, -1.0, 7), (2, 0, 1, 4.0, 3)]
     df = spark.createDataFrame(hot + cold, "tensor_id long, row_id long, pos int, value float, v int")
     keys = ["tensor_id", "row_id", "pos"]
-    got = latest_distinct(df, keys, ["value"], "v", min_hot_rows=10, hot_share=0.0)
+    got = latest_distinct(df, keys, ["value"], "v", hot_rows=10)
     rows = sorted((r.tensor_id, r.value if r.value is not None else -99.0, r.v) for r in got.collect())
     assert rows == [(1, -99.0, 20), (1, 2.0, 20), (1, 3.0, 20), (2, -1.0, 7)]
     assert _same(got, latest_distinct_by(df, keys, ["value"], "v"))
 
 
+def test_hot_keys_are_those_with_enough_rows(spark):
+    # made-up keys: key k has k rows
+    df = spark.range(60).selectExpr("id AS k", "explode(sequence(0, id)) AS n").where("n > 0")
+    for hot_rows in (1, 20, 59, 60, 5_000):
+        assert sorted(r.k for r in hot_keys(df, ["k"], hot_rows)) == list(range(hot_rows, 60))
+
+
+def test_long_hot_lists_are_not_broadcast(spark):
+    df = spark.range(3_000).selectExpr("id % 500 AS k", "id % 3 AS x", "id % 7 AS written_at")
+    expected = latest_distinct_by(df, ["k"], ["x"])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        found = latest_distinct(df, ["k"], ["x"], hot_rows=5)
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert _same(found, expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_fingerprints_tell_nulls_and_shapes_apart(spark):
     vectors = [[1.0, None], [1.0], [None, 1.0], None, [], [None]]
     rows = spark.createDataFrame([(v, None) for v in vectors] + [([1.0], 5)], "v ARRAY<FLOAT>, at INT")
