@@ -139,6 +139,15 @@ def test_pipeline_stages_take_effect(spark, sf0001):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
+def test_near_duplicate_stage_keeps_documents_without_an_id(spark):
+    # made-up documents: 1 and 2 are copies, 5 stands for two different texts
+    copied, other = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(40))
+    rows = [(1, copied), (2, copied), (None, copied), (3, None), (5, other), (5, copied)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, docs.where("doc_id IS NULL OR doc_id != 2").collect()))
+
+
 def test_cached_encoding_equals_the_tokenizer():
     """Random strings made up for the test, full of blanks, marks and letters
     that the tokenizer treats differently."""
