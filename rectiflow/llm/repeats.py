@@ -1,21 +1,21 @@
-"""Passages that repeat across documents, by a sparse suffix array.
-
-1. Of all suffixes of a text (one per word), those at minimisers are kept: words
-   whose following four have the least hash of ``GAP`` neighbours.  The choice
-   depends on the words alone, so copies of a passage keep the same suffixes.
-2. Suffixes whose first ``LEAD`` words occur in another document go on, with the
-   words around them.
-3. These are sorted by what follows, across tasks, and neighbours are compared:
-   their match is extended right and left, and counts from ``MIN_WORDS`` on.
-   The rows at the edges of tasks are compared in a second, small pass.
-   The longest match to the right is always with the next suffix; a longer one to
-   the left can be further off, so several neighbours are compared.  Where more
-   texts than that share a lead, a few words at a passage's ends can be missed.
-4. Overlapping matches of a document make up one passage.
-
-``LEAD`` and ``GAP`` add up so that the first suffix kept in any repeat of
-``MIN_WORDS`` words passes step 2.  Sorting spreads a passage that a large share
-of the documents has over many tasks.
+"""Passages that repeat across documents, by hashes of whole word windows.
+
+A passage repeats where every window of ``MIN_WORDS`` words in it stands in
+another document, so each window is looked up, in two steps:
+
+1. Each window chooses a minimiser: of its first ``GAP`` words, the one that has
+   the least hash together with the following three.  The choice depends on the
+   window's words alone, so equal windows choose the same words.  Only windows
+   whose minimiser's next ``LEAD`` words occur in another document go on.
+2. The windows that share a minimiser form a span.  Equal spans are brought
+   together first, then the equal windows of different spans.  The least and the
+   greatest ``doc_id`` of a window show whether another document has it.
+3. Windows of one document only are taken out of its spans, and what is left and
+   overlaps makes up one passage.
+
+Groups are summed up before they are dealt out, and windows are taken out by
+document, so a passage that a large share of the documents has never gathers in
+one task.
 
 Words are runs of characters other than space and tab to carriage return, A-Z in
 lower case.  Null and short texts have no passages.  Rows with equal ids count as
@@ -24,7 +24,6 @@ one document, and rows without an id take no part.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,23 +37,21 @@ from rectiflow.sources.outputs import read_written
 
 MIN_WORDS = 50
 GAP = 24
+# The words from a minimiser on that surely lie in the window that chose it.
 LEAD = MIN_WORDS - GAP + 1
 CHOICE_WORDS = 4
-# A suffix is compared with so many before it in sorted order.
-NEIGHBOURS = 16
 ANCHOR_SCHEMA = "doc_id BIGINT, positions ARRAY<INT>, leads ARRAY<BIGINT>"
-SUFFIX_SCHEMA = "lead BIGINT, following BINARY, preceding BINARY, doc_id BIGINT, position INT"
-MATCH_SCHEMA = f"{SUFFIX_SCHEMA}, start INT, end INT"
+SPAN_SCHEMA = "doc_id BIGINT, lead BIGINT, start INT, windows ARRAY<BIGINT>"
 
 
-def anchors(hashes: np.ndarray) -> np.ndarray:
-    """Positions of the minimisers that have ``LEAD`` words from there on."""
+def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the minimisers, and the first window that chose each; the
+    windows up to the next one's first chose it too."""
     if len(hashes) < MIN_WORDS:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     order = rolling(hashes, CHOICE_WORDS)
-    windows = np.lib.stride_tricks.sliding_window_view(order, GAP)
-    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return chosen[chosen <= len(hashes) - LEAD]
+    choices = np.lib.stride_tricks.sliding_window_view(order, GAP)[:len(hashes) - MIN_WORDS + 1].argmin(axis=1)
+    return np.unique(choices + np.arange(len(choices)), return_index=True)
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +59,7 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         positions, leads = [], []
         for text in batch.column(1).to_pylist():
             hashes = hash_words(ascii_words(text))
-            at = anchors(hashes)
+            at, _ = anchors(hashes)
             positions.append(at.astype(np.int32))
             leads.append(rolling(hashes, LEAD)[at].view(np.int64) if len(at) else at)
         yield pa.RecordBatch.from_arrays(
@@ -70,71 +67,29 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "positions", "leads"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around each wanted position, two bytes of hash for each."""
-    names = ["lead", "following", "preceding", "doc_id", "position"]
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the windows that chose each wanted minimiser."""
     for batch in slices(batches, 32):
-        rows = [[], [], [], [], []]
+        ids, leads, starts, sizes, windows = [], [], [], [], []
         for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             hashes = hash_words(ascii_words(text))
-            if len(hashes) < LEAD:
+            at, first = anchors(hashes)
+            # Of rows that share an id, another may be meant.
+            chosen = np.isin(at, wanted)
+            if not chosen.any():
                 continue
-            leads = rolling(hashes, LEAD).view(np.int64)
-            short = (hashes >> np.uint64(48)).astype(">u2")
-            for at in wanted:
-                # Of rows that share an id, another may be meant.
-                if at < len(leads):
-                    rows[0].append(int(leads[at]))
-                    rows[1].append(short[at + LEAD:at + LEAD + GAP].tobytes())
-                    rows[2].append(short[max(0, at - GAP):at][::-1].tobytes())
-                    rows[3].append(doc_id)
-                    rows[4].append(at)
-        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32()]
-        yield pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds, strict=True)], names)
-
-
-def common_words(one: bytes, other: bytes) -> int:
-    """How many two-byte words two contexts share from their start."""
-    size = min(len(one), len(other))
-    if one[:size] == other[:size]:
-        return size // 2
-    return next(i for i in range(size) if one[i] != other[i]) // 2
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches between suffixes that stand near each other.  The first and the
-    last ones also leave as they are, to be compared across tasks."""
-    names = ["lead", "following", "preceding", "doc_id", "position", "start", "end"]
-    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    # Suffixes, each with whether a match took in all the words it came with.
-    near: deque[list] = deque(maxlen=NEIGHBOURS)
-    count = 0
-
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds, strict=True)], names)
-
-    for batch in slices(batches, 4_096):
-        found = []
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            count += 1
-            if count <= NEIGHBOURS:
-                found.append((*row, None, None))
-            own = [row, False]
-            for other in reversed(near):
-                (lead, following, preceding, doc_id, at), whole = other
-                if lead != row[0]:
-                    break
-                if doc_id == row[3] or whole and own[1]:
-                    continue
-                right, left = common_words(following, row[1]), common_words(preceding, row[2])
-                if left + LEAD + right >= MIN_WORDS:
-                    found += [(None, None, None, i, p, p - left, p + LEAD + right) for i, p in ((doc_id, at), row[3:])]
-                    for each in (own, other):
-                        each[1] |= 2 * right == len(each[0][1]) and 2 * left == len(each[0][2])
-            near.append(own)
-        yield table(found)
-    yield table([(*row, None, None) for row, _ in list(near)[-max(0, count - NEIGHBOURS):] if count > NEIGHBOURS])
+            size = np.diff(first, append=len(hashes) - MIN_WORDS + 1)
+            ids.append(np.full(chosen.sum(), doc_id, np.int64))
+            leads.append(rolling(hashes, LEAD)[at[chosen]].view(np.int64))
+            starts.append(first[chosen].astype(np.int32))
+            sizes.append(size[chosen])
+            windows.append(rolling(hashes, MIN_WORDS)[np.repeat(chosen, size)].view(np.int64))
+        if ids:
+            ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(ids)), pa.array(np.concatenate(leads)), pa.array(np.concatenate(starts)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(windows)))],
+                ["doc_id", "lead", "start", "windows"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -148,16 +103,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 .where(F.col("first") != F.col("last")).select("lead"))
     wanted = (kept.select("doc_id", F.inline(F.arrays_zip("positions", "leads"))).withColumnRenamed("leads", "lead")
               .join(repeated, "lead", "left_semi").groupBy("doc_id").agg(F.collect_set("positions").alias("wanted")))
-    suffixes = read_written(spark, map_arrow(texts.join(wanted, "doc_id"), _suffixes, SUFFIX_SCHEMA),
-                            f"{folder}/suffixes")
-
-    order = ["lead", "following", "preceding", "doc_id", "position"]
-    compared = read_written(spark, map_arrow(suffixes.repartitionByRange(*order).sortWithinPartitions(*order),
-                                             _neighbours, MATCH_SCHEMA), f"{folder}/matches")
-    # A few rows per task that compared neighbours.
-    edges = compared.where(F.col("end").isNull()).select(*order).coalesce(1).sortWithinPartitions(*order)
-    matches = (compared.unionByName(map_arrow(edges, _neighbours, MATCH_SCHEMA)).where(F.col("end").isNotNull())
-               .select("doc_id", "start", "end").distinct())
+    spans = read_written(spark, map_arrow(texts.join(wanted, "doc_id"), _spans, SPAN_SCHEMA), f"{folder}/spans")
+
+    holders = [F.min("first").alias("first"), F.max("last").alias("last")]
+    alone = (spans.select("lead", "windows", F.col("doc_id").alias("first"), F.col("doc_id").alias("last"))
+             .groupBy("lead", "windows").agg(*holders)
+             .select("lead", F.explode("windows").alias("window"), "first", "last")
+             .groupBy("lead", "window").agg(*holders).where(F.col("first") == F.col("last"))
+             .groupBy(F.col("first").alias("doc_id"), "lead").agg(F.collect_set("window").alias("alone")))
+    # A span has fewer windows than a window has words, so those left overlap.
+    left = F.filter(F.sequence(F.lit(0), F.size("windows") - 1),
+                    lambda i: ~F.coalesce(F.array_contains("alone", F.get("windows", i)), F.lit(False)))
+    matches = (spans.join(alone, ["doc_id", "lead"], "left").select("doc_id", "start", left.alias("left"))
+               .where(F.size("left") > 0)
+               .select("doc_id", (F.col("start") + F.array_min("left")).alias("start"),
+                       (F.col("start") + F.array_max("left") + MIN_WORDS).alias("end")).distinct())
 
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -84,6 +84,16 @@ def test_repeated_passages_match_all_windows(spark, texts):
     assert repeats.repeated_passages(spark.createDataFrame([], "doc_id LONG, text STRING")).count() == 0
 
 
+def test_passages_repeated_many_times_are_found_whole(spark):
+    # Made up for the test: runs of numbered words.
+    shared, before, line = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("s", 60), ("b", 23), ("l", 27)))
+    rows = [(i, " ".join([shared] * 40)) for i in (1, 2)]
+    rows += [(i, f"{before} {line} x{i}") for i in (3, 5_000)]
+    rows += [(i, " ".join([*(f"y{i}_{j}" for j in range(30)), line, f"z{i}"])) for i in range(100, 1_100)]
+    found = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {tuple(r) for r in found} == {(1, 0, 2_400, 2_400), (2, 0, 2_400, 2_400), (3, 0, 50, 50), (5_000, 0, 50, 50)}
+
+
 def test_top_k_matches_all_scores(spark):
     random = np.random.default_rng(6)
     vectors = random.normal(size=(400, 20)).astype(np.float32)
