@@ -1,11 +1,13 @@
 """Scans texts for license notices with MinHash bands over overlapping windows.
 
 1. A text's words (ASCII letters and digits, in lower case) form five-word
-   shingles.  Only shingles that occur in some notice are kept: windows without
-   any of them have nothing in common with a notice.
+   shingles.  A notice of fewer words is one shingle of its own length, and texts
+   form shingles of that length too.  Only shingles that occur in some notice are
+   kept: windows without any of them have nothing in common with a notice.
 2. The kept shingles are dealt to windows that overlap by half.  There is a
    window length for every power of two, and a notice is looked for in windows
-   at least twice as long, so each occurrence lies whole in one of them.
+   at least twice as long, so each occurrence lies whole in one of them.  Each
+   length of shingles has windows of its own.
 3. Sixteen hash functions take a minimum over each window.  Each is a band of its
    own: a window that shares half of its kept shingles with a notice misses all
    of them once in 65,536 times.
@@ -24,6 +26,7 @@ CONTAINMENT = 0.8
 BANDS = 16
 
 # Short notices and the standing paragraphs of common licenses, by SPDX name.
+# LicenseRef- begins names that are not on the SPDX list.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -53,6 +56,10 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *[(name, f"SPDX-License-Identifier: {name}") for name in (
+        "MIT", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "BSD-2-Clause",
+        "BSD-3-Clause", "ISC", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0")],
 ]
 
 
@@ -84,13 +91,16 @@ def _banded(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]], size: int) -> DataFrame:
-    """Per notice: its distinct shingles and the window length it is sought in."""
+    """Per notice: its distinct shingles, their length (``size`` words, or all
+    words of a shorter notice) and the window length it is sought in."""
     rows = spark.createDataFrame([(i, *row) for i, row in enumerate(notices)],
                                  "notice INT, license STRING, notice_text STRING")
     words = rows.withColumn("words", notice_words(F.col("notice_text")))
     window = F.pow(F.lit(2), F.ceil(F.log2(F.size("words"))) + 1).cast("int")
-    shingles = F.array_distinct(F.array_compact(shingle_hashes("words", size)))
-    return words.select("notice", "license", window.alias("window"), shingles.alias("notice_shingles"))
+    shingles = F.coalesce(*[F.when(F.size("words") >= n, F.array_distinct(F.array_compact(shingle_hashes("words", n))))
+                            for n in range(size, 0, -1)])
+    return words.select("notice", "license", F.least(F.size("words"), F.lit(size)).alias("length"),
+                        window.alias("window"), shingles.alias("notice_shingles"))
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, size: int = SHINGLE_WORDS,
@@ -100,31 +110,36 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     ``last_word`` (where its shingles begin)."""
     # A few rows for a fixed list: never more than the notices given.
     known = notice_table(docs.sparkSession, notices or NOTICES, size).where(F.size("notice_shingles") > 0).cache()
-    facts = known.select(F.collect_set("window"), F.array_distinct(F.flatten(F.collect_list("notice_shingles")))).first()
-    windows, wanted = facts
+    facts = known.select(F.collect_set(F.struct("length", "window")),
+                         F.array_distinct(F.flatten(F.collect_list("notice_shingles")))).first()
+    windows, wanted = sorted(facts[0]), facts[1]
+    lengths = sorted({length for length, _ in windows})
+
+    def placed(length: int) -> Column:
+        """The wanted shingles of a length, with their places."""
+        return F.filter(F.transform(F.col(f"hashes{length}"), lambda h, at: F.struct(
+            F.lit(length).alias("length"), h.alias("hash"), at.alias("at"))), lambda s: s["hash"].isin(wanted))
 
-    hashes = F.col("hashes")
-    placed = F.filter(F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("at"))),
-                      lambda s: s["hash"].isin(wanted))
     found = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), notice_words(F.col("text")).alias("words"))
-             .select("doc_id", "text_hash", shingle_hashes("words", size).alias("hashes"))
-             .select("doc_id", "text_hash", F.inline(placed)))
+             .select("doc_id", "text_hash", *[shingle_hashes("words", n).alias(f"hashes{n}") for n in lengths])
+             .select("doc_id", "text_hash", F.inline(F.concat(*[placed(n) for n in lengths]))))
     # Each shingle lies in two windows of every length, half a window apart.
-    spread = F.flatten(F.array(*[F.array(*[
-        F.struct(F.lit(w).alias("window"), (F.floor(F.col("at") / (w // 2)) - back).alias("start")) for back in (0, 1)])
-        for w in sorted(windows)]))
-    in_windows = (found.select("doc_id", "text_hash", "hash", "at", F.inline(spread))
-                  .groupBy("doc_id", "text_hash", "window", "start")
+    spread = F.coalesce(*[F.when(F.col("length") == n, F.array(*[
+        F.struct(F.lit(w).alias("window"), (F.floor(F.col("at") / (w // 2)) - back).alias("start"))
+        for of, w in windows if of == n for back in (0, 1)])) for n in lengths])
+    in_windows = (found.select("doc_id", "text_hash", "length", "hash", "at", F.inline(spread))
+                  .groupBy("doc_id", "text_hash", "length", "window", "start")
                   .agg(F.collect_set(F.struct("hash", "at")).alias("shingles"), *minima(F.col("hash"))))
-    templates = known.select("notice", "window", F.explode("notice_shingles").alias("hash")).groupBy(
-        "notice", "window").agg(*minima(F.col("hash")))
-    key = ["doc_id", "text_hash", "window", "start"]
+    templates = known.select("notice", "length", "window", F.explode("notice_shingles").alias("hash")).groupBy(
+        "notice", "length", "window").agg(*minima(F.col("hash")))
+    key = ["doc_id", "text_hash", "length", "window", "start"]
     retrieved = (_banded(in_windows, [*key, "shingles"])
-                 .join(F.broadcast(_banded(templates, ["notice", "window"])), ["window", "band", "least"])
+                 .join(F.broadcast(_banded(templates, ["notice", "length", "window"])),
+                       ["length", "window", "band", "least"])
                  .groupBy(*key, "notice").agg(F.first("shingles").alias("shingles")))
     own = F.filter("shingles", lambda s: F.array_contains("notice_shingles", s["hash"]))
     share = F.size(F.array_distinct(F.transform("own", lambda s: s["hash"]))) / F.size("notice_shingles")
-    return (retrieved.join(F.broadcast(known.drop("window")), "notice")
+    return (retrieved.join(F.broadcast(known.drop("length", "window")), "notice")
             .withColumn("own", own).withColumn("share", share).where(F.col("share") >= containment)
             .groupBy("doc_id", "text_hash", "license")
             .agg(F.max("share").alias("containment"), F.min(F.array_min(F.col("own.at"))).alias("first_word"),

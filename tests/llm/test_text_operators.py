@@ -159,6 +159,18 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert not {i for i, _ in found if i is not None and i > 90_000} and (None, licenses.NOTICES[0][0]) in found
 
 
+def test_short_notices_are_found(spark):
+    rows = [(1, "Some text.\nAll rights reserved.\nMore text."), (2, "// SPDX-License-Identifier: MIT"),
+            (3, "All rights are reserved. SPDX identifier: MIT"), (4, "Free to copy"), (5, "Copyleft"),
+            (6, "All rights reserved. Released under the MIT License.")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()} == {
+        (1, reserved), (2, "MIT"), (6, reserved), (6, "MIT")}
+    own = [("free", "free to copy"), ("left", "Copyleft"), ("none", "...")]
+    assert {tuple(r) for r in licenses.find_licenses(docs, own).collect()} == {(4, "free", 1.0, 0, 0), (5, "left", 1.0, 0, 0)}
+
+
 def test_main_text(spark):
     boiler = "<div>Part {} of every page</div>"
     article = "<article class=post><header><h1>T&amp;{0}</h1></header><p>First  <b>bold</b>\n{0}<p>Second<script>x='</p>'</script>" \
