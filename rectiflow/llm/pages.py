@@ -1,10 +1,13 @@
 """Main text of web pages, with templates of their sites removed.
 
-A page is read as elements and text.  The text of every innermost block outside
-the article is hashed with its element, and Spark counts, per host, beside how
-many different articles each such subtree stands; those seen beside many are
-parts of the site's template and go.  An article that is copied to many pages
-keeps its text, since it always stands beside itself.
+A page is read as elements and text.  The text of every innermost block is hashed
+with its element, and Spark counts, per host, beside how many different articles
+each such subtree stands; those seen beside many are parts of the site's template
+and go.  An article that is copied to many pages keeps its text, since it always
+stands beside itself.  Inside an article, attributes are hashed too and a subtree
+must stand in a good share of the host's articles, so that short paragraphs that
+several authors wrote alike stay.  Plain elements, without attributes, are what
+authors mostly write, and must stand in more articles still.
 
 Menus, adverts, forms and the like also go by their element or class names,
 which is all there is to go by on a site with few pages.  A page with an article
@@ -30,6 +33,10 @@ from rectiflow.sources.outputs import read_written
 
 # A subtree beside so many different articles of a host belongs to its template.
 TEMPLATE_PAGES = 5
+# Inside articles, it must stand in this share of the host's articles as well.
+TEMPLATE_SHARE = 0.1
+# And, without attributes, in so many times the number of articles.
+PLAIN_FACTOR = 4
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
                     re.DOTALL)
@@ -51,8 +58,8 @@ ASIDE_NAMES = {
 # Of these, the ones that an article element itself can have.
 ASIDE_ARTICLES = {"ad", "advert", "advertisement", "comment", "comments", "promo", "related", "sponsored"}
 HOST = re.compile(r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)")
-PAGE_SCHEMA = ("page_id BIGINT, url STRING, host STRING, article BIGINT, subtrees ARRAY<BIGINT>, text STRING, "
-               "blocks ARRAY<STRUCT<text: STRING, subtree: BIGINT>>")
+PAGE_SCHEMA = ("page_id BIGINT, url STRING, host STRING, article BIGINT, subtrees ARRAY<BIGINT>, in_article BOOLEAN, "
+               "blocks ARRAY<STRUCT<text: STRING, subtree: BIGINT, plain: BOOLEAN>>")
 
 
 def long_hash(text: str) -> int:
@@ -72,10 +79,11 @@ def aside(tag: str, attributes: str, in_main: bool) -> bool:
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
-    """(text, in an article, not aside, innermost block element) of each block."""
+    """(text, in an article, not aside, innermost block element) of each block.
+    In an article, the element comes with its attributes."""
     blocks: list[tuple[str, bool, bool, str]] = []
-    # Open elements: name, whether in an article, whether aside.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: name, whether in an article, whether aside, attributes.
+    stack: list[tuple[str, bool, bool, str]] = [("", False, False, "")]
     held: list[str] = []
     html = html or ""
 
@@ -83,8 +91,10 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
         text = " ".join("".join(held).split())
         held.clear()
         if text:
-            tag = next((t for t, *_ in reversed(stack) if t not in INLINE), "")
-            blocks.append((text, stack[-1][1], not stack[-1][2], tag))
+            tag, *_, attributes = next((s for s in reversed(stack) if s[0] not in INLINE), stack[0])
+            in_main = stack[-1][1]
+            element = " ".join(["article", tag, *attributes.split()]) if in_main else tag
+            blocks.append((text, in_main, not stack[-1][2], element))
 
     at = 0
     while found := MARKUP.search(html, at):
@@ -114,64 +124,71 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
                 last = max(i for i, s in enumerate(stack) if s[0] == tag)
                 if not any(s[0] in ("ul", "ol", "table", "dl", "div", "section") for s in stack[last:]):
                     del stack[last:]
-            _, in_main, is_aside = stack[-1]
+            _, in_main, is_aside, _ = stack[-1]
             now_aside = is_aside or aside(tag, attributes, in_main)
             if now_aside and not is_aside:
                 flush()
-            stack.append((tag, in_main or tag in MAIN and not now_aside, now_aside))
+            stack.append((tag, in_main or tag in MAIN and not now_aside, now_aside, attributes))
     held.append(unescape(html[at:]))
     flush()
     return blocks
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Hashes of every page's subtrees outside its article and one of its longest
-    block, which stands for the article, with the page's text or, where the
-    site's template decides on it, the blocks that may belong to it."""
+    """Hashes of every page's subtrees and one of its longest block, which stands
+    for the article, with the blocks that may belong to the page's text."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64())]))
+        kind = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64()), ("plain", pa.bool_())]))
         for batch in slices(batches, 64):
-            hosts, articles, subtrees, texts, rows = [], [], [], [], []
+            hosts, articles, subtrees, within, rows = [], [], [], [], []
             for url, html in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 found = HOST.match(url or "")
                 hosts.append(found[1].lower() if found else "")
                 blocks = page_blocks(html)
-                articles.append(long_hash(max((b[0] for b in blocks), key=len, default="")))
-                hashed = [None if main else long_hash(f"{tag}>{text}") for text, main, _, tag in blocks]
-                subtrees.append([subtree for subtree in hashed if subtree is not None])
-                article = [text for text, main, kept, _ in blocks if main and kept]
-                texts.append("\n".join(article) if article else None)
-                rows.append([] if article else [{"text": block[0], "subtree": subtree}
-                                                for block, subtree in zip(blocks, hashed, strict=True) if block[2]])
+                in_article = any(main and kept for _, main, kept, _ in blocks)
+                within.append(in_article)
+                articles.append(long_hash(max((b[0] for b in blocks if not in_article or b[1] and b[2]), key=len,
+                                              default="")))
+                hashed = [long_hash(f"{element}>{text}") for text, *_, element in blocks]
+                subtrees.append([subtree for subtree, (_, main, kept, _) in zip(hashed, blocks, strict=True)
+                                 if kept or not main])
+                rows.append([{"text": text, "subtree": subtree, "plain": len(element.split()) == 2}
+                             for (text, main, kept, element), subtree in zip(blocks, hashed, strict=True)
+                             if kept and (main or not in_article)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(hosts), pa.array(articles, pa.int64()),
-                 pa.array(subtrees, pa.list_(pa.int64())), pa.array(texts, pa.string()), pa.array(rows, kind)],
-                ["page_id", "url", "host", "article", "subtrees", "text", "blocks"])
+                 pa.array(subtrees, pa.list_(pa.int64())), pa.array(within, pa.bool_()), pa.array(rows, kind)],
+                ["page_id", "url", "host", "article", "subtrees", "in_article", "blocks"])
 
     return map_arrow(pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html"), work, PAGE_SCHEMA)
 
 
 def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``page_id``, ``url``, ``text`` (blocks joined by line ends) and ``n_chars``
-    of each row of ``pages`` (``page_id``, ``url``, ``html``).
-
-    Only pages without an article element are joined with their site's template.
-    """
-    folder = run_dir(pages.sparkSession, "main_text")
-    stored = read_written(pages.sparkSession, parsed(pages).withColumn("row", F.monotonically_increasing_id()), folder)
-    whole, open_pages = stored.where(F.col("text").isNotNull()), stored.where(F.col("text").isNull())
-
-    templates = (stored.select("host", "article", F.explode("subtrees").alias("subtree"))
-                 .groupBy("host", "subtree", "article").agg(F.count("*").alias("seen"))
-                 .groupBy("host", "subtree").agg(F.count("*").alias("articles"))
-                 .where(F.col("articles") >= template_pages).drop("articles"))
+    of each row of ``pages`` (``page_id``, ``url``, ``html``)."""
+    spark, folder = pages.sparkSession, run_dir(pages.sparkSession, "main_text")
+    stored = read_written(spark, parsed(pages).withColumn("row", F.monotonically_increasing_id()), f"{folder}/pages")
+
+    hosts = stored.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("host_articles"))
+    # Both tables are written first: where they are small, Spark then sends them
+    # to the pages, and texts stay where they are.
+    templates = read_written(
+        spark, stored.select("host", "article", F.explode("subtrees").alias("subtree")).distinct()
+        .groupBy("host", "subtree").agg(F.count("*").alias("articles"))
+        .where(F.col("articles") >= template_pages).join(hosts, "host")
+        .select("host", "subtree", "articles",
+                (F.col("articles") >= TEMPLATE_SHARE * F.col("host_articles")).alias("common")),
+        f"{folder}/templates")
     # A page's list is never longer than the page.
-    removed = (open_pages.select("row", "host", F.explode("blocks.subtree").alias("subtree"))
-               .join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed")))
+    removed = read_written(
+        spark, stored.select("row", "host", "in_article", F.inline("blocks")).drop("text")
+        .join(templates, ["host", "subtree"])
+        .where(~F.col("in_article") | F.col("common")
+               & (~F.col("plain") | (F.col("articles") >= PLAIN_FACTOR * template_pages)))
+        .groupBy("row").agg(F.collect_set("subtree").alias("removed")), f"{folder}/removed")
 
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["subtree"]), F.lit(False)))
-    cleaned = (open_pages.select("row", "page_id", "url", "blocks").join(removed, "row", "left")
-               .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")))
-    return (whole.select("page_id", "url", "text").unionByName(cleaned)
+    return (stored.select("row", "page_id", "url", "blocks").join(removed, "row", "left")
+            .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))

@@ -186,3 +186,12 @@ def test_main_text(spark):
     assert [found[i].text for i in range(20, 24)] == ["", "", "a < b", "deep"]
     assert all(found[30 + i].text == "A copied text that is long\nshort" for i in range(8))
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_template_text_inside_articles_is_removed(spark):
+    # Made up for the test: short paragraphs that some of the authors wrote alike.
+    rows = [(i, "http://a.example/x", f"<article><p>The long text of article number {i}</p>{'<p>Thank you.</p>' if i < 6 else ''}"
+             "<p class=more>Get our letter</p><p>All views are our own</p></article>") for i in range(80)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"The long text of article number {i}" + ("\nThank you." if i < 6 else "") for i in range(80)}
