@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rectiflow.llm import decontaminate, langid, licenses, mixing, neardup, pages, pii, repeats, search, tokens
 from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
-from rectiflow.sources.tables import table_path
+from rectiflow.sources.tables import table_pattern
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """All of a table, files added later included."""
+    return spark.read.parquet(table_pattern(folder, name))
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rectiflow.llm import mixing, neardup, repeats, search, sketch, tokens
+from rectiflow.llm import mixing, neardup, queries, repeats, search, sketch, tokens
 
 WORDS = [f"w{i}" for i in range(3_000)]
 
@@ -169,3 +169,10 @@ def test_cached_encoding_equals_the_tokenizer():
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
         expected = encode.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == expected, repr(text)
+
+
+def test_files_added_later_belong_to_the_table(spark, tmp_path):
+    for name, ids in (("documents", (1, 2)), ("documents-1", (3,))):
+        spark.createDataFrame([(i, "some text") for i in ids], "doc_id LONG, text STRING").write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    assert {r.doc_id for r in queries.read(spark, str(tmp_path), "documents").collect()} == {1, 2, 3}
