@@ -6,9 +6,12 @@ row per input row (or per result, where its docstring says so).
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rectiflow.llm import decontaminate, langid, licenses, mixing, neardup, pages, pii, repeats, search, tokens
+from rectiflow.llm import (decontaminate, infill, langid, licenses, merkle, mixing, neardup, pages, pii, repeats,
+                           search, tokens)
 from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
 from rectiflow.sources.tables import table_pattern
@@ -75,3 +78,28 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of at least 50 words that stands in several documents."""
     return repeats.repeated_passages(read(spark, folder, "documents"))
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged for learning to fill in the middle:
+    lengths, and checksums of the output and of the text restored from it."""
+    found = infill.rearrange(read(spark, folder, "documents"))
+    restored = F.sha2(infill.restore(F.col("output"), F.col("form")), 256)
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+                        restored.alias("restored_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest of the corpus, by source, and
+    whether its proof holds once capitals were lost in a fifth of the texts."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lost = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaves = read(spark, folder, "documents").select(
+        "doc_id", "source", merkle.digest(*map(F.col, fields), F.col("text")).alias("leaf"),
+        F.when(lost, merkle.digest(*map(F.col, fields), lowered)).alias("changed"))
+    proven = merkle.manifest(leaves, "source", "doc_id", "leaf")
+    folded = merkle.fold(F.coalesce("row.changed", "row.leaf"), F.col("proof"))
+    return (proven.select("row.doc_id", "row.leaf", "subroot", "root",
+                          F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
