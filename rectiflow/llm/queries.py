@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rectiflow.llm import (decontaminate, infill, langid, licenses, merkle, mixing, neardup, pages, pii, repeats,
-                           search, tokens)
+                           search, substrings, tokens)
 from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
 from rectiflow.sources.tables import table_pattern
@@ -103,3 +103,10 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return (proven.select("row.doc_id", "row.leaf", "subroot", "root",
                           F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def first_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one
+    has: how many words go, and a checksum of what is left."""
+    found = substrings.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
