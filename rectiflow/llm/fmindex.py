@@ -51,12 +51,20 @@ class WaveletTree:
 def sorted_places(codes: np.ndarray, reach: int) -> np.ndarray:
     """The places of ``codes`` in the order of the ``reach`` (or more) codes from there on."""
     ranks, known = codes.astype(np.int64), 1
-    while known < reach:
-        after = np.zeros_like(ranks)
-        after[:-known] = ranks[known:] + 1
-        _, ranks = np.unique(ranks * (len(ranks) + 1) + after, return_inverse=True)
-        known *= 2
-    return np.argsort(ranks, kind="stable")
+    while True:
+        # As many ranks as fit into 63 bits are sorted at once.
+        bits = int(ranks.max() + 1).bit_length()
+        keys, fit = np.zeros_like(ranks), 63 // bits
+        for i in range(fit):
+            keys <<= bits
+            keys[:max(0, len(keys) - i * known)] += ranks[i * known:] + 1
+        order = np.argsort(keys)
+        known *= fit
+        if known >= reach:
+            return order
+        keys = keys[order]
+        ranks = np.empty_like(order)
+        ranks[order] = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
 
 
 class FMIndex:
@@ -67,9 +75,11 @@ class FMIndex:
         n_codes = int(codes.max()) + 1
         self.size = len(codes)
         self.places = sorted_places(codes, reach)
-        self.before = np.cumsum(np.bincount(codes, minlength=n_codes)) - np.bincount(codes, minlength=n_codes)
+        counts = np.bincount(codes, minlength=n_codes)
+        self.before = np.cumsum(counts) - counts
         self.tree = WaveletTree(codes[self.places - 1], n_codes)
 
-    def step(self, codes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ranges of patterns that are longer by one code at their front."""
-        return (self.before[codes] + self.tree.rank(codes, low), self.before[codes] + self.tree.rank(codes, high))
+    def step(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The lower (or upper) bounds of ranges once each pattern has one more code
+        at its front."""
+        return self.before[codes] + self.tree.rank(codes, bounds)

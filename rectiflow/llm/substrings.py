@@ -4,7 +4,7 @@ A window is ``WINDOW`` consecutive words.  Every word goes that lies in a window
 which also stands in a document with a smaller ``doc_id``.
 
 1. Each window chooses a lead: of its runs of ``LEAD`` words, the one with the least
-   hash.  The windows in a row with one lead form a segment.  Equal windows choose
+   hash.  Up to ten windows in a row with one lead form a segment.  Equal windows choose
    equal leads, so only segments with equal leads need comparing.
 2. Equal segments are summed up to the first document that holds them.  In any other
    document, the whole segment goes.
@@ -27,6 +27,7 @@ kept whole and remove nothing.  Null and empty texts have no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +35,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from rectiflow.llm.fmindex import FMIndex
-from rectiflow.llm.sketch import MULTIPLIER, hash_words, mix, rolling
+from rectiflow.llm.sketch import MULTIPLIER, mix
 from rectiflow.llm.text import map_arrow, slices
+from rectiflow.llm.words import Words, hashed_words
 from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
 
@@ -56,35 +58,63 @@ KEPT_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING"
 
 
 class Segments(NamedTuple):
+    """Consecutive windows with one lead, over the words of many texts."""
+
     starts: np.ndarray
     sizes: np.ndarray
     leads: np.ndarray
     ids: np.ndarray
+    texts: np.ndarray
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return text.encode("utf-8", "surrogatepass").split() if text else []
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(MULTIPLIER), exponent, 1 << 64))
 
 
-def segments(hashes: np.ndarray, frequent: np.ndarray) -> Segments:
-    """First window, number of windows, lead and hash of each segment."""
-    if len(hashes) < WINDOW:
+def segments(words: Words, frequent: np.ndarray) -> Segments:
+    hashes, count = words.hashes, len(words.hashes) - WINDOW + 1
+    left = np.repeat(words.texts[1:], np.diff(words.texts)) - np.arange(len(hashes))
+    windows = np.flatnonzero(left >= WINDOW)
+    if not len(windows):
         none = np.zeros(0, np.int64)
-        return Segments(none, none, none, none)
-    runs, windows = rolling(hashes, LEAD), rolling(hashes, WINDOW)
-    at = np.lib.stride_tricks.sliding_window_view(runs, CHOICES).argmin(axis=1) + np.arange(len(windows))
-    new = np.diff(at, prepend=-1) != 0
+        return Segments(none, none, none, none, none)
+    twos = hashes[:-1] * _power(1) + hashes[1:]
+    fours = twos[:-2] * _power(2) + twos[2:]
+    eights = fours[:-4] * _power(4) + fours[4:]
+
+    def window_hash(at: np.ndarray) -> np.ndarray:
+        return mix(eights[at] * _power(5) + fours[at + 8] * _power(1) + hashes[at + 12])
+
+    # The least of ten runs, from the least of two, four and eight.
+    runs = mix(fours)
+    pairs = np.minimum(runs[:-1], runs[1:])
+    least = np.minimum(pairs[:-2], pairs[2:])
+    least = np.minimum(least[:-4], least[4:])
+    leads = np.minimum(least[:count], pairs[8:8 + count])[windows]
+
+    new = np.append(True, (leads[1:] != leads[:-1]) | (np.diff(windows) != 1))
     if len(frequent):
-        alone = np.isin(runs[at], frequent)
+        alone = np.isin(leads, frequent)
+        leads = np.where(alone, window_hash(windows), leads)
         new[1:] |= alone[1:] | alone[:-1]
-    starts = np.flatnonzero(new)
-    sizes = np.diff(starts, append=len(windows))
+    number = np.arange(len(windows))
+    new |= (number - np.maximum.accumulate(np.where(new, number, 0))) % CHOICES == 0
+    first = np.flatnonzero(new)
+    starts, sizes = windows[first], np.diff(first, append=len(windows))
     # The first and the last window of a segment hold all its words.
-    ids = mix(windows[starts] * MULTIPLIER + windows[starts + sizes - 1] + sizes.astype(np.uint64))
-    leads = runs[at[starts]]
-    if len(frequent):
-        leads = np.where(alone[starts], windows[starts], leads)
-    return Segments(starts, sizes, leads.view(np.int64), ids.view(np.int64))
+    ids = mix(window_hash(starts) * MULTIPLIER + window_hash(starts + sizes - 1) + sizes.astype(np.uint64))
+    texts = np.searchsorted(words.texts, starts, side="right") - 1
+    return Segments(starts, sizes, leads[first].view(np.int64), ids.view(np.int64), texts)
+
+
+def of_text(ids: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Keys that tell segments of different texts apart."""
+    return mix(ids.view(np.uint64) + (texts.astype(np.uint64) + np.uint64(1)) * MULTIPLIER)
+
+
+def listed(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The elements of a list column, and the row of each."""
+    return column.flatten(), column.value_parent_indices().to_numpy()
 
 
 def frequent_leads(texts: DataFrame) -> np.ndarray:
@@ -92,9 +122,9 @@ def frequent_leads(texts: DataFrame) -> np.ndarray:
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [np.unique(segments(hash_words(words_of(text)), np.zeros(0, np.uint64)).leads)
-                     for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["lead"])
+            found = segments(hashed_words(batch.column(0)), np.zeros(0, np.uint64))
+            _, once = np.unique(of_text(found.leads, found.texts), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.leads[once])], ["lead"])
 
     sample = texts.where(F.xxhash64("doc_id") % SAMPLED == 0)
     least = max(FREQUENT_LEAST, int(sample.count() * FREQUENT_SHARE))
@@ -110,21 +140,18 @@ def first_holders(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         for batch in batches:
             found, owners = [], []
             for piece in slices(iter([batch])):
-                for doc_id, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), strict=True):
-                    found.append(segments(hash_words(words_of(text)), frequent))
-                    owners.append(np.full(len(found[-1].ids), doc_id, np.int64))
+                found.append(segments(hashed_words(piece.column(1)), frequent))
+                owners.append(piece.column(0).to_numpy()[found[-1].texts])
             if not found:
                 continue
             # A row for each segment, however many documents of the batch hold it.
             owner, ids = np.concatenate(owners), np.concatenate([s.ids for s in found])
+            leads = np.concatenate([s.leads for s in found])
             order = np.lexsort((owner, ids))
-            new = np.diff(ids[order], prepend=0) != 0
-            new[:1] = True
-            first = order[new]
-            last = order[np.append(new[1:], True)[:len(order)]] if len(order) else order
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([s.leads for s in found])[first]), pa.array(ids[first]),
-                 pa.array(owner[first]), pa.array(owner[last])], ["lead", "segment", "first", "last"])
+            new = np.diff(ids[order]) != 0
+            first, last = order[np.append(True, new)[:len(order)]], order[np.append(new, True)[:len(order)]]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (leads[first], ids[first], owner[first], owner[last])],
+                                             ["lead", "segment", "first", "last"])
 
     by_lead = Window.partitionBy("lead")
     shared = F.min("first").over(by_lead) != F.max("last").over(by_lead)
@@ -140,53 +167,54 @@ def shared_pieces(held: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for doc_id, text, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes = hash_words(words_of(text))
-                found = segments(hashes, frequent)
-                codes = (hashes >> np.uint64(32)).astype(np.uint32)
-                ids, places = np.unique(found.ids, return_index=True)
-                for i in places[np.isin(ids, shared)].tolist():
-                    start = found.starts[i]
-                    rows.append((found.leads[i], doc_id, found.ids[i],
-                                 codes[start:start + found.sizes[i] + WINDOW - 1].tobytes()))
-            if rows:
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)],
-                    ["lead", "doc_id", "segment", "words"])
+            words = hashed_words(batch.column(1))
+            found, (shared, rows) = segments(words, frequent), listed(batch.column(2))
+            keys, places = np.unique(of_text(found.ids, found.texts), return_index=True)
+            places = places[np.isin(keys, of_text(shared.to_numpy(), rows))]
+            lengths = found.sizes[places] + WINDOW - 1
+            ends = np.cumsum(lengths)
+            at = np.arange(lengths.sum()) + np.repeat(found.starts[places] - ends + lengths, lengths)
+            codes = (words.hashes[at] >> np.uint64(32)).astype(np.uint32)
+            offsets = np.append(0, ends * codes.itemsize).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.leads[places]), pa.array(batch.column(0).to_numpy()[found.texts[places]]),
+                 pa.array(found.ids[places]),
+                 pa.BinaryArray.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(offsets), pa.py_buffer(codes)])],
+                ["lead", "doc_id", "segment", "words"])
 
     return map_arrow(held.where(F.size("shared") > 0).select("doc_id", "text", "shared"), cut, PIECE_SCHEMA)
 
 
-def windows_held_before(owners: np.ndarray, words: list[bytes]) -> np.ndarray:
-    """For every segment of a shard, the windows that a smaller owner has too, as bits."""
-    lengths = np.array([len(w) for w in words], np.int64) // 4
+def windows_held_before(owners: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For every segment of a shard, the windows that a smaller owner has too, as bits.
+
+    ``words`` holds the codes of all segments, ``lengths`` how many each has."""
     ends = np.cumsum(lengths + 1) - 1
     text = np.zeros(ends[-1] + 1, np.int64)
     inside = np.ones(len(text), bool)
     inside[ends] = False
-    _, codes = np.unique(np.frombuffer(b"".join(words), np.uint32), return_inverse=True)
-    text[inside] = codes + 1
+    text[inside] = np.unique(words, return_inverse=True)[1] + 1
     index = FMIndex(text, WINDOW + CHOICES - 1)
 
     # Sorted places that share a window stand together; each range gets its first owner.
     owner = np.repeat(owners, lengths + 1)[index.places]
-    following = index.places + np.arange(WINDOW)[:, None]
-    sorted_words = text[np.minimum(following, len(text) - 1)]
-    new = np.append(True, (sorted_words[:, 1:] != sorted_words[:, :-1]).any(axis=0))
+    new = np.zeros(len(text), bool)
+    new[0] = True
+    for ahead in range(WINDOW):
+        word = text[np.minimum(index.places + ahead, len(text) - 1)]
+        new[1:] |= word[1:] != word[:-1]
     first = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
 
-    before = np.zeros(len(words), np.int32)
-    active = np.arange(len(words))
-    low, high = np.zeros(len(words), np.int64), np.full(len(words), index.size)
+    before = np.zeros(len(lengths), np.int32)
+    active, places = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
     for read in range(1, int(lengths.max()) + 1):
         longer = lengths[active] >= read
-        active, low, high = active[longer], low[longer], high[longer]
-        low, high = index.step(text[ends[active] - read], low, high)
+        # The index holds these segments too, so the first place of a range is always one of it.
+        active, places = active[longer], places[longer]
+        places = index.step(text[ends[active] - read], places)
         if read >= WINDOW:
-            found = (high > low) & (first[low] < owners[active])
-            before[active[found]] |= np.left_shift(1, lengths[active[found]] - read).astype(np.int32)
+            found = active[first[places] < owners[active]]
+            before[found] |= np.left_shift(1, lengths[found] - read).astype(np.int32)
     return before
 
 
@@ -194,27 +222,32 @@ def lost_windows(pieces: DataFrame) -> DataFrame:
     """Per first holder of a segment, the windows in it that an earlier document has
     in another segment (bit i for the i-th)."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leads, rows, size = None, [], 0
-
-        def shard() -> pa.RecordBatch:
-            owners, ids, words = zip(*rows, strict=True)
-            lost = windows_held_before(np.array(owners, np.int64), list(words))
-            found = lost != 0
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.array(owners, np.int64)[found]), pa.array(np.array(ids, np.int64)[found]),
-                 pa.array(lost[found])], ["doc_id", "segment", "windows"])
+    def shard(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+        _, offsets, data = rows.column(3).buffers()
+        offsets = np.frombuffer(offsets, np.int32)[rows.column(3).offset:][:rows.num_rows + 1]
+        owners = rows.column(1).to_numpy()
+        lost = windows_held_before(owners, np.diff(offsets).astype(np.int64) // 4,
+                                   np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].view(np.uint32))
+        found = np.flatnonzero(lost)
+        return pa.RecordBatch.from_arrays([rows.column(1).take(found), rows.column(2).take(found), pa.array(lost[found])],
+                                          ["doc_id", "segment", "windows"])
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for lead, doc_id, segment, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= SHARD_WORDS and lead != leads:
-                    yield shard()
-                    rows, size = [], 0
-                leads = lead
-                rows.append((doc_id, segment, words))
-                size += len(words) // 4
-        if rows:
-            yield shard()
+            if not batch.num_rows:
+                continue
+            leads = batch.column(0).to_numpy()
+            # Whole leads only: a shard may end before the batch's last lead.
+            end = int(np.searchsorted(leads, leads[-1]))
+            if size >= SHARD_WORDS and (end or held[-1].column(0)[-1].as_py() != leads[0]):
+                yield shard([*held, batch.slice(0, end)])
+                held, size, batch = [], 0, batch.slice(end)
+            held.append(batch)
+            size += batch.column(3).nbytes // 4
+        if held:
+            yield shard(held)
 
     return map_arrow(pieces.repartition("lead").sortWithinPartitions("lead"), search, LOST_SCHEMA)
 
@@ -223,35 +256,44 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every document (``doc_id``, ``text``) without the passages that an earlier one has:
     ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the words left, joined by a space."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "remove_repeats")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
     frequent = frequent_leads(named)
     first = read_written(spark, first_holders(named, frequent), f"{folder}/first-holders")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for doc_id, text, own, lost in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = words_of(text)
-                gone = np.zeros(len(words) + 1, np.int64)
-                if doc_id is not None and len(words) >= WINDOW:
-                    found = segments(hash_words(words), frequent)
-                    for i in np.flatnonzero(~np.isin(found.ids, own or [])).tolist():
-                        gone[found.starts[i]] += 1
-                        gone[found.starts[i] + found.sizes[i] + WINDOW - 1] -= 1
-                    for row in lost or []:
-                        for start in found.starts[found.ids == row["segment"]].tolist():
-                            for i in range(CHOICES):
-                                if row["windows"] >> i & 1:
-                                    gone[start + i] += 1
-                                    gone[start + i + WINDOW] -= 1
-                kept = np.cumsum(gone[:-1]) == 0
-                left = words if kept.all() else [words[i] for i in np.flatnonzero(kept).tolist()]
-                rows.append((doc_id, len(words), len(words) - len(left), b" ".join(left)))
-            ids, n_words, n_removed, left = zip(*rows, strict=True)
+            words = hashed_words(batch.column(1))
+            found = segments(words, frequent)
+            keys = of_text(found.ids, found.texts)
+            own, lost = (listed(batch.column(name)) for name in ("own", "lost"))
+            has_id = batch.column(0).is_valid().to_numpy(zero_copy_only=False)[found.texts]
+            gone = np.zeros(len(words.hashes) + 1, np.int64)
+
+            def remove_windows(starts: np.ndarray, sizes: np.ndarray | int) -> None:
+                np.add.at(gone, starts, 1)
+                np.add.at(gone, starts + sizes + WINDOW - 1, -1)
+
+            held_before = has_id & ~np.isin(keys, of_text(own[0].to_numpy(), own[1]))
+            remove_windows(found.starts[held_before], found.sizes[held_before])
+            if len(lost[1]):
+                parts = of_text(lost[0].field("segment").to_numpy(), lost[1])
+                order = np.argsort(parts)
+                place = order[np.minimum(np.searchsorted(parts[order], keys), len(parts) - 1)]
+                windows = np.where(parts[place] == keys, lost[0].field("windows").to_numpy()[place], 0)
+                for i in range(CHOICES):
+                    remove_windows(found.starts[windows >> i & 1 == 1] + i, 1)
+
+            kept = np.cumsum(gone[:-1]) == 0
+            before = np.append(0, np.cumsum(~kept))[words.texts]
+            n_removed, texts_left = np.diff(before), []
+            for text, start, end, removed in zip(batch.column(1), words.texts[:-1].tolist(), words.texts[1:].tolist(),
+                                                 n_removed.tolist(), strict=True):
+                all_words = (text.as_py() or b"").split()
+                texts_left.append(b" ".join(compress(all_words, kept[start:end].tolist()) if removed else all_words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                 pa.array(left, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+                [batch.column(0), pa.array(np.diff(words.texts)), pa.array(n_removed),
+                 pa.array(texts_left, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     held = texts.join(first, "doc_id", "left")
     lost = (lost_windows(shared_pieces(held, frequent)).groupBy("doc_id")

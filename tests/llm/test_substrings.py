@@ -1,9 +1,10 @@
 """Passage removal against a plain search over all windows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rectiflow.llm import fmindex, substrings
+from rectiflow.llm import fmindex, substrings, words
 
 
 def expected(rows, window=13):
@@ -63,6 +64,19 @@ def test_no_documents(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], "doc_id LONG, text STRING")).count() == 0
 
 
+def test_hashed_words_match_split():
+    """Made-up texts; words and texts longer than a chunk among them."""
+    texts = [b"", None, b"a", b"b c", b" \t\n", b"a\x0b\x0cb ", b"c", b"x" * 300_000 + b" a", b"ab " * 100_000, b"ba", "é\x1f中\x00".encode()]
+    by_word, whole = {}, pa.array([b"cut off", *texts])
+    for column in (whole.slice(1), whole.slice(3, 5)):
+        found = words.hashed_words(column)
+        split = [(t or b"").split() for t in column.to_pylist()]
+        assert np.diff(found.texts).tolist() == [len(own) for own in split]
+        for word, value in zip([w for own in split for w in own], found.hashes.tolist(), strict=True):
+            assert by_word.setdefault(word, value) == value
+    assert len(set(by_word.values())) == len(by_word)
+
+
 def test_index_counts_patterns():
     random = np.random.default_rng(3)
     text = np.append(random.integers(1, 5, 500), 0)
@@ -71,6 +85,6 @@ def test_index_counts_patterns():
         pattern = random.integers(1, 5, random.integers(1, 9))
         low, high = np.array([0]), np.array([index.size])
         for code in pattern[::-1]:
-            low, high = index.step(np.array([code]), low, high)
+            low, high = (index.step(np.array([code]), bound) for bound in (low, high))
         places = [i for i in range(500) if (text[i:i + len(pattern)] == pattern[:len(text) - i]).all() and i + len(pattern) <= 500]
         assert sorted(index.places[low[0]:high[0]].tolist()) == places
