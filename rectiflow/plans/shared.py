@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rectiflow.functions.activation import relu_scalar
 from rectiflow.functions.draws import normal_draw
 from rectiflow.operators.generate import partitions_for
+from rectiflow.operators.project import multiply, random_weights
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.sources.tables import read_table
 
 STAND_IN_SEED = 42
 STAND_IN_COLS = 64
+PROJECTION_SEED = 42
+PROJECTION_UNITS = 32
 
 
 def relu_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +84,13 @@ FROM (
 
 RANDOM_NORMAL_LIKE_EMBEDDINGS_SQL = _keyed_draw_sql("draw")
 RECTIFIED_NORMAL_LIKE_EMBEDDINGS_SQL = _keyed_draw_sql("CASE WHEN draw <= 0 THEN 0::FLOAT ELSE draw END")
+
+
+def rectified_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings run through an untrained layer: 32 random features of each vector,
+    one per row (``vec_id, unit, activation``), rectified."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding").where("embedding IS NOT NULL")
+    weights = random_weights(vectors, "embedding", PROJECTION_UNITS, PROJECTION_SEED)
+    products = multiply(vectors, "embedding", weights, "activations")
+    units = products.select("vec_id", F.posexplode("activations").alias("unit", "activation"))
+    return relu(units, "activation")

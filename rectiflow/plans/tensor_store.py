@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rectiflow.functions.activation import relu_scalar
+from rectiflow.operators.asof import asof_join
 from rectiflow.operators.audit import PASSING, first_problem, read_outcome, write_split
 from rectiflow.operators.joins import lookup_join
 from rectiflow.operators.latest import latest_distinct, nested_fingerprint
@@ -62,6 +63,38 @@ WHERE n_rows + n_slices + n_cells = 0 OR n_rows > 0 AND kind <> 'rows' OR n_slic
 """
 
 
+def declared_kind_at_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Which declaration of its tensor was in force when each stored record was
+    written: a row per tensor, table and declaration (none, for records written
+    before any), with the number of records and their first and last times."""
+    records = reduce(DataFrame.unionByName, [
+        read_table(spark, folder, table).select("tensor_id", F.lit(kind).alias("stored_kind"), "written_at")
+        for kind, table in KIND_TABLES.items()])
+    declared = read_table(spark, folder, "tensor_declarations").select(
+        "tensor_id", "declared_at", "declaration_id", kind_name().alias("declared_kind"), "declared_by")
+    found = asof_join(records, declared, ["tensor_id"], "written_at", "declared_at", "declaration_id")
+    names = ["declaration_id", "declared_kind", "declared_by"]
+    return (found.groupBy("tensor_id", "stored_kind", *[F.col(f"match.{name}").alias(name) for name in names])
+            .agg(F.count(F.lit(1)).alias("n_records"), F.min("written_at").alias("first_written_at"),
+                 F.max("written_at").alias("last_written_at")))
+
+
+DECLARED_KIND_AT_WRITE_SQL = """
+WITH records AS (
+  SELECT tensor_id, 'rows' AS stored_kind, written_at FROM tensor_rows
+  UNION ALL SELECT tensor_id, 'slices', written_at FROM tensor_slices
+  UNION ALL SELECT tensor_id, 'cells', written_at FROM tensor_cells
+), declared AS (
+  SELECT * FROM tensor_declarations
+  QUALIFY row_number() OVER (PARTITION BY tensor_id, declared_at ORDER BY declaration_id DESC) = 1
+)
+SELECT r.tensor_id, stored_kind, declaration_id, lower(trim(kind)) AS declared_kind, declared_by,
+       count(*) AS n_records, min(written_at) AS first_written_at, max(written_at) AS last_written_at
+FROM records r ASOF LEFT JOIN declared d ON r.tensor_id = d.tensor_id AND r.written_at >= d.declared_at
+GROUP BY ALL
+"""
+
+
 def _latest_slices(slices: DataFrame) -> DataFrame:
     """Each (tensor, sample, channel) at its latest version, resent slices once."""
     marked = slices.select("*", *nested_fingerprint("data"))

@@ -14,6 +14,7 @@ EXACT = [
     (tensor_rows.unit_last_activation, tensor_rows.UNIT_LAST_ACTIVATION_SQL),
     (tensor_rows.activation_histogram, tensor_rows.ACTIVATION_HISTOGRAM_SQL),
     (tensor_store.tensor_kind_audit, tensor_store.TENSOR_KIND_AUDIT_SQL),
+    (tensor_store.declared_kind_at_write, tensor_store.DECLARED_KIND_AT_WRITE_SQL),
     (tensor_store.relu_tensor_store, tensor_store.RELU_TENSOR_STORE_SQL),
     (tensor_rows.tensor_shape_audit, tensor_rows.TENSOR_SHAPE_AUDIT_SQL),
     (tensor_cells.relu_tensor_cells, tensor_cells.RELU_TENSOR_CELLS_SQL),
