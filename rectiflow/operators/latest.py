@@ -12,11 +12,11 @@ split off and handled without gathering them in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from rectiflow.operators.joins import broadcast_limit, measured_bytes
+from rectiflow.operators.joins import broadcast_limit, lookup_join, measured_bytes
 
 
 def latest_distinct_by(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
@@ -94,6 +94,21 @@ def latest_distinct(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
     return cold.unionByName(hot_latest.select(*df.columns))
 
 
+def latest_of_few(df: DataFrame, keys: Sequence[str], identity: Callable[[], list[Column]],
+                  version: str = "written_at") -> DataFrame:
+    """``latest_distinct`` for wide rows of which few are stored more than once.
+
+    Keys are counted alone first.  A row whose key occurs once stays where it is
+    read, so only rows with repeated keys are shuffled whole.  ``identity`` gives
+    the columns (a fingerprint) that tell rows apart.
+    """
+    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+    marked = lookup_join(df, repeated, keys, "left_semi").select("*", *identity())
+    names = [c for c in marked.columns if c not in df.columns]
+    return (lookup_join(df, repeated, keys, "left_anti")
+            .unionByName(latest_distinct(marked, keys, names).drop(*names)))
+
+
 def fingerprint(*cols: Column | str) -> list[Column]:
     """Two independent 64-bit hashes of the given columns.
 
