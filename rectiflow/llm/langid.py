@@ -17,7 +17,7 @@ import base64
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,11 @@ from rectiflow.llm.text import map_arrow, slices
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
-# Longer runs of letters are scored as several words of this many bytes.
-WORD_BYTES = 32
-PIECE_BYTES = 12
+# Pieces that can lie in a word: it has a leading space and no capitals.
+WORD_PIECE = re.compile(rb" ?[a-z\x80-\xFF]*")
+# Longer words have probabilities too small for a float, and are rescaled every few bytes.
+SAFE_BYTES = 32
+RESCALED_BYTES = 8
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 # At most about so many labelled texts of each language train the model.
 SAMPLE_DOCS = 2_000
@@ -43,7 +45,7 @@ def default_vocabulary() -> str:
 
 
 class Pieces:
-    """The vocabulary's pieces of up to ``PIECE_BYTES``, found by hash.
+    """The vocabulary's pieces that can lie in a word, found by hash.
 
     The vocabulary has every single byte, so any word can be cut into pieces.
     """
@@ -51,20 +53,26 @@ class Pieces:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-        kept = sorted(p for p in pieces | {bytes([b]) for b in range(256)} if len(p) <= PIECE_BYTES)
-        hashes = np.zeros(len(kept), np.uint64)
-        lengths = np.array([len(p) for p in kept])
-        for at in range(PIECE_BYTES):
+        kept = sorted({p for p in pieces if p and WORD_PIECE.fullmatch(p)} | {bytes([b]) for b in range(256)})
+        self.size, self.longest = len(kept), max(map(len, kept))
+        hashes, lengths = np.zeros(len(kept), np.uint64), np.array([len(p) for p in kept])
+        found = []
+        for at in range(self.longest):
             live = np.flatnonzero(lengths > at)
             hashes[live] = extend(hashes[live], np.array([kept[i][at] for i in live], np.uint8))
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.size = len(kept)
+            # Beginnings of pieces are held too, as no piece, to tell where none goes on.
+            found.append((hashes[live], np.where(lengths[live] == at + 1, live, self.size)))
+        hashes, numbers = (np.concatenate(part) for part in zip(*found, strict=True))
+        order = np.lexsort((numbers, hashes))
+        self.hashes, first = np.unique(hashes[order], return_index=True)
+        self.numbers = numbers[order][first]
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The piece of each hash; ``size`` where there is none."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), self.size - 1)
-        return np.where(self.hashes[at] == hashes, at, self.size)
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, bool]:
+        """The piece of each hash, ``size`` where there is none, and whether any
+        piece begins like that."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        known = self.hashes[at] == hashes
+        return np.where(known, self.numbers[at], self.size), bool(known.any())
 
 
 def extend(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -88,18 +96,17 @@ def letter_words(text: str | None) -> list[str]:
     return words if any(c.isalpha() for w in words for c in w) else []
 
 
-def word_parts(word: str) -> list[bytes]:
-    """A word with its leading space, in parts of at most ``WORD_BYTES``."""
-    data = b" " + word.encode("utf-8", "surrogatepass")
-    return [data[i:i + WORD_BYTES] for i in range(0, len(data), WORD_BYTES)]
+def word_bytes(word: str) -> bytes:
+    """A word with its leading space."""
+    return b" " + word.encode("utf-8", "surrogatepass")
 
 
-def _by_length(parts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(indexes, byte matrix) of parts of equal length."""
-    lengths = np.array([len(p) for p in parts])
+def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(indexes, byte matrix) of words of equal length."""
+    lengths = np.array([len(w) for w in words])
     for length in np.unique(lengths):
         at = np.flatnonzero(lengths == length)
-        yield at, np.frombuffer(b"".join(parts[i] for i in at), np.uint8).reshape(len(at), length)
+        yield at, np.frombuffer(b"".join(words[i] for i in at), np.uint8).reshape(len(at), length)
 
 
 def _occurrences(pieces: Pieces, matrix: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -107,46 +114,69 @@ def _occurrences(pieces: Pieces, matrix: np.ndarray) -> Iterator[tuple[int, int,
     length = matrix.shape[1]
     for start in range(length):
         hashes = np.zeros(len(matrix), np.uint64)
-        for end in range(start + 1, min(length, start + PIECE_BYTES) + 1):
+        for end in range(start + 1, min(length, start + pieces.longest) + 1):
             hashes = extend(hashes, matrix[:, end - 1])
-            found = pieces.find(hashes)
+            found, goes_on = pieces.find(hashes)
+            if not goes_on:
+                break
             if (found < pieces.size).any():
                 yield start, end, found
 
 
-def log_likelihoods(pieces: Pieces, parts: list[bytes], model: np.ndarray) -> np.ndarray:
-    """Log probability of each part (rows) under each language (columns).
+def _summed(steps: Iterable[tuple[int, int, np.ndarray]], length: int, shape: tuple[int, ...], model: np.ndarray,
+            longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Over all ways to get from byte 0 to each byte by ``steps`` (from, to, piece),
+    the sum of their probabilities, and the logarithm of the factor it lacks."""
+    sums = np.zeros((length + 1, *shape))
+    sums[0] = 1
+    factors = np.zeros((length + 1 if length > SAFE_BYTES else 1, *shape))
+    factor, last, done = np.zeros(shape), -1, 0
+    for start, end, found in steps:
+        if length > SAFE_BYTES and start > last:
+            if start >= done + RESCALED_BYTES:
+                # What is already reached ahead gets one factor, and so do all later sums.
+                ahead = slice(start, start + longest)
+                top = sums[ahead].max(axis=0)
+                top[top == 0] = 1
+                sums[ahead] /= top
+                factor, done = factor + np.log(top), start
+            factors[start], last = factor, start
+        sums[end] += sums[start] * model[found]
+    factors[-1] = factor
+    return sums, factors
+
+
+def log_likelihoods(pieces: Pieces, words: list[bytes], model: np.ndarray) -> np.ndarray:
+    """Log probability of each word (rows) under each language (columns).
 
     ``model`` has a row per piece and a last row of zeros.
     """
-    result = np.zeros((len(parts), model.shape[1]))
-    for at, matrix in _by_length(parts):
-        forward = np.zeros((matrix.shape[1] + 1, len(at), model.shape[1]))
-        forward[0] = 1
-        for start, end, found in _occurrences(pieces, matrix):
-            forward[end] += forward[start] * model[found]
-        result[at] = np.log(np.maximum(forward[-1], 1e-300))
+    result = np.zeros((len(words), model.shape[1]))
+    for at, matrix in _by_length(words):
+        sums, factors = _summed(_occurrences(pieces, matrix), matrix.shape[1], (len(at), model.shape[1]), model,
+                                pieces.longest)
+        result[at] = np.log(np.maximum(sums[-1], 1e-300)) + factors[-1]
     return result
 
 
-def expected_counts(pieces: Pieces, parts: list[bytes], weights: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """How often each piece is used, over all segmentations of weighted parts.
+def expected_counts(pieces: Pieces, words: list[bytes], weights: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """How often each piece is used, over all segmentations of weighted words.
 
     ``model`` holds one probability per piece and a last zero.
     """
     counts = np.zeros(pieces.size + 1)
-    for at, matrix in _by_length(parts):
+    for at, matrix in _by_length(words):
         length = matrix.shape[1]
-        forward, backward = np.zeros((length + 1, len(at))), np.zeros((length + 1, len(at)))
-        forward[0] = backward[length] = 1
         uses = list(_occurrences(pieces, matrix))
+        forward, ahead = _summed(uses, length, (len(at),), model, pieces.longest)
+        # Backwards, a step leads from a piece's end to its start; those of one end must follow each other.
+        back = sorted(((length - end, length - start, found) for start, end, found in uses), key=lambda step: step[:2])
+        backward, behind = _summed(back, length, (len(at),), model, pieces.longest)
+        whole = np.log(np.maximum(forward[length], 1e-300)) + ahead[-1]
         for start, end, found in uses:
-            forward[end] += forward[start] * model[found]
-        for start, end, found in reversed(uses):
-            backward[start] += backward[end] * model[found]
-        scale = weights[at] / np.maximum(forward[length], 1e-300)
-        for start, end, found in uses:
-            counts += np.bincount(found, forward[start] * backward[end] * model[found] * scale, pieces.size + 1)
+            factor = np.exp(ahead[start % len(ahead)] + behind[(length - end) % len(behind)] - whole)
+            used = forward[start] * backward[length - end] * model[found] * factor * weights[at]
+            counts += np.bincount(found, used, pieces.size + 1)
     return counts[:-1]
 
 
@@ -186,16 +216,11 @@ def train(labelled: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS,
                 yield counted(pieces, lang, seen)
 
         def counted(pieces: Pieces, lang: str, seen: Counter) -> pa.RecordBatch:
-            parts, weights = [], []
-            for word, n in seen.items():
-                for part in word_parts(word):
-                    parts.append(part)
-                    weights.append(n)
             if lang in known:
                 column = probabilities[:, known.index(lang)]
             else:
                 column = np.append(np.full(pieces.size, 1 / pieces.size), 0)
-            used = expected_counts(pieces, parts, np.array(weights, float), column)
+            used = expected_counts(pieces, list(map(word_bytes, seen)), np.array(list(seen.values()), float), column)
             at = np.flatnonzero(used)
             return pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(used[at])],
@@ -226,13 +251,7 @@ class Scorer:
         new = [w for w in words if w not in self.known]
         if not new:
             return
-        owners, parts = [], []
-        for i, word in enumerate(new):
-            for part in word_parts(word):
-                owners.append(i)
-                parts.append(part)
-        scores = np.zeros((len(new), len(self.languages)))
-        np.add.at(scores, owners, log_likelihoods(self.pieces, parts, self.model))
+        scores = log_likelihoods(self.pieces, list(map(word_bytes, new)), self.model)
         start = len(self.known)
         self.known.update(zip(new, range(start, start + len(new)), strict=True))
         if len(self.scores) < len(self.known):

@@ -4,10 +4,9 @@ A page is read as elements and text.  The text of every innermost block is hashe
 with its element, and Spark counts, per host, beside how many different articles
 each such subtree stands; those seen beside many are parts of the site's template
 and go.  An article that is copied to many pages keeps its text, since it always
-stands beside itself.  Inside an article, attributes are hashed too and a subtree
-must stand in a good share of the host's articles, so that short paragraphs that
-several authors wrote alike stay.  Plain elements, without attributes, are what
-authors mostly write, and must stand in more articles still.
+stands beside itself.  Inside an article, plain elements, without attributes, are
+what authors write and always stay, however often they recur.  Others are hashed
+with their attributes and must stand in half of the host's articles to go.
 
 Menus, adverts, forms and the like also go by their element or class names,
 which is all there is to go by on a site with few pages.  A page with an article
@@ -34,9 +33,7 @@ from rectiflow.sources.outputs import read_written
 # A subtree beside so many different articles of a host belongs to its template.
 TEMPLATE_PAGES = 5
 # Inside articles, it must stand in this share of the host's articles as well.
-TEMPLATE_SHARE = 0.1
-# And, without attributes, in so many times the number of articles.
-PLAIN_FACTOR = 4
+TEMPLATE_SHARE = 0.5
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
                     re.DOTALL)
@@ -177,15 +174,14 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFra
         spark, stored.select("host", "article", F.explode("subtrees").alias("subtree")).distinct()
         .groupBy("host", "subtree").agg(F.count("*").alias("articles"))
         .where(F.col("articles") >= template_pages).join(hosts, "host")
-        .select("host", "subtree", "articles",
+        .select("host", "subtree",
                 (F.col("articles") >= TEMPLATE_SHARE * F.col("host_articles")).alias("common")),
         f"{folder}/templates")
     # A page's list is never longer than the page.
     removed = read_written(
         spark, stored.select("row", "host", "in_article", F.inline("blocks")).drop("text")
         .join(templates, ["host", "subtree"])
-        .where(~F.col("in_article") | F.col("common")
-               & (~F.col("plain") | (F.col("articles") >= PLAIN_FACTOR * template_pages)))
+        .where(~F.col("in_article") | F.col("common") & ~F.col("plain"))
         .groupBy("row").agg(F.collect_set("subtree").alias("removed")), f"{folder}/removed")
 
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["subtree"]), F.lit(False)))

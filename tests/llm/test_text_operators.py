@@ -3,9 +3,12 @@
 All texts, addresses and numbers here are made up for the tests.
 """
 
+import base64
 import hashlib
+import math
 import re
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -104,22 +107,34 @@ def test_languages_of_held_out_texts(spark):
 
 
 def test_forward_sums_all_segmentations():
+    """Long pieces and words in several scripts, summed plainly with exact numbers."""
     pieces = langid.pieces_of(langid.default_vocabulary())
-    model = np.append(np.random.default_rng(1).random(pieces.size), 0)[:, None]
-
-    def total(part: bytes) -> float:
-        if not part:
-            return 1.0
-        result = 0.0
-        for end in range(1, len(part) + 1):
-            hashes = np.zeros(1, np.uint64)
-            for byte in part[:end]:
-                hashes = langid.extend(hashes, np.array([byte], np.uint8))
-            result += model[pieces.find(hashes)[0], 0] * total(part[end:])
-        return result
-
-    for part in (b" the", b" there", b"x"):
-        assert np.isclose(np.exp(langid.log_likelihoods(pieces, [part], model)[0, 0]), total(part))
+    model = np.append(np.random.default_rng(1).random(pieces.size) / 1_000, 0)
+    with open(langid.default_vocabulary(), "rb") as lines:
+        vocabulary = {base64.b64decode(line.split()[0]) for line in lines}
+    longest = max((p for p in vocabulary if re.fullmatch(r" \w+", p.decode(errors="replace").lower())), key=len).lower()
+
+    def number(piece: bytes) -> int:
+        hashes = np.zeros(1, np.uint64)
+        for byte in piece:
+            hashes = langid.extend(hashes, np.array([byte], np.uint8))
+        return int(pieces.find(hashes)[0][0])
+
+    words = [b" the", b" there", b"x", longest, *[langid.word_bytes(word) for word in (
+        "donaudampfschifffahrtsgesellschaft", "достопримечательностями", "語言模型訓練資料" * 9, "σιδηροδρομικώς", "ab" * 700)]]
+    for word in words:
+        sums, uses = [Fraction(1)], {}
+        for end in range(1, len(word) + 1):
+            sums.append(Fraction(0))
+            for start in range(max(0, end - pieces.longest), end):
+                if word[start:end] in vocabulary and (found := number(word[start:end])) < pieces.size:
+                    sums[end] += sums[start] * Fraction(float(model[found]))
+                    uses[found] = end - start
+        exact = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+        assert np.isclose(langid.log_likelihoods(pieces, [word, word], model[:, None])[1, 0], exact)
+        counts = langid.expected_counts(pieces, [word], np.array([3.0]), model)
+        # However a word is cut, its pieces cover each byte once.
+        assert np.isclose(sum(counts[found] * size for found, size in uses.items()), 3 * len(word))
 
 
 def test_base_spans_match_plain_patterns():
@@ -189,9 +204,19 @@ def test_main_text(spark):
 
 
 def test_template_text_inside_articles_is_removed(spark):
-    # Made up for the test: short paragraphs that some of the authors wrote alike.
-    rows = [(i, "http://a.example/x", f"<article><p>The long text of article number {i}</p>{'<p>Thank you.</p>' if i < 6 else ''}"
-             "<p class=more>Get our letter</p><p>All views are our own</p></article>") for i in range(80)]
-    found = pages.main_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
-    assert {r.page_id: r.text for r in found} == {
-        i: f"The long text of article number {i}" + ("\nThank you." if i < 6 else "") for i in range(80)}
+    """Made-up pages, counted plainly: blocks with attributes go once half of the
+    articles have them; plain ones stay, however many have them."""
+    shown = {i: [name for name, count in (("often", 80), ("half", 40), ("seldom", 39)) if i < count] for i in range(80)}
+    rows = [(i, "http://a.example/x", f"<article><p>The long text of article number {i}</p>"
+             + "".join(f"<p>Plain {name}</p><p class=more>Marked {name}</p>" for name in names) + "</article>")
+            for i, names in shown.items()]
+    docs = spark.createDataFrame([(*r, "own", 7) for r in rows + rows[:1]],
+                                 "page_id LONG, url STRING, html STRING, host STRING, row INT")
+    found = pages.main_text(docs).collect()
+    assert len(found) == 81
+    for r in found:
+        blocks = [f"The long text of article number {r.page_id}"]
+        for name in shown[r.page_id]:
+            blocks += [f"Plain {name}"] + ([f"Marked {name}"] if name == "seldom" else [])
+        assert r.text == "\n".join(blocks)
+    assert pages.main_text(docs.limit(0)).count() == 0
