@@ -22,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# Blocks have so many words, or fewer if the smallest target takes them: it is met to a
+# thirty-second.
 BLOCK_WORDS = 128
+BLOCKS_PER_TARGET = 32
 SHARD_DOCS = 2_048
 MAX_REPEATS = 2
 MIX_SHARE = 1.5
@@ -112,18 +115,22 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     shards = F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(shard_docs)).cast("int"))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), shards.alias("n_shards"))
     sources = capped_targets(cycled_weights(sizes, weights), share, max_repeats)
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("bigint")
+    every = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(every)
+    sources = sources.withColumn("_block", F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(smallest / BLOCKS_PER_TARGET))))
+    blocks = F.round(F.sum("target").over(every) / F.col("_block")).cast("bigint")
     sources = (apportion(sources.withColumn("blocks", blocks), F.col("blocks"), "target", ["source"])
                .withColumnRenamed("quota", "source_quota"))
 
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    facts = sources.select(F.col("source").alias("_source"), "source_size", "target", "source_quota", "n_shards")
+    facts = sources.select(F.col("source").alias("_source"), "source_size", "target", "source_quota", "n_shards", "_block")
     placed = (docs.join(facts, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id")), F.col("n_shards")))
               .withColumn("place", place))
     cells = (placed.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"),
-                                                   F.first("source_quota").alias("source_quota"))
-             .withColumn("cell_blocks", F.ceil(F.col("cell_size") / block_words)))
+                                                   F.first("source_quota").alias("source_quota"),
+                                                   F.first("_block").alias("_block"))
+             .withColumn("cell_blocks", F.ceil(F.col("cell_size") / F.col("_block"))))
     quotas = (apportion(cells, F.col("source_quota"), "cell_size", ["shard"], within=["source"])
               .select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "cell_size", "cell_blocks",
                       F.least("quota", F.col("cell_blocks") * max_repeats).alias("quota")))
@@ -132,10 +139,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     end = F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rounds = F.floor(F.col("quota") / F.greatest(F.col("cell_blocks"), F.lit(1)))
     run_start = F.pmod(F.xxhash64(F.lit(seed + 2), F.col("source"), F.col("shard")),
-                       F.greatest(F.col("cell_blocks"), F.lit(1))) * block_words
+                       F.greatest(F.col("cell_blocks"), F.lit(1))) * F.col("_block")
     extra = circular_overlap(F.col("end") - F.col("size"), F.col("end"), run_start,
-                             (F.col("quota") - rounds * F.col("cell_blocks")) * block_words,
-                             F.col("cell_blocks") * block_words)
+                             (F.col("quota") - rounds * F.col("cell_blocks")) * F.col("_block"),
+                             F.col("cell_blocks") * F.col("_block"))
     return (placed.withColumn("end", end)
             .join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
             .withColumn("taken", (rounds * F.col("size") + extra).cast("bigint"))

@@ -68,8 +68,7 @@ class CachedEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        # The strings of special tokens are ordinary text inside a document.
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.depth = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.dtype = np.dtype("<u2" if self.depth <= 16 else "<u4")
@@ -89,6 +88,10 @@ class CachedEncoder(dict):
         """The ids of ``text`` as little-endian integers of ``dtype``."""
         if not text:
             return b""
+        if any(token in text for token in self.special):
+            # The tokenizer looks for these in whole texts, before it cuts them.
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, self.dtype).tobytes()
         if UNSAFE.search(text):
             first, *others = SINGLE_SPACE.split(text)
             pieces = [first, *[" " + word for word in others]]

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rectiflow.llm import mixing, neardup, queries, repeats, search, sketch, tokens
@@ -128,13 +129,14 @@ def test_mix_meets_targets(spark):
     random = np.random.default_rng(9)
     rows = [(i, f"s{min(i % 40, 9)}", int(n)) for i, n in enumerate(random.integers(0, 900, 4_000))]
     rows += [(None, None, 500), (7, None, 400), (7, None, 400), (8, "tiny", 3), (9, "empty", 0)]
+    rows += [(10_000 + n, f"t{n}", n) for n in (20, 33, 50, 77, 150, 200)]
     docs = spark.createDataFrame(rows, "doc_id LONG, source STRING, size LONG")
     mixed = mixing.mix(docs, shard_docs=256).cache()
     assert mixed.count() == len(rows) and mixed.where("taken > 2 * size OR taken < 0").count() == 0
     sources = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"),
                                           F.first("source_size").alias("size")).collect()
     assert abs(sum(s.target for s in sources) - 1.5 * sum(r[2] for r in rows)) < 1
-    assert all(s.target <= 2 * s.size and abs(s.taken - s.target) <= 0.02 * s.target + 2 * mixing.BLOCK_WORDS for s in sources)
+    assert all(s.target <= 2 * s.size and abs(s.taken - s.target) <= 0.05 * s.target for s in sources)
     assert sorted(mixed.collect(), key=str) == sorted(mixing.mix(docs, shard_docs=256).collect(), key=str)
 
 
@@ -164,10 +166,10 @@ def test_cached_encoding_equals_the_tokenizer():
     parts = ["a", "b", "É", " ", "\n", ".", ",", "1", "'s", "'", "_", "-", "\t", "  ", "中", "\x1f", " ", " word",
              "\r\n", "ª", "é", "<|endoftext|>"]
     draw = random.Random(5)
-    encode = tokens.CachedEncoder(tokens.default_tokenizer())
+    encode, fresh = tokens.CachedEncoder(tokens.default_tokenizer()), Tokenizer.from_file(tokens.default_tokenizer())
     for _ in range(5000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
-        expected = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        expected = fresh.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == expected, repr(text)
 
 
