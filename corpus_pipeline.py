@@ -2,11 +2,17 @@
 
 Each stage takes ``(spark, docs, folder)``: the documents that the stage before
 kept, and the folder of the other tables.  All but the last return documents
-with the columns they came with; the last returns the index of the token shards.
+with the columns they came with, whatever their names; the last returns the index
+of the token shards.
+
+Null and empty texts have no language and go in the first stage.  Repeated rows are
+near-duplicates where their ids differ, and stay or go together where they don't.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rectiflow.llm import decontaminate, langid, mixing, neardup, tokens
@@ -15,11 +21,20 @@ from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
 
 
+def apart(docs: DataFrame, used: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` of documents whose columns, but for the ``used`` ones, have names that
+    no operator adds; the result has the documents' own columns under their own names."""
+    names = {c: c if c in used else f"_document_{i}" for i, c in enumerate(docs.columns)}
+    found = stage(docs.select(*[F.col(c).alias(name) for c, name in names.items()]))
+    return found.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter, or that no learned language explains
     better than the others together."""
-    found = langid.identify_languages(docs, langid.default_vocabulary())
-    return found.where((F.col("lang_pred") != langid.UNDETERMINED) & (F.col("score") > 0.5)).select(*docs.columns)
+    known = (F.col("lang_pred") != langid.UNDETERMINED) & (F.col("score") > 0.5)
+    return apart(docs, ["doc_id", "text", "lang"],
+                 lambda rows: langid.identify_languages(rows, langid.default_vocabulary()).where(known))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +48,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.find_contamination(docs, read(spark, folder, "benchmark"))
-    return found.where(F.size("hit_spans") == 0).select(*docs.columns)
+    items = read(spark, folder, "benchmark")
+    return apart(docs, ["text"], lambda rows: decontaminate.find_contamination(rows, items).where(F.size("hit_spans") == 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     sized = read_written(spark, docs.select("doc_id", "source", size.alias("size")), run_dir(spark, "mix_sources"))
     copies = F.round(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
     taken = (mixing.mix(sized).groupBy("doc_id").agg(F.max(copies).alias("copies")).where(F.col("copies") > 0))
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    return apart(docs, ["doc_id"], lambda rows: rows.join(taken, "doc_id").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
