@@ -151,6 +151,16 @@ def test_pipeline_stages_take_effect(spark, sf0001):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
+def test_stages_keep_columns_of_any_name(spark, sf0001):
+    names = ["score", "held_out", "lang_pred", "n_words", "hit_spans", "hit_items", "copy", "copies", "kept", "size"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(150)
+    docs = docs.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in names]).cache()
+    expected = {r.doc_id: r for r in docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, sf0001).collect()
+        assert kept and all(r == expected[r.doc_id] for r in kept)
+
+
 def test_near_duplicate_stage_keeps_documents_without_an_id(spark):
     # made-up documents: 1 and 2 are copies, 5 stands for two different texts
     copied, other = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(40))
