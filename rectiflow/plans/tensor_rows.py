@@ -216,7 +216,12 @@ def dead_units(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are reduced to a byte per element before they are shuffled.
     """
-    rows = _latest_row_parts(read_table(spark, folder, "tensor_rows"), {"flags": unit_flags(F.col("values"))})
+    return units_never_active(
+        _latest_row_parts(read_table(spark, folder, "tensor_rows"), {"flags": unit_flags(F.col("values"))}))
+
+
+def units_never_active(rows: DataFrame) -> DataFrame:
+    """Positions that no row (``tensor_id``, ``flags``) has above 0, and the rows that observe them."""
     observed = rows_to_cells(rows, "flags", ["tensor_id"], value="flag").where(F.col("flag") > 0)
     return (observed.groupBy("tensor_id", "pos")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.max("flag").alias("_top"))

@@ -80,7 +80,7 @@ def source_key(source: str) -> str:
 
 # Bumped whenever a streaming job's output or state layout changes, so a new
 # version starts from fresh state instead of resuming an incompatible one.
-STREAM_LAYOUT = 5
+STREAM_LAYOUT = 6
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -10,16 +10,16 @@ input file is handled exactly once however often the job is stopped.
 * Row-by-row jobs (rectify, reshape, draw) append to Parquet file sinks;
   the sink's own commit log makes each row appear exactly once, and batch
   readers of the folder see only committed files.
-* Jobs that maintain a merged table (latest version per key, per-tensor
-  sparsity) merge each micro-batch into the hash buckets its keys fall in
-  (see ``rectiflow.streaming.snapshots``).
+* Jobs that follow the latest version of each matrix row append what they need
+  of every version, with a fingerprint that tells versions apart, and merge them
+  by key when the result is read.  Late rows, rewrites and repeats need no state.
 
 Each function returns the job's current result read back as a batch table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rectiflow.operators.generate import draw_rows, fixed_salt, partitions_for
@@ -29,14 +29,12 @@ from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.relu import relu
 from rectiflow.operators.stats import unit_flags
 from rectiflow.plans.draws import rejected_requests, seeded_requests
-from rectiflow.plans.tensor_rows import (ROW_KEY, latest_rows, rectify_rows,
-                                         sparsity_by_tensor, sparsity_parts)
+from rectiflow.plans.tensor_rows import (LATEST_ROWS_SQL, ROW_KEY, rectify_rows, sparsity_by_tensor, sparsity_parts,
+                                         units_never_active)
 from rectiflow.schemas import TENSOR_CELLS, TENSOR_ROWS, TENSOR_SLICES
 from rectiflow.session import stream_dir
 from rectiflow.sources.outputs import read_if_written
 from rectiflow.sources.tables import stream_table
-from rectiflow.streaming.snapshots import (DEFAULT_BUCKETS, BucketLog, bucket_of, merge_batches,
-                                          read_buckets, write_buckets)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -55,32 +53,6 @@ def append_to_folder(df: DataFrame, path: str, checkpoint: str) -> None:
     _finish(query)
 
 
-MERGE_BUCKETS_KEY = "rectiflow.stream.mergeBuckets"
-
-
-def merge_folder(spark: SparkSession, job: str, source: str) -> tuple[str, int]:
-    """The state folder of a merging stream and its bucket count.
-
-    The count (session setting ``rectiflow.stream.mergeBuckets``, default
-    16) is part of the folder name: keys are placed by it, so another count
-    starts another state instead of misplacing keys.  Larger tables want
-    more buckets, so that a batch rewrites a smaller share of them.
-    """
-    n_buckets = int(spark.conf.get(MERGE_BUCKETS_KEY, None) or DEFAULT_BUCKETS)
-    return f"{stream_dir(spark, job, source)}/buckets-{n_buckets}", n_buckets
-
-
-def merge_into_snapshots(df: DataFrame, base: str, checkpoint: str, write_snapshot,
-                         n_buckets: int = DEFAULT_BUCKETS) -> None:
-    def write(batch, previous, batch_id, folder):
-        return write_snapshot(batch, previous, batch_id, folder, n_buckets)
-
-    query = (df.writeStream.foreachBatch(merge_batches(base, write))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _finish(query)
-
-
 def _read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """The sink folder as a table; empty if no input file has arrived yet."""
     written = read_if_written(spark, schema, path)
@@ -154,132 +126,103 @@ def rectified_normal_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _serve_requests(spark, folder, "rectified_normal_stream", rectify=True)
 
 
-# -- merged tables -----------------------------------------------------------
+# -- latest versions -----------------------------------------------------------
+
+FINGERPRINT = ["_fp1", "_fp2"]
 
-def _touched_buckets(incoming: DataFrame) -> list[int]:
-    """Buckets holding keys of the batch (at most the bucket count)."""
-    return [r._bucket for r in incoming.select("_bucket").distinct().collect()]
 
+def row_versions(rows: DataFrame, parts: dict[str, Column]) -> DataFrame:
+    """Every version of every matrix row: its key, time, fingerprint and ``parts``."""
+    return rows.select(*ROW_KEY, "written_at", *vector_fingerprint("values", "produced_at"),
+                       *[part.alias(name) for name, part in parts.items()])
 
-def _merge_latest(batch: DataFrame, previous: dict[int, str], batch_id: int,
-                  folder: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[int, str]:
-    """Merge rectified rows into the latest-version table by (tensor_id, row_id)."""
-    bucket = bucket_of(ROW_KEY, n_buckets)
-    incoming = rectify_rows(batch).select(*TENSOR_ROWS.fieldNames()).withColumn("_bucket", bucket)
-    touched = _touched_buckets(incoming)
-    stored = read_buckets(batch.sparkSession, previous, TENSOR_ROWS, touched).withColumn("_bucket", bucket)
-    merged = latest_rows(stored.unionByName(incoming))
-    return write_buckets(merged, folder, touched)
+
+def _latest_so_far(spark: SparkSession, folder: str, job: str, versions: DataFrame) -> DataFrame:
+    """Append a stream of versions to the job's folder, then give the latest of each
+    matrix row, equal ones once."""
+    base = stream_dir(spark, job, folder)
+    append_to_folder(versions, f"{base}/versions", f"{base}/_checkpoint")
+    return latest_distinct(_read_folder(spark, f"{base}/versions", versions.schema), ROW_KEY, FINGERPRINT)
 
 
 def relu_tensor_rows_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a rectified latest-version table of row-form tensors current by
-    merging each new batch of tensor_rows files into it by (tensor_id, row_id);
-    a batch rewrites only the hash buckets its keys fall in."""
-    base, n_buckets = merge_folder(spark, "relu_tensor_rows_upsert", folder)
-    rows = stream_table(spark, folder, "tensor_rows")
-    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_latest, n_buckets)
-    return BucketLog(spark, f"{base}/table").read(TENSOR_ROWS)
-
-
-STATE_SCHEMA = ("tensor_id BIGINT, row_id BIGINT, written_at TIMESTAMP, _fp1 BIGINT, _fp2 BIGINT, "
-                "null_row BIGINT, n_cells BIGINT, null_cells BIGINT, nan_cells BIGINT, "
-                "zero_cells BIGINT")
-SPARSITY_SCHEMA = ("tensor_id BIGINT, n_rows BIGINT, null_rows BIGINT, n_cells BIGINT, "
-                   "null_cells BIGINT, nan_cells BIGINT, zero_cells BIGINT, zero_share DOUBLE")
-COUNT_COLUMNS = ["n_rows", "null_rows", "n_cells", "null_cells", "nan_cells", "zero_cells"]
-TENSORS_BUCKET = -1
-
-
-def _signed_sums(state: DataFrame, sign: int) -> DataFrame:
-    sums = sparsity_by_tensor(state)
-    return sums.select("tensor_id", *[(F.col(c) * sign).alias(c) for c in COUNT_COLUMNS])
-
-
-def _merge_sparsity(batch: DataFrame, previous: dict[int, str], batch_id: int,
-                    folder: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[int, str]:
-    """Merge per-row sparsity counts of a batch into the per-row state (the
-    counted rows: latest versions, repeats once) and update the per-tensor
-    table by the change in the rewritten buckets.  The state holds a few
-    numbers per matrix row, never the arrays."""
-    spark = batch.sparkSession
-    bucket = bucket_of(ROW_KEY, n_buckets)
-    parts = sparsity_parts(F.col("values"))
-    incoming = batch.select(*ROW_KEY, "written_at", *vector_fingerprint("values", "produced_at"),
-                            *[expr.alias(name) for name, expr in parts.items()]) \
-        .withColumn("_bucket", bucket)
-    touched = _touched_buckets(incoming)
-    stored = read_buckets(spark, previous, STATE_SCHEMA, touched).withColumn("_bucket", bucket)
-    state = latest_distinct(stored.unionByName(incoming), ROW_KEY, ["_fp1", "_fp2"])
-    written = write_buckets(state, f"{folder}/state", touched)
-    new_state = spark.read.schema(STATE_SCHEMA).parquet(*written.values())
-    old_tensors = read_buckets(spark, previous, SPARSITY_SCHEMA, [TENSORS_BUCKET]) \
-        .select("tensor_id", *COUNT_COLUMNS)
-    change = old_tensors.unionByName(_signed_sums(new_state, 1)).unionByName(_signed_sums(stored, -1))
-    totals = change.groupBy("tensor_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-    share = F.when(F.col("n_cells") > 0, F.col("zero_cells") / F.col("n_cells")).cast("double")
-    tensors = totals.where(F.col("n_rows") > 0).select("tensor_id", *COUNT_COLUMNS, share.alias("zero_share"))
-    tensors.write.mode("errorifexists").parquet(f"{folder}/tensors")
-    return {**written, TENSORS_BUCKET: f"{folder}/tensors"}
+    """Keep a rectified table of row-form tensors current while tensor_rows arrives,
+    the latest written version winning per (tensor_id, row_id)."""
+    rows = rectify_rows(stream_table(spark, folder, "tensor_rows"))
+    versions = row_versions(rows, {"values": F.col("values"), "produced_at": F.col("produced_at")})
+    return _latest_so_far(spark, folder, "relu_tensor_rows_upsert", versions).select(*TENSOR_ROWS.fieldNames())
 
 
 def activation_sparsity_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-tensor activation sparsity kept current while tensor_rows arrives:
-    late rows count, and a rewrite replaces the counts of the version it
-    supersedes.  A batch rewrites the per-row state of the hash buckets its
-    keys fall in and adjusts the per-tensor counts by their change."""
-    base, n_buckets = merge_folder(spark, "activation_sparsity_stream", folder)
+    """Per-tensor activation sparsity kept current while tensor_rows arrives.  Of each
+    version, only a few counts are kept."""
     rows = stream_table(spark, folder, "tensor_rows")
-    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_sparsity, n_buckets)
-    return BucketLog(spark, f"{base}/table").read(SPARSITY_SCHEMA, [TENSORS_BUCKET])
-
-
-UNITS_SCHEMA = "tensor_id BIGINT, pos INT, n_rows BIGINT, n_positive BIGINT"
-UNITS_BUCKET = -1
-FLAG_STATE_SCHEMA = ("tensor_id BIGINT, row_id BIGINT, written_at TIMESTAMP, _fp1 BIGINT, _fp2 BIGINT, "
-                     "flags ARRAY<TINYINT>")
-
-
-def _unit_counts(state: DataFrame, sign: int) -> DataFrame:
-    """Per (tensor_id, pos): counted rows observing the position and how many
-    of those elements are above 0, times ``sign``."""
-    cells = rows_to_cells(state, "flags", ["tensor_id"], value="flag").where(F.col("flag") > 0)
-    return cells.groupBy("tensor_id", "pos").agg(
-        (F.count(F.lit(1)) * sign).alias("n_rows"),
-        (F.count(F.when(F.col("flag") == 2, 1)) * sign).alias("n_positive"))
-
-
-def _merge_dead_units(batch: DataFrame, previous: dict[int, str], batch_id: int,
-                      folder: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[int, str]:
-    """Merge per-row element flags into the state of counted rows (latest
-    versions, repeats once) and adjust the per-position counts by the change
-    in the rewritten buckets."""
-    spark = batch.sparkSession
-    bucket = bucket_of(ROW_KEY, n_buckets)
-    incoming = batch.select(*ROW_KEY, "written_at", *vector_fingerprint("values", "produced_at"),
-                            unit_flags(F.col("values")).alias("flags")).withColumn("_bucket", bucket)
-    touched = _touched_buckets(incoming)
-    stored = read_buckets(spark, previous, FLAG_STATE_SCHEMA, touched).withColumn("_bucket", bucket)
-    state = latest_distinct(stored.unionByName(incoming), ROW_KEY, ["_fp1", "_fp2"])
-    written = write_buckets(state, f"{folder}/state", touched)
-    new_state = spark.read.schema(FLAG_STATE_SCHEMA).parquet(*written.values())
-    old_units = read_buckets(spark, previous, UNITS_SCHEMA, [UNITS_BUCKET])
-    change = old_units.unionByName(_unit_counts(new_state, 1)).unionByName(_unit_counts(stored, -1))
-    units = (change.groupBy("tensor_id", "pos")
-             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
-             .where(F.col("n_rows") > 0))
-    units.write.mode("errorifexists").parquet(f"{folder}/units")
-    return {**written, UNITS_BUCKET: f"{folder}/units"}
+    versions = row_versions(rows, sparsity_parts(F.col("values")))
+    return sparsity_by_tensor(_latest_so_far(spark, folder, "activation_sparsity_stream", versions))
 
 
 def dead_units_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Positions of row-form tensors whose rectified output is 0 in every
-    counted row, kept current while tensor_rows arrives: rows count at their
-    latest version, repeats once, and a rewrite replaces the counts of the
-    version it supersedes.  Per-position counts are additive, so a batch
-    only adjusts them by the change in the buckets it rewrites."""
-    base, n_buckets = merge_folder(spark, "dead_units_stream", folder)
+    """Positions of row-form tensors whose rectified output is 0 in every counted row,
+    kept current while tensor_rows arrives.  Versions are kept as a byte per element."""
     rows = stream_table(spark, folder, "tensor_rows")
-    merge_into_snapshots(rows, f"{base}/table", f"{base}/_checkpoint", _merge_dead_units, n_buckets)
-    units = BucketLog(spark, f"{base}/table").read(UNITS_SCHEMA, [UNITS_BUCKET])
-    return units.where(F.col("n_positive") == 0).select("tensor_id", "pos", "n_rows")
+    versions = row_versions(rows, {"flags": unit_flags(F.col("values"))})
+    return units_never_active(_latest_so_far(spark, folder, "dead_units_stream", versions))
+
+
+# -- alerts --------------------------------------------------------------------
+
+ALERT_SCHEMA = "tensor_id BIGINT, collapsed_at TIMESTAMP, n_cells BIGINT, zero_cells BIGINT"
+HOUR = 3_600
+
+
+def first_collapses(versions: DataFrame) -> DataFrame:
+    """Per tensor, the first hour in which rectification turns at least nine tenths of
+    its values into 0."""
+    hours = (latest_distinct(versions, ROW_KEY, FINGERPRINT).groupBy("tensor_id", "hour")
+             .agg(F.sum("n_cells").alias("n_cells"), F.sum("zero_cells").alias("zero_cells"))
+             .where((F.col("n_cells") > 0) & (10 * F.col("zero_cells") >= 9 * F.col("n_cells"))))
+    return (hours.groupBy("tensor_id").agg(F.min(F.struct("hour", "n_cells", "zero_cells")).alias("first"))
+            .select("tensor_id", F.timestamp_seconds(F.col("first.hour") * HOUR).alias("collapsed_at"),
+                    "first.n_cells", "first.zero_cells"))
+
+
+def activation_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Warn of collapsing layers while tensor_rows arrives: each tensor with the first
+    hour in which at least nine tenths of its values rectify to 0.
+
+    A micro-batch adds its rows' counts, looks at the tensors it brought rows of and
+    writes the alerts that are not yet raised.  Late rows or rewrites that change an
+    alert raise it anew.  A batch repeated after a stop adds counts that are there
+    already, which count once, and finds its alerts raised.
+    """
+    base = stream_dir(spark, "activation_alerts", folder)
+    counts = sparsity_parts(F.col("values"))
+    versions = row_versions(stream_table(spark, folder, "tensor_rows"), {
+        "hour": F.floor(F.unix_seconds("produced_at") / HOUR), "n_cells": counts["n_cells"], "zero_cells": counts["zero_cells"]})
+    schema = versions.schema
+
+    def stored(session: SparkSession) -> DataFrame:
+        return _read_folder(session, f"{base}/versions", schema)
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("append").parquet(f"{base}/versions")
+        touched = stored(session).join(batch.select("tensor_id").distinct(), "tensor_id", "left_semi")
+        raised = _read_folder(session, f"{base}/alerts", ALERT_SCHEMA)
+        first_collapses(touched).join(raised, raised.columns, "left_anti").write.mode("append").parquet(f"{base}/alerts")
+
+    _finish(versions.writeStream.foreachBatch(raise_alerts).option("checkpointLocation", f"{base}/_checkpoint")
+            .trigger(availableNow=True).start())
+    return first_collapses(stored(spark))
+
+
+ACTIVATION_ALERTS_SQL = f"""
+WITH hours AS (
+  SELECT tensor_id, date_trunc('hour', produced_at) AS collapsed_at,
+         sum(len(list_filter("values", lambda x: x IS NOT NULL))) AS n_cells,
+         sum(len(list_filter("values", lambda x: x <= 0))) AS zero_cells
+  FROM ({LATEST_ROWS_SQL}) GROUP BY ALL
+)
+SELECT * FROM hours WHERE n_cells > 0 AND 10 * zero_cells >= 9 * n_cells
+QUALIFY collapsed_at = min(collapsed_at) OVER (PARTITION BY tensor_id)
+"""

@@ -2,11 +2,14 @@
 and a rerun with no new files changes nothing."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from compare import assert_same
 from rectiflow.plans import draws, shared, tensor_cells, tensor_rows, tensor_slices
+from rectiflow.session import stream_dir
 from rectiflow.streaming import jobs
 
 
@@ -80,31 +83,6 @@ def test_stream_before_any_file_is_empty(spark, tmp_path):
     assert jobs.relu_tensor_rows_upsert(spark, str(folder)).count() == 0
 
 
-def test_merge_replays_are_skipped_and_orphans_ignored(spark, odd, tmp_path):
-    from rectiflow.streaming.snapshots import BucketLog, merge_batches
-    from rectiflow.sources.tables import read_table
-
-    base = str(tmp_path / "table")
-    rows = read_table(spark, odd, "tensor_rows")
-    first, second = rows.randomSplit([0.5, 0.5], seed=3)
-    first, second = first.cache(), second.cache()
-    merge = merge_batches(base, jobs._merge_latest)
-    log = BucketLog(spark, base)
-    # a crash after writing batch 0's folders but before its manifest
-    orphan = log.new_folder(0)
-    jobs._merge_latest(first, {}, 0, orphan)
-    merge(first, 0)
-    assert not any(path.startswith(orphan) for path in log.folders(0).values())
-    merge(first, 0)
-    merge(second, 1)
-    merge(second, 1)
-    result = log.read(jobs.TENSOR_ROWS)
-    expected = tensor_rows.relu_tensor_rows_latest(spark, odd)
-    assert _same(result, expected)
-    first.unpersist()
-    second.unpersist()
-
-
 @pytest.mark.parametrize("stream, batch", [(jobs.relu_tensor_rows_upsert, tensor_rows.relu_tensor_rows_latest),
                                            (jobs.activation_sparsity_stream, tensor_rows.activation_sparsity),
                                            (jobs.dead_units_stream, tensor_rows.dead_units)],
@@ -122,17 +100,6 @@ def test_backlog_in_one_file_batches(spark, odd, tmp_path, stream, batch):
     assert _same(result, batch(spark, odd))
 
 
-def test_merge_with_other_bucket_count(spark, odd, tmp_path):
-    spark.conf.set("rectiflow.stream.mergeBuckets", "3")
-    try:
-        result, rerun, _ = _arrive_in_runs(odd, tmp_path, "tensor_rows", jobs.relu_tensor_rows_upsert,
-                                           spark, reverse=True)
-    finally:
-        spark.conf.unset("rectiflow.stream.mergeBuckets")
-    expected = tensor_rows.relu_tensor_rows_latest(spark, odd)
-    assert _same(result, expected) and _same(rerun, expected)
-
-
 @pytest.mark.parametrize("stream, batch", [(jobs.relu_tensor_stream, tensor_rows.relu_tensor_rows),
                                            (jobs.relu_tensor_rows_upsert, tensor_rows.relu_tensor_rows_latest)],
                          ids=["append", "upsert"])
@@ -151,26 +118,19 @@ def test_streams_and_batch_jobs_read_the_same_files(spark, odd, tmp_path, stream
     assert _same(batch(spark, str(folder)), batch(spark, odd))
 
 
-@pytest.mark.parametrize("merge_job, schema, buckets", [
-    (jobs._merge_latest, jobs.TENSOR_ROWS, None),
-    (jobs._merge_sparsity, jobs.SPARSITY_SCHEMA, [jobs.TENSORS_BUCKET]),
-    (jobs._merge_dead_units, jobs.UNITS_SCHEMA, [jobs.UNITS_BUCKET])], ids=["upsert", "sparsity", "dead_units"])
-def test_stop_while_a_manifest_is_written(spark, odd, tmp_path, merge_job, schema, buckets):
-    """The half-written manifest is made up: what a stopped writer leaves."""
-    from rectiflow.streaming.snapshots import BucketLog, merge_batches
-    from rectiflow.sources.tables import read_table
-
-    rows = read_table(spark, odd, "tensor_rows")
-    parts = [rows.where(rows.row_id % 2 == i) for i in (0, 1)]
-    results = []
-    for stopped in (False, True):
-        base = str(tmp_path / f"table-{stopped}")
-        merge = merge_batches(base, merge_job)
-        merge(parts[0], 0)
-        if stopped:
-            (tmp_path / f"table-{stopped}" / "_manifests" / "batch=1" / "_temporary" / "0").mkdir(parents=True)
-            with pytest.raises(RuntimeError):
-                merge(parts[1], 2)
-        merge(parts[1], 1)
-        results.append(BucketLog(spark, base).read(schema, buckets))
-    assert results[0].count() > 0 and _same(*results)
+def test_alerts_are_raised_once_and_corrected(spark, odd, tmp_path):
+    """Files come in several runs, newest rows first; the last run repeats a batch whose
+    progress was lost."""
+    result, rerun, folder = _arrive_in_runs(odd, tmp_path, "tensor_rows", jobs.activation_alerts, spark, reverse=True)
+    for found in (result, rerun):
+        assert_same(found, odd, jobs.ACTIVATION_ALERTS_SQL)
+    base = stream_dir(spark, "activation_alerts", folder)
+    raised = spark.read.parquet(f"{base}/alerts")
+    assert raised.count() == raised.distinct().count() and result.exceptAll(raised).count() == 0
+    commits = [path for path in Path(base, "_checkpoint", "commits").iterdir() if path.name.isdigit()]
+    last = max(commits, key=lambda path: int(path.name))
+    last.unlink()
+    Path(last.parent, f".{last.name}.crc").unlink(missing_ok=True)
+    count = raised.count()
+    assert_same(jobs.activation_alerts(spark, folder), odd, jobs.ACTIVATION_ALERTS_SQL)
+    assert spark.read.parquet(f"{base}/alerts").count() == count
