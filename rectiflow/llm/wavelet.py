@@ -10,6 +10,7 @@ unpacking the sequence.
 from __future__ import annotations
 
 import struct
+from bisect import bisect_right
 
 import numpy as np
 
@@ -132,10 +133,12 @@ class WaveletMatrix:
     def _undo(self, level: int, position: int, one: int) -> int:
         """The place in plane ``level`` whose bit moved to ``position`` below it."""
         k = position - int(self.zeros[level]) if one else position
-        before = self.ranks[level].astype(np.int64)
-        if not one:
-            before = np.arange(len(before)) * BLOCK_BITS - before
-        block = int(np.searchsorted(before, k, side="right")) - 1
+        ranks = self.ranks[level]
+
+        def before(block: int) -> int:
+            return int(ranks[block]) if one else block * BLOCK_BITS - int(ranks[block])
+
+        block = bisect_right(range(len(ranks)), k, key=before) - 1
         start = block * BLOCK_BYTES
         bits = np.unpackbits(self.planes[level, start:start + BLOCK_BYTES])
-        return block * BLOCK_BITS + int(np.flatnonzero(bits == one)[k - int(before[block])])
+        return block * BLOCK_BITS + int(np.flatnonzero(bits == one)[k - before(block)])
