@@ -35,11 +35,14 @@ def _field_bytes(field: T.StructField) -> Column:
     return F.lit(8).cast("long")
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes that a row of ``df`` holds."""
+    return sum((_field_bytes(f) for f in df.schema.fields), F.lit(16).cast("long"))
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Bytes the rows of ``df`` hold (a cheap single aggregate)."""
-    per_row = sum((_field_bytes(f) for f in df.schema.fields), F.lit(16).cast("long"))
-    total = df.agg(F.sum(per_row)).first()[0]
-    return int(total or 0)
+    return int(df.agg(F.sum(row_bytes(df))).first()[0] or 0)
 
 
 def broadcast_limit(df: DataFrame) -> int:

@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from rectiflow.operators.joins import broadcast_limit, lookup_join, measured_bytes
+from rectiflow.operators.joins import broadcast_limit, lookup_join, measured_bytes, row_bytes
 
 
 def latest_distinct_by(df: DataFrame, keys: Sequence[str], identity: Sequence[str],
@@ -102,11 +102,19 @@ def latest_of_few(df: DataFrame, keys: Sequence[str], identity: Callable[[], lis
     read, so only rows with repeated keys are shuffled whole.  ``identity`` gives
     the columns (a fingerprint) that tell rows apart.
     """
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-    marked = lookup_join(df, repeated, keys, "left_semi").select("*", *identity())
+    counts = df.groupBy(*keys).count().where(F.col("count") > 1)
+    size, most = counts.agg(F.coalesce(F.sum(row_bytes(counts)), F.lit(0)), F.max("count")).first()
+    repeated = counts.drop("count")
+
+    def split(how: str) -> DataFrame:
+        if size <= broadcast_limit(df):
+            return df.join(F.broadcast(repeated), list(keys), how)
+        return lookup_join(df, repeated, keys, how, max_broadcast_bytes=-1)
+
+    marked = split("left_semi").select("*", *identity())
     names = [c for c in marked.columns if c not in df.columns]
-    return (lookup_join(df, repeated, keys, "left_anti")
-            .unionByName(latest_distinct(marked, keys, names).drop(*names)))
+    latest = latest_distinct if (most or 0) >= HOT_ROWS else latest_distinct_by
+    return split("left_anti").unionByName(latest(marked, keys, names, version).drop(*names))
 
 
 def fingerprint(*cols: Column | str) -> list[Column]:

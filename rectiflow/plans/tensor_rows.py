@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from rectiflow.functions.activation import relu_scalar
 from rectiflow.operators.audit import first_problem, read_outcome, write_split, FAILING
 from rectiflow.operators.joins import lookup_join
-from rectiflow.operators.latest import latest_distinct, vector_fingerprint
+from rectiflow.operators.latest import latest_distinct, latest_of_few, vector_fingerprint
 from rectiflow.operators.relu import relu
 from rectiflow.operators.reshape import rows_to_cells
 from rectiflow.operators.stats import batch_scaled_sums, element_counts, exact_moments, is_finite, unit_flags
@@ -79,6 +79,12 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return latest_distinct(marked, ROW_KEY, ["_fp1", "_fp2"]).drop("_fp1", "_fp2")
 
 
+def latest_rows_in_place(rows: DataFrame) -> DataFrame:
+    """``latest_rows`` where few rows are stored more than once: the others stay
+    where they are read."""
+    return latest_of_few(rows, ROW_KEY, lambda: vector_fingerprint("values", "produced_at"))
+
+
 def relu_tensor_rows_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rectified table: each matrix row at its latest written version,
     exact repeats removed, written as Parquet.
@@ -186,7 +192,7 @@ def activation_moments(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_package(spark)
     rows = read_table(spark, folder, "tensor_rows")
-    latest = latest_rows(rows)
+    latest = latest_rows_in_place(rows)
     sums = batch_scaled_sums(latest, "tensor_id", "values")
     return sums.groupBy("tensor_id").applyInPandas(_merge_tensor_moments, MOMENTS_SCHEMA)
 
@@ -200,7 +206,7 @@ def activation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     default accuracy bounds the rank error by n / 10000.
     """
     rows = read_table(spark, folder, "tensor_rows")
-    latest = latest_rows(rows.select(*TENSOR_ROWS.fieldNames()))
+    latest = latest_rows_in_place(rows)
     cells = rows_to_cells(latest, "values", ["tensor_id"])
     present = cells.where(F.col("value").isNotNull() & ~F.isnan("value"))
     rectified = relu_scalar(F.col("value")).cast("double")
@@ -294,7 +300,7 @@ WHOLE_BINS_FROM = 2.0 ** 22
 def activation_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Per row-form tensor: how many finite elements of its latest rows, as
     stored, fall into each bin of width 0.25; empty bins are absent."""
-    latest = latest_rows(read_table(spark, folder, "tensor_rows"))
+    latest = latest_rows_in_place(read_table(spark, folder, "tensor_rows"))
     values = rows_to_cells(latest, "values", ["tensor_id"]).where(is_finite(F.col("value")))
     x = F.col("value").cast("double")
     start = F.when(F.abs(x) >= WHOLE_BINS_FROM, x).otherwise(F.floor(x / BIN_WIDTH) * F.lit(BIN_WIDTH))
