@@ -17,7 +17,8 @@ JOBS = {
         (tensor_slices, ["relu_tensor_slices", "relu_slice_cells", "slice_sparsity",
                          "dead_channels", "tensor_slice_audit"]),
         (tensor_store, ["tensor_kind_audit", "relu_tensor_store", "declared_kind_at_write"]),
-        (training, ["activation_drift", "relu_normalised_rows", "pooled_sample_features"]),
+        (training, ["activation_drift", "relu_normalised_rows", "pooled_sample_features", "unit_coactivation",
+                    "relu_network_labels"]),
         (draws, ["draw_request_validation", "random_normal_matrix", "rectified_normal_matrix",
                  "draw_request_seeds", "random_normal_cells", "rectified_normal_cells",
                  "draw_moments"]),

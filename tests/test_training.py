@@ -4,9 +4,11 @@ from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from compare import assert_same, duck, spark_rows
+from rectiflow.operators import coactivation
 from rectiflow.operators.latest import latest_of_few, vector_fingerprint
 from rectiflow.plans import tensor_rows, training
 from rectiflow.sources.tables import read_table
@@ -99,3 +101,25 @@ def test_normalised_rows(spark, folder):
 
 def test_pooled_features(spark, folder):
     assert_same(training.pooled_sample_features(spark, folder), folder, training.POOLED_SAMPLE_FEATURES_SQL)
+
+
+def test_coactivation(spark, folder):
+    assert_same(training.unit_coactivation(spark, folder), folder, training.UNIT_COACTIVATION_SQL)
+
+
+def test_coactivation_sums_in_parts():
+    """Sums passed on early, for rows of uneven length, add up to plain counts."""
+    rng = np.random.default_rng(3)
+    rows = [rng.normal(size=n).astype(np.float32).tolist() for n in rng.integers(0, 700, 60)]
+    batches = [pa.RecordBatch.from_pydict({"layer": pa.array([7] * 20, pa.int64()),
+                                           "values": pa.array(rows[i:i + 20], pa.list_(pa.float32()))}) for i in (0, 20, 40)]
+    sums = {}
+    for part in coactivation._count(iter(batches)):
+        _, own, other, height, counts = (c[0].as_py() for c in part.columns)
+        sums[own, other] = coactivation.add_up(sums.get((own, other)), np.frombuffer(counts, np.int64).reshape(height, -1).copy())
+    dense = np.array([np.pad(np.array(r) > 0, (0, 768 - len(r))) for r in rows], int)
+    expected = dense.T @ dense
+    for (own, other), counts in sums.items():
+        at = expected[own * 256:, other * 256:]
+        assert (counts == at[:counts.shape[0], :counts.shape[1]]).all()
+    assert sum(c.sum() for c in sums.values()) == expected.sum()
