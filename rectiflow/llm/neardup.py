@@ -5,9 +5,10 @@
 2. Nodes that agree in a band of registers fall in one group.  A group links
    its nodes to its least one, never to each other, and chains of such links
    make up clusters that no true link leaves.
-3. Clusters are cut into blocks of bounded size, and each pair of blocks is one
-   unit of work: sketches pick the pairs that may be similar enough, and full
-   shingle sets decide.  Only a spanning forest of the links leaves a task.
+3. Clusters are dealt by hash into blocks of about equal size, as many as their
+   nodes and shingles need, and each pair of blocks is one unit of work: sketches
+   pick the pairs that may be similar enough, and full shingle sets decide.  Only a
+   spanning forest of the links leaves a task.
 4. Components of these links are the groups of near-duplicates.
 
 A link is missed if no band agrees, which has a chance below one in 10,000 at
@@ -29,11 +30,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from rectiflow.llm.components import connected_components
 from rectiflow.llm.sketch import shingle_set, similarity, sketch
 from rectiflow.llm.text import ascii_words, map_arrow, slices
+from rectiflow.operators.joins import lookup_join
 from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
 
@@ -179,6 +181,15 @@ def verified_links(units: DataFrame, shingle_words: int, percent: int) -> DataFr
     return map_arrow(units, work, "u BINARY, v BINARY")
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (``cluster``, ``node``, ``n_shingles``) with their ``block`` and the
+    ``last`` block of their cluster.  No task sees a whole cluster."""
+    last = F.floor(F.count("node") / BLOCK_DOCS) + F.floor(F.sum("n_shingles") / BLOCK_SHINGLES)
+    cut = members.groupBy("cluster").agg(last.cast("int").alias("last")).where(F.col("last") > 0)
+    return (lookup_join(members, cut, ["cluster"]).withColumn("last", F.coalesce("last", F.lit(0)))
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("last") + 1).cast("int")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their
     union, directly or through others.
@@ -198,12 +209,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     roots = chained.select(F.col("component").alias("node"), "component").distinct()
 
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    order = Window.partitionBy("cluster").orderBy("node")
-    block = (F.floor((F.row_number().over(order) - 1) / BLOCK_DOCS)
-             + F.floor(F.sum("n_shingles").over(order) / BLOCK_SHINGLES))
-    members = (nodes.join(chained.unionByName(roots).withColumnRenamed("component", "cluster"), "node")
-               .withColumn("block", block.cast("int"))
-               .withColumn("last", F.max("block").over(Window.partitionBy("cluster"))))
+    members = nodes.join(chained.unionByName(roots).withColumnRenamed("component", "cluster"), "node")
+    members = in_blocks(read_written(spark, members, f"{folder}/members"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     units = (members.join(texts, "doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
