@@ -69,6 +69,16 @@ def blocks(vectors: DataFrame, scale: int = SCALE, block_rows: int = BLOCK_ROWS)
                                    value.cast("array<double>").alias("embedding")), pack, BLOCK_SCHEMA)
 
 
+def query_blocks(queries: DataFrame, scale: int = SCALE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``blocks`` of queries gathered from all tasks that read some.
+
+    Every vector meets every block of queries, so their number must follow that of
+    the queries and not that of the tasks.  Parts are filled to four fifths, as they
+    come out uneven.
+    """
+    return blocks(queries.repartition(max(1, -(-5 * queries.count() // (4 * block_rows)))), scale, block_rows)
+
+
 def statistics(numbers: np.ndarray, segments: int) -> np.ndarray:
     """Segment means and deviations, scaled so that the inner product of two
     rows is the greatest the vectors' own can be."""
@@ -132,7 +142,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = SCALE,
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     lesser id."""
     spark, folder = vectors.sparkSession, run_dir(vectors.sparkSession, "top_k")
-    asked = read_written(spark, blocks(vectors.where(is_query), scale, block_rows)
+    asked = read_written(spark, query_blocks(vectors.where(is_query), scale, block_rows)
                          .withColumn("key", F.monotonically_increasing_id()), f"{folder}/queries")
     # Only the keys of the blocks are ordered as a whole.
     numbered = asked.select("key", F.row_number().over(Window.orderBy("key")).alias("number"))

@@ -113,6 +113,14 @@ def test_top_k_matches_all_scores(spark):
     assert search.top_k(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_queries_of_many_tasks_share_blocks(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(400)]
+    df = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>").repartition(40)
+    packed = [np.frombuffer(r.ids, np.int64) for r in search.query_blocks(df.where("vec_id % 5 = 0")).collect()]
+    assert [sorted(ids) for ids in packed] == [list(range(0, 400, 5))]
+    assert search.query_blocks(df, block_rows=100).count() <= 10
+
+
 def test_apportionment_is_by_highest_quotients(spark):
     random = np.random.default_rng(8)
     for seats in (0, 7, 100, 1_234):
