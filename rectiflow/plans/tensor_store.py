@@ -96,9 +96,10 @@ GROUP BY ALL
 
 
 def _latest_slices(slices: DataFrame) -> DataFrame:
-    """Each (tensor, sample, channel) at its latest version, resent slices once."""
+    """Each (tensor, sample, channel) at its latest version, resent slices once, and
+    whether it is ``tied`` with others."""
     marked = slices.select("*", *nested_fingerprint("data"))
-    return latest_distinct(marked, ["tensor_id", "sample", "channel"], ["_fp1", "_fp2"])
+    return latest_distinct(marked, ["tensor_id", "sample", "channel"], ["_fp1", "_fp2"], tied="tied")
 
 
 def relu_tensor_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,11 +113,30 @@ def relu_tensor_store(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_dir(spark, "relu_tensor_store")
     catalog = read_table(spark, folder, "tensors").select("tensor_id", kind_name().alias("_kind"), "n_cols")
+
+    def rectified(found: DataFrame, last: str) -> DataFrame:
+        misfit = first_problem([(F.col(last) < 0, "negative_index"), (F.col(last) >= F.col("n_cols"), "index_out_of_range")])
+        value = F.when(misfit.isNull(), relu_scalar(F.col("value"))).otherwise(F.col("value"))
+        return found.withColumns({"value": value, "problem": misfit})
+
+    def once(found: DataFrame, index: list[str]) -> DataFrame:
+        """Only arrays tied at the latest time can hold equal elements."""
+        return (found.where(~F.col("tied"))
+                .unionByName(found.where("tied").dropDuplicates(["tensor_id", *index, "value"])))
+
+    def row_elements(found: DataFrame, index: list[str]) -> DataFrame:
+        cells = rows_to_cells(latest_rows(found, tied="tied"), "values", ["tensor_id", "n_cols", "row_id", "tied"])
+        return once(rectified(cells, "pos"), index)
+
+    def slice_elements(found: DataFrame, index: list[str]) -> DataFrame:
+        cells = slices_to_cells(_latest_slices(found), "data", ["tensor_id", "n_cols", "sample", "channel", "tied"])
+        return once(rectified(cells, "j"), index)
+
     forms = {
-        "rows": (["row_id", "pos"], lambda found, keep: rows_to_cells(latest_rows(found), "values", keep + ["row_id"])),
-        "slices": (["sample", "channel", "i", "j"],
-                   lambda found, keep: slices_to_cells(_latest_slices(found), "data", keep + ["sample", "channel"])),
-        "cells": (["row_id", "pos"], lambda found, keep: latest_cells(found)),
+        "rows": (["row_id", "pos"], row_elements),
+        "slices": (["sample", "channel", "i", "j"], slice_elements),
+        # Rectified first, so that cells that rectify alike count as repeats.
+        "cells": (["row_id", "pos"], lambda found, index: latest_cells(rectified(found, "pos"))),
     }
     elements = []
     for kind, (index, to_elements) in forms.items():
@@ -124,15 +144,9 @@ def relu_tensor_store(spark: SparkSession, folder: str) -> DataFrame:
         problem = first_problem([(F.col("_kind").isNull(), "unknown_tensor"), (F.col("_kind") != kind, "other_table")])
         write_table(placed.withColumn("problem", problem).where(F.col("problem").isNotNull()).drop("_kind"),
                     f"{out}/set_aside/{kind}")
-        found = to_elements(placed.where(F.col("_kind") == kind), ["tensor_id", "n_cols"])
-        last = F.col(index[-1])
-        misfit = first_problem([(last < 0, "negative_index"), (last >= F.col("n_cols"), "index_out_of_range")])
-        value = F.when(misfit.isNull(), relu_scalar(F.col("value"))).otherwise(F.col("value"))
-        # Distinct before the index is built, so that the shuffle by record serves here too.
-        distinct = (found.select("tensor_id", *index, value.alias("value"), misfit.alias("problem"))
-                    .dropDuplicates(["tensor_id", *index, "value"]))
-        elements.append(distinct.select("tensor_id", F.array(*[F.col(c).cast("bigint") for c in index]).alias("index"),
-                                        "value", "problem"))
+        found = to_elements(placed.where(F.col("_kind") == kind), index)
+        elements.append(found.select("tensor_id", F.array(*[F.col(c).cast("bigint") for c in index]).alias("index"),
+                                     "value", "problem"))
     table = reduce(DataFrame.unionByName, elements)
     write_split(table, "problem", f"{out}/elements")
     return read_outcome(spark, f"{out}/elements", PASSING, table.schema).drop("problem")

@@ -1,7 +1,9 @@
-"""Latest-version selection: the hot-key path agrees with the window path."""
+"""Latest-version selection: the hot-key path agrees with the window path; split outputs."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from rectiflow.operators.audit import FAILING, OPEN_FILES_KEY, PASSING, read_outcome, write_split
 from rectiflow.operators.latest import (hot_keys, latest_distinct, latest_distinct_by, nested_fingerprint,
                                         vector_fingerprint)
 from rectiflow.sources.tables import read_table
@@ -63,3 +65,30 @@ def test_fingerprints_tell_nulls_and_shapes_apart(spark):
               [[1.0, 2.0], [3.0], []], None, []]
     rows = spark.createDataFrame([(v,) for v in nested], "v ARRAY<ARRAY<FLOAT>>")
     assert rows.select(*nested_fingerprint("v")).distinct().count() == len(nested)
+
+
+@pytest.mark.parametrize("hot_rows", [2, 100])
+def test_rows_tied_at_the_latest_time_are_told(spark, hot_rows):
+    # made-up rows: key 1 has two latest ones, key 2 one that is stored twice, key 3 a single one
+    rows = [(1, 5, 9), (1, 6, 9), (1, 7, 8), (2, 5, 9), (2, 5, 9), (2, 4, 8), (3, 5, 1)]
+    df = spark.createDataFrame(rows, "k long, x long, v long")
+    found = latest_distinct(df, ["k"], ["x"], "v", hot_rows=hot_rows, tied="tied").collect()
+    assert sorted((r.k, r.x) for r in found) == [(1, 5), (1, 6), (2, 5), (3, 5)]
+    assert {r.k for r in found if not r.tied} == ({3} if hot_rows == 2 else {2, 3})
+
+
+def test_split_is_written_without_sorting_its_rows(spark, tmp_path, monkeypatch):
+    writers, write = [], DataFrameWriter.parquet
+
+    def noted(self, path):
+        writers.append(int(spark.conf.get(OPEN_FILES_KEY)))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(OPEN_FILES_KEY)
+    df = spark.range(0, 1_000, 1, 2).selectExpr("id", "if(id % 3 = 0, 'third', null) AS problem")
+    write_split(df, "problem", f"{tmp_path}/split")
+    # A writer for each outcome, or else Spark sorts a task's rows.
+    assert writers[0] > 2 and spark.conf.get(OPEN_FILES_KEY) == before
+    assert read_outcome(spark, f"{tmp_path}/split", FAILING, df.schema).count() == 334
+    assert read_outcome(spark, f"{tmp_path}/split", PASSING, df.schema).count() == 666
