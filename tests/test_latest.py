@@ -1,11 +1,17 @@
 """Latest-version selection: the hot-key path agrees with the window path; split outputs."""
 
+from datetime import datetime, timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from rectiflow.operators.audit import FAILING, OPEN_FILES_KEY, PASSING, read_outcome, write_split
 from rectiflow.operators.latest import (hot_keys, latest_distinct, latest_distinct_by, nested_fingerprint,
                                         vector_fingerprint)
+from rectiflow.plans.tensor_rows import unit_last_activation
+from rectiflow.schemas import TENSOR_ROWS
+from rectiflow.session import work_root
 from rectiflow.sources.tables import read_table
 
 
@@ -92,3 +98,16 @@ def test_split_is_written_without_sorting_its_rows(spark, tmp_path, monkeypatch)
     assert writers[0] > 2 and spark.conf.get(OPEN_FILES_KEY) == before
     assert read_outcome(spark, f"{tmp_path}/split", FAILING, df.schema).count() == 334
     assert read_outcome(spark, f"{tmp_path}/split", PASSING, df.schema).count() == 666
+
+
+def test_last_activations_keep_no_row_per_element(spark, tmp_path):
+    # made-up matrix: 50 units, of which unit u last activates in row 3 * u; row 199 is tied with a second one
+    at = [datetime(2026, 3, 1) + timedelta(minutes=i) for i in range(201)]
+    rows = [(1, i, [1.0 if i == 3 * u else -1.0 for u in range(50)], at[i], at[i]) for i in range(200)]
+    rows.append((1, 199, [-2.0] * 49 + [None], at[200], at[199]))
+    spark.createDataFrame(rows, TENSOR_ROWS).write.parquet(f"{tmp_path}/tensor_rows.parquet")
+    runs = Path(work_root(spark).removeprefix("file:")) / "rectiflow/unit_last_activation"
+    before = set(runs.glob("*"))
+    found = {r.pos: (r.n_rows, r.active_rows, r.silent_rows) for r in unit_last_activation(spark, str(tmp_path)).collect()}
+    assert found == {u: (200, 1, 199 - 3 * u) for u in range(50)}
+    assert sum(spark.read.parquet(str(run)).count() for run in set(runs.glob("*")) - before) <= len(rows) + 50
