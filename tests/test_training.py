@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from compare import assert_same, duck, spark_rows
 from rectiflow.operators import coactivation
 from rectiflow.operators.latest import latest_of_few, vector_fingerprint
 from rectiflow.plans import tensor_rows, training
+from rectiflow.session import work_root
 from rectiflow.sources.tables import read_table
 
 
@@ -123,3 +125,23 @@ def test_coactivation_sums_in_parts():
         at = expected[own * 256:, other * 256:]
         assert (counts == at[:counts.shape[0], :counts.shape[1]]).all()
     assert sum(c.sum() for c in sums.values()) == expected.sum()
+
+
+def test_coactivation_of_layers_dealt_by_rows(spark):
+    """Layers taken whole and in parts, some wider than a block, have the same partners."""
+    rng = np.random.default_rng(5)
+    rows = [(layer, rng.normal(size=rng.integers(1, width)).tolist()) for layer, width in ((1, 20), (2, 300)) for _ in range(2_500)]
+    df = spark.createDataFrame(rows, "layer BIGINT, v ARRAY<FLOAT>")
+    whole = spark_rows(coactivation.closest_units(df, "layer", "v"))
+    assert len(whole) > 1_000
+    assert spark_rows(coactivation.closest_units(df, "layer", "v", part_rows=100)) == whole
+
+
+def test_coactivation_writes_no_sums_larger_than_its_rows(spark):
+    # made-up layers: a few rows of many units, whose sums are a hundred times larger
+    df = spark.range(8).selectExpr("id % 4 AS layer", "transform(sequence(1, 600), i -> float(i % 3 - 1)) AS v")
+    runs = Path(work_root(spark).removeprefix("file:")) / "rectiflow/closest_units"
+    before = set(runs.glob("*"))
+    assert coactivation.closest_units(df, "layer", "v").count() == 4 * 200 * 5
+    written = [file for run in set(runs.glob("*")) - before for file in run.glob("*.parquet")]
+    assert sum(file.stat().st_size for file in written) < 8 * 600 * 4
