@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, functions as F
 from rectiflow.llm.components import connected_components
 from rectiflow.llm.sketch import shingle_set, similarity, sketch
 from rectiflow.llm.text import ascii_words, map_arrow, slices
-from rectiflow.operators.joins import lookup_join
+from rectiflow.operators.joins import lookup_join, possible_matches
 from rectiflow.session import run_dir
 from rectiflow.sources.outputs import read_written
 
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = nodes.join(chained.unionByName(roots).withColumnRenamed("component", "cluster"), "node")
     members = in_blocks(read_written(spark, members, f"{folder}/members"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    units = (members.join(texts, "doc_id")
+    units = (members.join(possible_matches(texts, members, "doc_id"), "doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
     linked = connected_components(verified_links(units, shingle_words, percent))

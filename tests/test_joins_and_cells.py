@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from compare import duck
-from rectiflow.operators.joins import lookup_join
+from rectiflow.operators.joins import lookup_join, possible_matches
 from rectiflow.plans import tensor_cells, tensor_rows, tensor_slices
 from rectiflow.sources.tables import read_table
 
@@ -153,3 +153,11 @@ def test_heat_split_semi_and_anti_joins(spark, sf001):
         split = lookup_join(big, catalog, ["tensor_id"], how, max_broadcast_bytes=0, hot_share=0.05)
         plain = big.join(catalog, ["tensor_id"], how)
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_possible_matches_keep_all_matches_and_few_others(spark):
+    few = spark.range(0, 50_000, 100).unionByName(spark.createDataFrame([(None,)], "id BIGINT"))
+    found = possible_matches(spark.range(50_000).selectExpr("id", "id % 7 AS x"), few, "id")
+    assert found.columns == ["id", "x"]
+    assert found.where("id % 100 = 0").count() == 500
+    assert found.count() < 1_000
