@@ -178,6 +178,6 @@ def test_rectified_cells_are_relu_of_cells(spark, sf001):
 def test_job_registry_runs_from_command_line(spark, sf0001, capsys):
     from rectiflow.__main__ import main
     from rectiflow.jobs import JOBS
-    assert len(JOBS) == 49
+    assert len(JOBS) == 51
     main(["relu_account_balance", sf0001])
     assert "c_custkey" in capsys.readouterr().out
